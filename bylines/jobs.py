@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.operators import approx, facts as facts_ops, metrics, quality, scoring
+from bylines.operators.facts import ARTICLES_SOURCE_SQL, FACTS_SQL, WORD_COUNT_SQL
 from bylines.operators.joins import join_on_id as join_tables
+from bylines.operators.metrics import METRIC_CTES_SQL
+from bylines.operators.scoring import SCORE_CTES_SQL
 from bylines.plans import profiles as profile_plans
 from bylines.plans.checked import read_checked_facts, write_checked_articles
 from bylines.plans.job import run_profile_job
+from bylines.plans.profiles import PROFILES_SELECT_SQL
 from bylines.session import new_output_dir
 from bylines.sources.articles import (
     article_schema_report,
@@ -389,3 +393,352 @@ def approx_heavy_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_word_count_quantiles(_facts(spark, data_dir))
+
+
+# --- reference SQL --------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables
+# registered as views under their names.  The tests run them next to the Spark
+# jobs and compare the results; they are not used by the jobs themselves.
+
+_ALL_CTES_SQL = FACTS_SQL + METRIC_CTES_SQL + SCORE_CTES_SQL + PROFILES_SELECT_SQL
+
+ARTICLES_PER_AUTHOR_SQL = FACTS_SQL + """
+SELECT author, count(*) AS articles FROM facts GROUP BY author"""
+
+AVG_WORDS_PER_AUTHOR_SQL = FACTS_SQL + """
+SELECT author, avg(word_count) AS averageWords FROM facts GROUP BY author"""
+
+AVG_SOURCES_PER_AUTHOR_SQL = FACTS_SQL + """
+SELECT author, avg(link_count) AS avgAmountOfSources FROM facts GROUP BY author"""
+
+AUTHOR_WEEKDAY_SITE_ROLLUP_SQL = FACTS_SQL + """
+SELECT author, CAST(isodow(ts) AS INTEGER) AS weekday_number, news_site,
+       count(*) AS facts, CAST(sum(word_count) AS BIGINT) AS words,
+       CAST(sum(link_count) AS BIGINT) AS links, sum(sentiment) AS sentiment_sum
+FROM facts GROUP BY author, isodow(ts), news_site"""
+
+ARTICLES_PER_WEEKDAY_SQL = FACTS_SQL + METRIC_CTES_SQL + """
+SELECT author, daysPublished FROM day_lists"""
+
+SENTIMENT_PER_WEEKDAY_SQL = FACTS_SQL + METRIC_CTES_SQL + """
+SELECT author, sentimentPerDay FROM day_lists"""
+
+ARTICLES_PER_SITE_SQL = FACTS_SQL + METRIC_CTES_SQL + """
+SELECT author, perWebsite FROM site_maps"""
+
+ARTICLES_PER_DEPARTMENT_SQL = FACTS_SQL + METRIC_CTES_SQL + """
+SELECT author, perDepartment FROM dept_lists"""
+
+SENTIMENT_PER_DEPARTMENT_SQL = FACTS_SQL + METRIC_CTES_SQL + """
+SELECT author, sentimentPerDepartment FROM dept_lists"""
+
+LAST_N_TEXTS_SQL = FACTS_SQL + METRIC_CTES_SQL + """
+SELECT author, lastTexts FROM last_texts"""
+
+AUTHOR_FACTS_SQL = FACTS_SQL + """
+SELECT author, article_id, ts, news_site, word_count, link_count, department, sentiment
+FROM facts"""
+
+EXPLODE_DEPARTMENTS_SQL = FACTS_SQL + """
+SELECT author, article_id, CAST(generate_subscripts(department, 1) - 1 AS INTEGER) AS position,
+       unnest(department) AS department, sentiment
+FROM facts"""
+
+DEFAULT_SCORE_SQL = FACTS_SQL + """
+SELECT author, CAST(100.0 AS DOUBLE) AS score FROM facts"""
+
+TRUST_SCORE_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT author, score FROM trust"""
+
+COHORT_MEMBERS_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT author, articles,
+       articles > 10 AND articles < (SELECT max(articles) FROM totals) AS in_cohort,
+       CASE WHEN articles < (SELECT m FROM cohort) THEN 'below'
+            WHEN articles > (SELECT m FROM cohort) THEN 'above'
+            WHEN articles = (SELECT m FROM cohort) THEN 'equal' END AS relation
+FROM totals"""
+
+LINK_BAND_PER_AUTHOR_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT author, avg_links AS avgAmountOfSources,
+       CASE WHEN avg_links < 1 THEN 'under_1' WHEN avg_links < 2 THEN '1_to_2'
+            ELSE '2_or_more' END AS band,
+       CAST(CASE WHEN avg_links < 1 THEN 30.0 WHEN avg_links < 2 THEN 15.0 ELSE 0.0 END
+            AS DOUBLE) AS penalty
+FROM totals"""
+
+AUTHOR_SCALAR_METRICS_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT author AS _id, articles, avg_words AS averageWords, avg_links AS avgAmountOfSources,
+       score
+FROM trust"""
+
+JOIN_ON_ID_SQL = FACTS_SQL + """
+SELECT author AS _id, count(*) AS articles, avg(word_count) AS averageWords
+FROM facts GROUP BY author"""
+
+DISTINCT_SCORES_SQL = """
+SELECT DISTINCT author, CAST(score AS DOUBLE) AS score FROM author_scores"""
+
+SCORE_LINK_PENALTY_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT s.author, s.score AS input_score,
+       s.score - CASE WHEN t.avg_links < 1 THEN 30.0 WHEN t.avg_links < 2 THEN 15.0
+                      ELSE 0.0 END AS score
+FROM (SELECT DISTINCT author, CAST(score AS DOUBLE) AS score FROM author_scores) s
+JOIN totals t USING (author)"""
+
+SCORE_VOLUME_ADJUST_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT s.author, s.score AS input_score,
+       CASE WHEN t.articles < (SELECT m FROM cohort) THEN greatest(s.score - 10, 0)
+            WHEN t.articles > (SELECT m FROM cohort) THEN least(s.score + 10, 100)
+            ELSE s.score END AS score
+FROM (SELECT DISTINCT author, CAST(score AS DOUBLE) AS score FROM author_scores) s
+JOIN totals t USING (author)"""
+
+SUPPLIED_SCORE_CHAIN_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT author, input_score,
+       CASE WHEN articles < (SELECT m FROM cohort) THEN greatest(linked - 10, 0)
+            WHEN articles > (SELECT m FROM cohort) THEN least(linked + 10, 100)
+            ELSE linked END AS score
+FROM (
+    SELECT s.author, s.score AS input_score, t.articles,
+           s.score - CASE WHEN t.avg_links < 1 THEN 30.0 WHEN t.avg_links < 2 THEN 15.0
+                          ELSE 0.0 END AS linked
+    FROM (SELECT DISTINCT author, CAST(score AS DOUBLE) AS score FROM author_scores) s
+    JOIN totals t USING (author))"""
+
+REQUIRE_NON_EMPTY_SQL = """
+SELECT count(*) AS "rows" FROM news_articles"""
+
+EFFECTIVE_TIME_SQL = """
+SELECT article_id, ts FROM (
+    SELECT article_id, coalesce(timezone('UTC', published_time), timezone('UTC', crawl_time)) AS ts
+    FROM news_articles)
+WHERE ts IS NOT NULL"""
+
+ARTICLE_CALENDAR_SQL = """
+SELECT article_id, CAST(isodow(ts) AS INTEGER) AS weekday_number, dayname(ts) AS weekday,
+       strftime(ts, '%Y-%m-%d') AS date
+FROM (""" + EFFECTIVE_TIME_SQL + """)"""
+
+ARTICLE_WORD_COUNT_SQL = """
+SELECT article_id, """ + WORD_COUNT_SQL + """ AS word_count
+FROM news_articles WHERE text IS NOT NULL"""
+
+ARTICLE_LINK_COUNT_SQL = """
+SELECT article_id, CAST(len(links) AS INTEGER) AS link_count
+FROM news_articles WHERE links IS NOT NULL"""
+
+QUARANTINE_INVALID_ARTICLES_SQL = """
+SELECT article_id, reasons FROM (
+    SELECT article_id, list_filter([
+        CASE WHEN authors IS NULL THEN 'authors' END,
+        CASE WHEN text IS NULL THEN 'text' END,
+        CASE WHEN published_time IS NULL AND crawl_time IS NULL THEN 'time' END,
+        CASE WHEN news_site IS NULL THEN 'news_site' END,
+        CASE WHEN links IS NULL THEN 'links' END,
+        CASE WHEN department IS NULL THEN 'department' END,
+        CASE WHEN sentimens IS NULL THEN 'sentiment' END], lambda r: r IS NOT NULL) AS reasons
+    FROM news_articles)
+WHERE len(reasons) > 0"""
+
+VALIDATE_ARTICLE_SCHEMA_SQL = """
+WITH cols AS (
+    SELECT column_name AS name, data_type AS type
+    FROM information_schema.columns WHERE table_name = 'news_articles'
+),
+required(ord, wanted, candidates) AS (VALUES
+    (1, 'article_id', ['article_id']), (2, 'authors', ['authors']), (3, 'text', ['text']),
+    (4, 'published_time', ['published_time']), (5, 'crawl_time', ['crawl_time']),
+    (6, 'news_site', ['news_site']), (7, 'links', ['links']),
+    (8, 'department', ['department']), (9, 'sentiment', ['sentimens', 'sentiments'])
+),
+matched AS (
+    SELECT r.ord, r.wanted, c.name AS found, c.type,
+           row_number() OVER (PARTITION BY r.ord
+                              ORDER BY list_position(r.candidates, c.name)) AS rn
+    FROM required r LEFT JOIN cols c ON list_contains(r.candidates, c.name)
+)
+SELECT wanted AS "column", found,
+       found IS NOT NULL AND CASE
+           WHEN wanted = 'article_id' THEN type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT')
+           WHEN wanted IN ('authors', 'links', 'department') THEN type = 'VARCHAR[]'
+           WHEN wanted IN ('text', 'news_site') THEN type = 'VARCHAR'
+           WHEN wanted IN ('published_time', 'crawl_time')
+               THEN type IN ('TIMESTAMP', 'TIMESTAMP WITH TIME ZONE')
+           ELSE type IN ('DOUBLE', 'FLOAT', 'BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT')
+                OR type LIKE 'DECIMAL%' END AS ok
+FROM matched WHERE rn = 1"""
+
+EXPORT_DUPLICATE_ROWS_SQL = """
+SELECT article_id, count(*) AS copies FROM news_articles
+GROUP BY article_id HAVING count(*) > 1"""
+
+UNATTRIBUTED_ARTICLES_PER_SITE_SQL = """
+SELECT news_site, count(DISTINCT article_id) AS articles,
+       count(DISTINCT CASE WHEN authors IS NULL
+                            OR len(list_filter(authors, lambda a: a IS NOT NULL)) = 0
+                           THEN article_id END) AS unattributed
+FROM news_articles GROUP BY news_site"""
+
+LATEST_CRAWL_PER_URL_SQL = """
+WITH ranked AS (
+    SELECT long_url, article_id, crawl_time,
+           row_number() OVER (PARTITION BY long_url ORDER BY crawl_time DESC, article_id DESC) AS rn
+    FROM news_articles
+)
+SELECT r.long_url, r.article_id, r.crawl_time, v.versions
+FROM ranked r
+JOIN (SELECT long_url, count(DISTINCT article_id) AS versions
+      FROM news_articles GROUP BY long_url) v USING (long_url)
+WHERE r.rn = 1"""
+
+CRAWL_LAG_PER_SITE_SQL = """
+SELECT news_site, count(*) AS "rows", count(*) FILTER (WHERE lag > 86400) AS late,
+       count(*) FILTER (WHERE lag < 0) AS early, max(lag) AS max_lag_seconds
+FROM (SELECT news_site,
+             CAST(floor((epoch_us(crawl_time) - epoch_us(published_time)) / 1000000.0) AS BIGINT)
+                 AS lag
+      FROM news_articles
+      WHERE published_time IS NOT NULL AND crawl_time IS NOT NULL)
+GROUP BY news_site"""
+
+DEPARTMENT_SENTIMENT_OVERALL_SQL = FACTS_SQL + """
+SELECT department, count(*) AS entries, avg(sentiment) AS sentiment
+FROM (SELECT unnest(department) AS department, sentiment FROM valid)
+GROUP BY department"""
+
+WEEKLY_ARTICLES_PER_AUTHOR_SQL = FACTS_SQL + """
+SELECT author, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS articles
+FROM facts GROUP BY author, CAST(date_trunc('week', ts) AS DATE)"""
+
+PROFILE_STORE_ORPHANS_SQL = FACTS_SQL + """
+SELECT _id, articles, updated_at FROM profile_store s
+WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.author = s._id)"""
+
+PROFILE_CHANGES_VS_STORE_SQL = FACTS_SQL + SCORE_CTES_SQL + """,
+new AS (SELECT author AS _id, articles, avg_words AS averageWords,
+               avg_links AS avgAmountOfSources, score FROM trust)
+SELECT coalesce(n._id, s._id) AS _id,
+       CASE WHEN s._id IS NULL THEN 'new' WHEN n._id IS NULL THEN 'gone'
+            WHEN n.articles IS NOT DISTINCT FROM s.articles
+             AND (n.averageWords IS NULL AND s.averageWords IS NULL OR coalesce(
+                  abs(n.averageWords - s.averageWords)
+                  <= 1e-9 * greatest(abs(n.averageWords), abs(s.averageWords)), false))
+             AND (n.avgAmountOfSources IS NULL AND s.avgAmountOfSources IS NULL OR coalesce(
+                  abs(n.avgAmountOfSources - s.avgAmountOfSources)
+                  <= 1e-9 * greatest(abs(n.avgAmountOfSources), abs(s.avgAmountOfSources)), false))
+             AND (n.score IS NULL AND s.score IS NULL OR coalesce(
+                  abs(n.score - s.score) <= 1e-9 * greatest(abs(n.score), abs(s.score)), false))
+            THEN 'unchanged' ELSE 'changed' END AS status,
+       s.articles AS stored_articles, n.articles AS new_articles,
+       s.score AS stored_score, n.score AS new_score
+FROM new n FULL OUTER JOIN profile_store s ON n._id = s._id"""
+
+_NAME_KEY_SQL = (
+    "trim(regexp_replace(lower(nfc_normalize({})), "
+    "'[\\t\\n\\x0B\\f\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}"
+    "\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'), ' ')")
+
+AUTHOR_NAME_VARIANTS_SQL = FACTS_SQL + """,
+keyed AS (
+    SELECT """ + _NAME_KEY_SQL.format("author") + """ AS name_key, author, count(*) AS facts
+    FROM facts GROUP BY author
+)
+SELECT name_key, author, facts FROM keyed
+WHERE name_key IN (SELECT name_key FROM keyed GROUP BY name_key HAVING count(*) >= 2)"""
+
+DEPARTMENT_NAME_VARIANTS_SQL = """
+WITH keyed AS (
+    SELECT """ + _NAME_KEY_SQL.format("department") + """ AS key, department,
+           count(*) AS entries
+    FROM (SELECT unnest(department) AS department FROM news_articles WHERE department IS NOT NULL)
+    WHERE department IS NOT NULL GROUP BY department
+)
+SELECT key, department, entries FROM keyed
+WHERE key IN (SELECT key FROM keyed GROUP BY key HAVING count(*) >= 2)"""
+
+SITE_NAME_VARIANTS_SQL = """
+WITH keyed AS (
+    SELECT """ + _NAME_KEY_SQL.format("news_site") + """ AS key, news_site, count(*) AS "rows"
+    FROM news_articles WHERE news_site IS NOT NULL GROUP BY news_site
+)
+SELECT key, news_site, "rows" FROM keyed
+WHERE key IN (SELECT key FROM keyed GROUP BY key HAVING count(*) >= 2)"""
+
+STORED_PROFILE_VARIANTS_SQL = """
+WITH keyed AS (
+    SELECT """ + _NAME_KEY_SQL.format("_id") + """ AS key, _id, articles, updated_at
+    FROM profile_store
+)
+SELECT key, _id, articles, updated_at FROM keyed
+WHERE key IN (SELECT key FROM keyed GROUP BY key HAVING count(*) >= 2)"""
+
+AUTHOR_PROFILES_SQL = _ALL_CTES_SQL + """
+SELECT * FROM profiles"""
+
+AUTHOR_PROFILES_SELECTED_SQL = _ALL_CTES_SQL + """
+SELECT _id, articles, score, lastTexts FROM profiles"""
+
+AUTHOR_PROFILES_DEDUPLICATED_SQL = AUTHOR_PROFILES_SQL.replace(
+    "FROM news_articles", "FROM (SELECT * FROM news_articles "
+    "QUALIFY row_number() OVER (PARTITION BY article_id) = 1)", 1)
+
+AUTHOR_PROFILES_FULL_HISTORY_SQL = AUTHOR_PROFILES_SQL.replace(ARTICLES_SOURCE_SQL, """
+    SELECT article_id, authors, text,
+           timezone('UTC', published_time) AS published_time,
+           timezone('UTC', crawl_time) AS crawl_time,
+           news_site, links, department, sentimens AS sentiment
+    FROM news_articles
+    UNION ALL
+    SELECT article_id, authors, text, published_time, crawl_time,
+           news_site, links, department, sentiments AS sentiment
+    FROM archive_articles""", 1)
+
+_PROFILE_COLUMNS_SQL = ("_id, articles, averageWords, score, daysPublished, perWebsite, "
+                        "perDepartment, avgAmountOfSources, lastTexts, sentimentPerDepartment, "
+                        "sentimentPerDay")
+
+AUTHOR_PROFILES_UPSERT_MERGE_SQL = _ALL_CTES_SQL + """
+SELECT coalesce(p._id, s._id) AS _id,
+       CASE WHEN p._id IS NOT NULL THEN p.articles ELSE s.articles END AS articles,
+       CASE WHEN p._id IS NOT NULL THEN p.averageWords ELSE s.averageWords END AS averageWords,
+       CASE WHEN p._id IS NOT NULL THEN p.score ELSE s.score END AS score,
+       p.daysPublished, p.perWebsite, p.perDepartment,
+       CASE WHEN p._id IS NOT NULL THEN p.avgAmountOfSources ELSE s.avgAmountOfSources END
+           AS avgAmountOfSources,
+       p.lastTexts, p.sentimentPerDepartment, p.sentimentPerDay,
+       s.editor_note, s.desk_verified, s.updated_at
+FROM profiles p FULL OUTER JOIN profile_store s ON p._id = s._id"""
+
+AUTHOR_PROFILES_UPSERT_REPLACE_SQL = _ALL_CTES_SQL + """
+SELECT """ + _PROFILE_COLUMNS_SQL + """, CAST(NULL AS VARCHAR) AS editor_note,
+       CAST(NULL AS BOOLEAN) AS desk_verified, CAST(NULL AS TIMESTAMPTZ) AS updated_at
+FROM profiles
+UNION ALL
+SELECT _id, articles, averageWords, score, NULL, NULL, NULL, avgAmountOfSources, NULL, NULL,
+       NULL, editor_note, desk_verified, updated_at
+FROM profile_store s WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p._id = s._id)"""
+
+REFRESH_TOUCHED_PROFILES_SQL = _ALL_CTES_SQL + """
+SELECT * FROM profiles WHERE _id IN (
+    SELECT f.author FROM facts f JOIN articles a USING (article_id)
+    WHERE a.crawl_time >= TIMESTAMP '2021-06-01 00:00:00')"""
+
+WRITE_UPSERT_MERGE_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT coalesce(t.author, s._id) AS _id,
+       CASE WHEN t.author IS NOT NULL THEN t.articles ELSE s.articles END AS articles,
+       CASE WHEN t.author IS NOT NULL THEN t.avg_words ELSE s.averageWords END AS averageWords,
+       CASE WHEN t.author IS NOT NULL THEN t.avg_links ELSE s.avgAmountOfSources END
+           AS avgAmountOfSources,
+       CASE WHEN t.author IS NOT NULL THEN t.score ELSE s.score END AS score,
+       s.editor_note, s.desk_verified, s.updated_at
+FROM trust t FULL OUTER JOIN profile_store s ON t.author = s._id"""
+
+WRITE_UPSERT_REPLACE_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT author AS _id, articles, avg_words AS averageWords, avg_links AS avgAmountOfSources,
+       score, CAST(NULL AS VARCHAR) AS editor_note, CAST(NULL AS BOOLEAN) AS desk_verified,
+       CAST(NULL AS TIMESTAMPTZ) AS updated_at
+FROM trust
+UNION ALL
+SELECT _id, articles, averageWords, avgAmountOfSources, score, editor_note, desk_verified,
+       updated_at
+FROM profile_store s WHERE NOT EXISTS (SELECT 1 FROM trust t WHERE t.author = s._id)"""

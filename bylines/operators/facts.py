@@ -124,3 +124,42 @@ def explode_departments(facts: DataFrame) -> DataFrame:
 def default_score(facts: DataFrame, start: float = 100.0) -> DataFrame:
     """Every fact's author with the starting trust score, duplicates kept."""
     return facts.select("author", F.lit(float(start)).alias("score"))
+
+
+# DuckDB statement of the fact table over the raw ``news_articles`` table, used
+# by the tests as an independent reference.  It defines the CTEs ``articles``
+# (canonical rows, times as UTC wall clock), ``valid``, ``features`` and
+# ``facts``.  ``ARTICLES_SOURCE_SQL`` is the part that names the raw table.
+ARTICLES_SOURCE_SQL = """
+    SELECT article_id, authors, text,
+           timezone('UTC', published_time) AS published_time,
+           timezone('UTC', crawl_time) AS crawl_time,
+           news_site, links, department, sentimens AS sentiment
+    FROM news_articles"""
+
+WORD_COUNT_SQL = """CAST(CASE WHEN replace(text, ',', '') <> ''
+                      AND rtrim(replace(text, ',', ''), ' ') = '' THEN 0
+                 ELSE len(string_split(rtrim(replace(text, ',', ''), ' '), ' ')) END AS INTEGER)"""
+
+FACTS_SQL = """
+WITH articles AS (""" + ARTICLES_SOURCE_SQL + """
+),
+valid AS (
+    SELECT * FROM articles
+    WHERE authors IS NOT NULL AND text IS NOT NULL AND news_site IS NOT NULL
+      AND links IS NOT NULL AND department IS NOT NULL AND sentiment IS NOT NULL
+      AND coalesce(published_time, crawl_time) IS NOT NULL
+),
+features AS (
+    SELECT article_id, authors, coalesce(published_time, crawl_time) AS ts, news_site,
+           """ + WORD_COUNT_SQL + """ AS word_count,
+           CAST(len(links) AS INTEGER) AS link_count, department, sentiment
+    FROM valid
+),
+facts AS (
+    SELECT * FROM (
+        SELECT unnest(authors) AS author, article_id, ts, news_site, word_count,
+               link_count, department, sentiment
+        FROM features)
+    WHERE author IS NOT NULL
+)"""

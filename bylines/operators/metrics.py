@@ -160,3 +160,62 @@ def last_n_texts(facts: DataFrame, n: int = 5) -> DataFrame:
         "ts", "article_id", iso_date(F.col("ts")).alias("date"), "word_count")))
     return kept.groupBy("author").agg(F.transform(texts, lambda t: F.struct(
         t["date"].alias("date"), t["word_count"].alias("words"))).alias("lastTexts"))
+
+
+# DuckDB CTEs (to follow ``FACTS_SQL``) stating the nested per-author metrics:
+# weekday cells, site cells, department groups in first-seen order and the
+# latest five texts.  Used by the tests as an independent reference.
+METRIC_CTES_SQL = """,
+day_cells AS (
+    SELECT author, isodow(ts) AS wd, dayname(ts) AS weekday, count(*) AS n,
+           sum(sentiment) AS s
+    FROM facts GROUP BY author, isodow(ts), dayname(ts)
+),
+day_lists AS (
+    SELECT author,
+           list({'weekday': weekday, 'articles': n} ORDER BY wd) AS daysPublished,
+           list({'weekday': weekday, 'sentiment': s / n} ORDER BY wd) AS sentimentPerDay
+    FROM day_cells GROUP BY author
+),
+site_maps AS (
+    SELECT author,
+           map_from_entries(list({'k': news_site, 'v': CAST(n AS DOUBLE)} ORDER BY news_site))
+               AS perWebsite
+    FROM (SELECT author, news_site, count(*) AS n FROM facts GROUP BY author, news_site)
+    GROUP BY author
+),
+dept_entries AS (
+    SELECT author, article_id, sentiment, unnest(department) AS department,
+           generate_subscripts(department, 1) - 1 AS pos
+    FROM facts
+),
+dept_cells AS (
+    SELECT author, department, count(*) AS n, sum(sentiment) AS s,
+           min({'a': article_id, 'p': pos}) AS first
+    FROM dept_entries GROUP BY author, department
+),
+dept_lists AS (
+    SELECT a.author,
+           coalesce(d.perDepartment,
+                    CAST([] AS STRUCT(department VARCHAR, articles BIGINT)[])) AS perDepartment,
+           coalesce(d.sentimentPerDepartment,
+                    CAST([] AS STRUCT(department VARCHAR, sentiment DOUBLE)[]))
+               AS sentimentPerDepartment
+    FROM (SELECT DISTINCT author FROM facts) a
+    LEFT JOIN (
+        SELECT author,
+               list({'department': department, 'articles': n} ORDER BY first.a, first.p)
+                   AS perDepartment,
+               list({'department': department, 'sentiment': s / n} ORDER BY first.a, first.p)
+                   AS sentimentPerDepartment
+        FROM dept_cells GROUP BY author) d USING (author)
+),
+last_texts AS (
+    SELECT author,
+           list({'date': strftime(ts, '%Y-%m-%d'), 'words': word_count} ORDER BY ts, article_id)
+               AS lastTexts
+    FROM (SELECT author, ts, article_id, word_count,
+                 row_number() OVER (PARTITION BY author ORDER BY ts DESC, article_id DESC) AS rn
+          FROM facts)
+    WHERE rn <= 5 GROUP BY author
+)"""

@@ -158,3 +158,27 @@ def link_band_per_author(facts: DataFrame) -> DataFrame:
     avg = F.col("avgAmountOfSources")
     return means.select("author", "avgAmountOfSources", link_band(avg).alias("band"),
                         link_penalty(avg).alias("penalty"))
+
+
+# DuckDB CTEs (to follow ``FACTS_SQL``) stating the trust score: ``totals``
+# (articles and mean links per author), ``cohort`` (its mean, M) and
+# ``trust`` (the score).  Used by the tests as an independent reference.
+SCORE_CTES_SQL = """,
+totals AS (
+    SELECT author, count(*) AS articles, avg(link_count) AS avg_links,
+           avg(word_count) AS avg_words
+    FROM facts GROUP BY author
+),
+cohort AS (
+    SELECT avg(CAST(articles AS DOUBLE)) AS m FROM totals
+    WHERE articles > 10 AND articles < (SELECT max(articles) FROM totals)
+),
+trust AS (
+    SELECT author, articles, avg_links, avg_words,
+           CAST(CASE WHEN articles < (SELECT m FROM cohort) THEN greatest(base - 10, 0)
+                     WHEN articles > (SELECT m FROM cohort) THEN least(base + 10, 100)
+                     ELSE base END AS DOUBLE) AS score
+    FROM (SELECT *, 100.0 - CASE WHEN avg_links < 1 THEN 30.0 WHEN avg_links < 2 THEN 15.0
+                                 ELSE 0.0 END AS base
+          FROM totals)
+)"""

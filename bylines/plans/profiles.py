@@ -167,3 +167,19 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
         joined = joined.join(branch, "author", "inner")
     return joined.select(F.col("author").alias("_id"),
                          *[columns[name].alias(name) for name in chosen])
+
+
+# DuckDB statement of the profile table (to follow ``FACTS_SQL``,
+# ``METRIC_CTES_SQL`` and ``SCORE_CTES_SQL``).  Used by the tests as an
+# independent reference.
+PROFILES_SELECT_SQL = """,
+profiles AS (
+    SELECT t.author AS _id, t.articles, t.avg_words AS averageWords, t.score,
+           d.daysPublished, s.perWebsite, p.perDepartment, t.avg_links AS avgAmountOfSources,
+           l.lastTexts, p.sentimentPerDepartment, d.sentimentPerDay
+    FROM trust t
+    JOIN day_lists d USING (author)
+    JOIN site_maps s USING (author)
+    JOIN dept_lists p USING (author)
+    JOIN last_texts l USING (author)
+)"""
