@@ -35,6 +35,9 @@ from bylines.sources.articles import (
 )
 from bylines.sources.sinks import write_overwrite, write_upsert_merge, write_upsert_replace
 from bylines.sources.store import read_scores, read_table
+from bylines.streaming import queries as streams
+from bylines.streaming.sinks import read_current
+from bylines.streaming.sources import article_stream
 
 #: Default cut-off of the touched-profile refresh: crawls at or after it.
 REFRESH_CUTOFF = datetime(2021, 6, 1, tzinfo=timezone.utc)
@@ -395,6 +398,50 @@ def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return approx.approx_word_count_quantiles(_facts(spark, data_dir))
 
 
+# --- streams ---------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, data_dir: str, start, name: str, **kwargs) -> str:
+    """Run a streaming query over the article table until it has read every row."""
+    output = new_output_dir(spark, name)
+    checkpoint = new_output_dir(spark, f"{name}-checkpoint")
+    stream = article_stream(spark, table_path(data_dir, "news_articles"))
+    query = start(stream, output, checkpoint, trigger={"availableNow": True}, **kwargs)
+    query.awaitTermination()
+    return output
+
+
+def articles_per_author_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running article counts per author, streamed over the article table."""
+    output = _run_stream(spark, data_dir, streams.articles_per_author_stream, "counts-stream")
+    return read_current(spark, output, "author")
+
+
+def trust_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trust scores kept current over the streamed article table."""
+    output = _run_stream(spark, data_dir, streams.trust_score_stream, "scores-stream")
+    return spark.read.parquet(output)
+
+
+def last_n_texts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's five latest texts, kept current over the streamed table."""
+    output = _run_stream(spark, data_dir, streams.last_n_texts_stream, "last-texts-stream", n=5)
+    return read_current(spark, output, "author")
+
+
+def author_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole profiles kept current over the streamed article table."""
+    output = _run_stream(spark, data_dir, streams.author_profiles_stream, "profiles-stream", n=5)
+    return spark.read.parquet(output)
+
+
+def weekly_author_counts_watermark(spark: SparkSession, data_dir: str,
+                                   lateness: str = "3 days") -> DataFrame:
+    """Closed weekly counts per author from an event-time stream."""
+    output = _run_stream(spark, data_dir, streams.weekly_author_counts_watermark,
+                         "weekly-stream", lateness=lateness)
+    return spark.read.schema("author string, week_start date, articles bigint").parquet(output)
+
+
 # --- reference SQL --------------------------------------------------------------
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their names.  The tests run them next to the Spark
@@ -675,6 +722,11 @@ WHERE key IN (SELECT key FROM keyed GROUP BY key HAVING count(*) >= 2)"""
 AUTHOR_PROFILES_SQL = _ALL_CTES_SQL + """
 SELECT * FROM profiles"""
 
+AUTHOR_PROFILES_STREAM_SQL = AUTHOR_PROFILES_SQL
+ARTICLES_PER_AUTHOR_STREAM_SQL = ARTICLES_PER_AUTHOR_SQL
+TRUST_SCORE_STREAM_SQL = TRUST_SCORE_SQL
+LAST_N_TEXTS_STREAM_SQL = LAST_N_TEXTS_SQL
+
 AUTHOR_PROFILES_SELECTED_SQL = _ALL_CTES_SQL + """
 SELECT _id, articles, score, lastTexts FROM profiles"""
 

@@ -94,27 +94,47 @@ def articles_per_site(facts: DataFrame) -> DataFrame:
             .agg(site_map(F.collect_list(F.struct("news_site", "n"))).alias("perWebsite")))
 
 
-def department_cells(facts: DataFrame) -> DataFrame:
-    """``author, cells``: per author, its department groups in first-seen order.
-
-    A cell is ``(first, department, n, s)``: the group's smallest
-    ``(article_id, position)``, the entry, its count and sentiment sum.  An
-    entry listed twice in an article counts twice; a null entry is its own
-    group.  Authors whose facts have no departments get an empty array: the
-    outer explode keeps them as a marker row that is counted but not listed.
+def department_groups(facts: DataFrame) -> DataFrame:
+    """Per (author, department entry, listed): count, sentiment sum, first position.
+
+    Columns ``author, department, listed, n, s, first`` where ``first`` is the
+    group's smallest ``(article_id, pos)``.  An entry listed twice in an
+    article counts twice; a null entry is its own group.  Facts with an empty
+    department list give one unlisted marker group per author, so authors
+    without departments are kept.  Groups are mergeable: sum ``n`` and ``s``,
+    take the smallest ``first``.
     """
     exploded = facts.select(
         "author", "article_id", "sentiment",
         F.posexplode_outer("department").alias("pos", "department"))
-    groups = (exploded
-              .groupBy("author", "department", F.col("pos").isNotNull().alias("listed"))
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.sum("sentiment").alias("s"),
-                   F.min(F.struct("article_id", "pos")).alias("first")))
+    return (exploded
+            .groupBy("author", "department", F.col("pos").isNotNull().alias("listed"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum("sentiment").alias("s"),
+                 F.min(F.struct("article_id", "pos")).alias("first")))
+
+
+def merge_department_groups(groups: DataFrame) -> DataFrame:
+    """Merge department groups that share (author, department, listed)."""
+    return (groups.groupBy("author", "department", "listed")
+            .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.min("first").alias("first")))
+
+
+def collect_department_cells(groups: DataFrame) -> DataFrame:
+    """``author, cells``: each author's listed groups sorted by first position."""
     cell = F.when(F.col("listed"), F.struct("first", "department", "n", "s"))
     return groups.groupBy("author").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
 
 
+def department_cells(facts: DataFrame) -> DataFrame:
+    """``author, cells``: per author, its department groups in first-seen order.
+
+    A cell is ``(first, department, n, s)``; see :func:`department_groups`.
+    Authors whose facts have no departments get an empty array.
+    """
+    return collect_department_cells(department_groups(facts))
+
+
 def per_department(cells: Column) -> Column:
     """(department, articles) array from sorted department cells."""
     return F.transform(cells, lambda c: F.struct(c["department"].alias("department"),
@@ -139,27 +159,40 @@ def sentiment_per_department(facts: DataFrame) -> DataFrame:
         "author", sentiment_per_department_array(F.col("cells")).alias("sentimentPerDepartment"))
 
 
+def latest_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The N latest of each author's rows by (ts, article_id), for ``n > 0``.
+
+    ``row_number() <= n`` lets Spark plan a ``WindowGroupLimit``: each map
+    task keeps only its N latest rows per author before the shuffle.  The
+    kept rows are mergeable: the latest N of a union of kept rows are the
+    latest N overall.
+    """
+    latest_first = Window.partitionBy("author").orderBy(F.col("ts").desc(), F.col("article_id").desc())
+    return (rows.select("author", "ts", "article_id", "word_count")
+            .withColumn("rank", F.row_number().over(latest_first))
+            .where(F.col("rank") <= n)
+            .drop("rank"))
+
+
+def collect_last_texts(kept: DataFrame) -> DataFrame:
+    """``author, lastTexts``: kept rows as (date, words), oldest first."""
+    texts = F.array_sort(F.collect_list(F.struct(
+        "ts", "article_id", iso_date(F.col("ts")).alias("date"), "word_count")))
+    return kept.groupBy("author").agg(F.transform(texts, lambda t: F.struct(
+        t["date"].alias("date"), t["word_count"].alias("words"))).alias("lastTexts"))
+
+
 def last_n_texts(facts: DataFrame, n: int = 5) -> DataFrame:
     """``author, lastTexts``: (date, words) of the author's N latest facts.
 
     Facts are ordered by (effective time at microsecond precision,
     article_id); the last N are kept and listed oldest first.  Authors with
     fewer facts keep them all; N <= 0 keeps every author with an empty array.
-
-    ``row_number() <= n`` lets Spark plan a ``WindowGroupLimit``: each map
-    task keeps only its N latest rows per author before the shuffle.
     """
     if n <= 0:
         return (facts.select("author").distinct()
                 .select("author", F.array().cast(LAST_TEXTS_TYPE).alias("lastTexts")))
-    latest_first = Window.partitionBy("author").orderBy(F.col("ts").desc(), F.col("article_id").desc())
-    kept = (facts.select("author", "ts", "article_id", "word_count")
-            .withColumn("rank", F.row_number().over(latest_first))
-            .where(F.col("rank") <= n))
-    texts = F.array_sort(F.collect_list(F.struct(
-        "ts", "article_id", iso_date(F.col("ts")).alias("date"), "word_count")))
-    return kept.groupBy("author").agg(F.transform(texts, lambda t: F.struct(
-        t["date"].alias("date"), t["word_count"].alias("words"))).alias("lastTexts"))
+    return collect_last_texts(latest_rows(facts, n))
 
 
 # DuckDB CTEs (to follow ``FACTS_SQL``) stating the nested per-author metrics:

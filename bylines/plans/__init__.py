@@ -5,6 +5,9 @@ from bylines.plans.profiles import (
     PROFILE_SCHEMA,
     author_profiles,
     choose_metrics,
+    fact_cells,
+    merge_cells,
+    profiles_from_parts,
     weekday_site_summary,
 )
 
@@ -13,5 +16,8 @@ __all__ = [
     "PROFILE_SCHEMA",
     "author_profiles",
     "choose_metrics",
+    "fact_cells",
+    "merge_cells",
+    "profiles_from_parts",
     "weekday_site_summary",
 ]

@@ -26,9 +26,12 @@ from pyspark.sql import types as T
 from bylines.errors import UnknownMetricError
 from bylines.functions.time import weekday_number
 from bylines.operators.metrics import (
+    LAST_TEXTS_TYPE,
+    collect_department_cells,
+    collect_last_texts,
     days_published,
-    department_cells,
-    last_n_texts,
+    department_groups,
+    latest_rows,
     per_department,
     sentiment_per_day,
     sentiment_per_department_array,
@@ -79,27 +82,47 @@ def choose_metrics(metrics: Iterable[str] | None) -> list[str]:
     return [m for m in PROFILE_METRICS if m in chosen]
 
 
-def weekday_site_summary(facts: DataFrame) -> DataFrame:
+def fact_cells(facts: DataFrame) -> DataFrame:
+    """Facts as weekday/site cells of weight one.
+
+    Columns ``author, wd, news_site, n, words, links, s``.  The same columns,
+    summed per (author, weekday, site), are the mergeable state a streaming
+    job keeps; :func:`weekday_site_summary` accepts either.
+    """
+    return facts.select("author", weekday_number(F.col("ts")).alias("wd"), "news_site",
+                        F.lit(1).cast("bigint").alias("n"),
+                        F.col("word_count").cast("bigint").alias("words"),
+                        F.col("link_count").cast("bigint").alias("links"),
+                        F.col("sentiment").alias("s"))
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Sum cells per (author, weekday, site)."""
+    return (cells.groupBy("author", "wd", "news_site")
+            .agg(F.sum("n").alias("n"), F.sum("words").alias("words"),
+                 F.sum("links").alias("links"), F.sum("s").alias("s")))
+
+
+def weekday_site_summary(cells: DataFrame) -> DataFrame:
     """Per author: totals plus sorted weekday cells and site cells.
 
-    Columns: ``author, articles, words, links, days, sites`` where ``days``
-    holds ``(wd, n, s)`` structs sorted by weekday and ``sites`` holds
-    ``(news_site, n)`` structs.  One grouping-sets aggregation feeds both
-    breakdowns, so the facts are read and shuffled once for all of them.
+    ``cells`` has ``author, wd, news_site, n, words, links, s`` (see
+    :func:`fact_cells`).  Columns: ``author, articles, words, links, days,
+    sites`` where ``days`` holds ``(wd, n, s)`` structs sorted by weekday and
+    ``sites`` holds ``(news_site, n)`` structs.  One grouping-sets
+    aggregation feeds both breakdowns, so the input is read and shuffled once.
     """
-    cells = (facts
-             .select("author", weekday_number(F.col("ts")).alias("wd"), "news_site",
-                     "word_count", "link_count", "sentiment")
-             .groupingSets([["author", "wd"], ["author", "news_site"]],
-                           "author", "wd", "news_site")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum("word_count").alias("words"),
-                  F.sum("link_count").alias("links"),
-                  F.sum("sentiment").alias("s"),
-                  F.grouping_id().alias("gid")))
+    grouped = (cells
+               .groupingSets([["author", "wd"], ["author", "news_site"]],
+                             "author", "wd", "news_site")
+               .agg(F.sum("n").alias("n"),
+                    F.sum("words").alias("words"),
+                    F.sum("links").alias("links"),
+                    F.sum("s").alias("s"),
+                    F.grouping_id().alias("gid")))
     by_day = F.col("gid") == 1
     by_site = F.col("gid") == 2
-    return cells.groupBy("author").agg(
+    return grouped.groupBy("author").agg(
         F.sum(F.when(by_day, F.col("n"))).alias("articles"),
         F.sum(F.when(by_day, F.col("words"))).cast("bigint").alias("words"),
         F.sum(F.when(by_day, F.col("links"))).cast("bigint").alias("links"),
@@ -107,25 +130,30 @@ def weekday_site_summary(facts: DataFrame) -> DataFrame:
         F.collect_list(F.when(by_site, F.struct("news_site", "n"))).alias("sites"))
 
 
-def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None = None,
-                    authors: DataFrame | None = None) -> DataFrame:
-    """Profiles of every author with facts: ``_id`` and the chosen metrics.
+def _score_totals(summary: DataFrame) -> DataFrame:
+    return summary.select("author", "articles",
+                          (F.col("links") / F.col("articles")).alias("avg_links"))
 
-    ``metrics`` picks profile columns (default: all); the work for the others
-    is skipped.  ``authors`` (a table with an ``author`` column) restricts the
-    output to those authors, and the per-author work to their facts; the
-    score's cohort is still taken over every author.
+
+def profiles_from_parts(cells: DataFrame, groups: DataFrame, latest: DataFrame | None,
+                        n: int = 5, metrics: Iterable[str] | None = None,
+                        authors: DataFrame | None = None,
+                        all_cells: DataFrame | None = None) -> DataFrame:
+    """Assemble profiles from mergeable parts.
+
+    ``cells``: weekday/site cells (:func:`fact_cells` or merged state);
+    ``groups``: department groups (``department_groups``); ``latest``: rows
+    kept by ``latest_rows`` (ignored when ``n <= 0``).  ``authors`` limits
+    the output to those authors; the score's cohort is then taken from
+    ``all_cells``, which covers every author.
     """
     chosen = choose_metrics(metrics)
     wanted = set(chosen)
-    restricted = facts if authors is None else facts.join(
-        authors.select("author").distinct(), "author", "left_semi")
-
     columns: dict[str, object] = {}
     branches: list[DataFrame] = []
 
     if wanted & _ROLLUP_METRICS:
-        summary = weekday_site_summary(restricted)
+        summary = weekday_site_summary(cells)
         totals = summary.select(
             "author", "articles",
             (F.col("links") / F.col("articles")).alias("avg_links"),
@@ -137,8 +165,7 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
             if authors is None:
                 totals = scores_from_totals(totals)
             else:
-                everyone = weekday_site_summary(facts).select(
-                    "author", "articles", (F.col("links") / F.col("articles")).alias("avg_links"))
+                everyone = _score_totals(weekday_site_summary(all_cells))
                 scored = scores_from_totals(everyone).select("author", "score")
                 totals = totals.join(scored, "author", "left")
         totals = totals.withColumnRenamed("avg_links", "avgAmountOfSources")
@@ -147,8 +174,8 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
             columns[name] = F.col(name)
 
     if wanted & _DEPARTMENT_METRICS:
-        cells = department_cells(restricted)
-        branches.append(cells.select(
+        dept = collect_department_cells(groups)
+        branches.append(dept.select(
             "author",
             per_department(F.col("cells")).alias("perDepartment"),
             sentiment_per_department_array(F.col("cells")).alias("sentimentPerDepartment")))
@@ -156,11 +183,15 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
             columns[name] = F.col(name)
 
     if "lastTexts" in wanted:
-        branches.append(last_n_texts(restricted, n))
+        if n <= 0 or latest is None:
+            who = (cells if not branches else branches[0]).select("author").distinct()
+            branches.append(who.select("author", F.array().cast(LAST_TEXTS_TYPE).alias("lastTexts")))
+        else:
+            branches.append(collect_last_texts(latest))
         columns["lastTexts"] = F.col("lastTexts")
 
     if not branches:
-        branches.append(restricted.select("author").distinct())
+        branches.append(cells.select("author").distinct())
 
     joined = branches[0]
     for branch in branches[1:]:
@@ -169,6 +200,24 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
                          *[columns[name].alias(name) for name in chosen])
 
 
+def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None = None,
+                    authors: DataFrame | None = None) -> DataFrame:
+    """Profiles of every author with facts: ``_id`` and the chosen metrics.
+
+    ``metrics`` picks profile columns (default: all); the work for the others
+    is skipped.  ``authors`` (a table with an ``author`` column) restricts the
+    output to those authors, and the per-author work to their facts; the
+    score's cohort is still taken over every author.
+    """
+    wanted = set(choose_metrics(metrics))
+    restricted = facts if authors is None else facts.join(
+        authors.select("author").distinct(), "author", "left_semi")
+    groups = department_groups(restricted) if wanted & _DEPARTMENT_METRICS else None
+    latest = latest_rows(restricted, n) if ("lastTexts" in wanted and n > 0) else None
+    return profiles_from_parts(fact_cells(restricted), groups, latest, n=n, metrics=metrics,
+                               authors=authors, all_cells=fact_cells(facts))
+
+
 # DuckDB statement of the profile table (to follow ``FACTS_SQL``,
 # ``METRIC_CTES_SQL`` and ``SCORE_CTES_SQL``).  Used by the tests as an
 # independent reference.

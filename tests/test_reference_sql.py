@@ -73,6 +73,11 @@ CASES = {
     "refresh_touched_profiles": (jobs.refresh_touched_profiles,
                                  jobs.REFRESH_TOUCHED_PROFILES_SQL),
     "write_overwrite": (jobs.write_overwrite_profiles, jobs.AUTHOR_SCALAR_METRICS_SQL),
+    "articles_per_author_stream": (jobs.articles_per_author_stream,
+                                   jobs.ARTICLES_PER_AUTHOR_STREAM_SQL),
+    "trust_score_stream": (jobs.trust_score_stream, jobs.TRUST_SCORE_STREAM_SQL),
+    "last_n_texts_stream": (jobs.last_n_texts_stream, jobs.LAST_N_TEXTS_STREAM_SQL),
+    "author_profiles_stream": (jobs.author_profiles_stream, jobs.AUTHOR_PROFILES_STREAM_SQL),
     "write_upsert_merge": (jobs.write_upsert_merge_profiles, jobs.WRITE_UPSERT_MERGE_SQL),
     "write_upsert_replace": (jobs.write_upsert_replace_profiles, jobs.WRITE_UPSERT_REPLACE_SQL),
 }
