@@ -55,12 +55,22 @@ def top_count(counts: DataFrame) -> Column:
 def cohort_mean(counts: DataFrame) -> Column:
     """Scalar subquery: mean ``articles`` over the cohort ``10 < A < T`` (M).
 
-    Null when the cohort is empty, so every comparison with it is null and
-    scores stay unchanged.
+    Computed in one pass from the histogram of counts: with ``t`` the
+    largest count and ``kt`` the number of authors holding it, the cohort is
+    every author above the minimum minus those ``kt``.  Sums are integers, so
+    the mean is exact.  Null when the cohort is empty, so every comparison
+    with it is null and scores stay unchanged.
     """
-    members = counts.where((F.col("articles") > COHORT_MIN_ARTICLES)
-                           & (F.col("articles") < top_count(counts)))
-    return members.select(F.avg(F.col("articles").cast("double"))).scalar()
+    above = F.col("articles") > COHORT_MIN_ARTICLES
+    stats = (counts.groupBy("articles").agg(F.count(F.lit(1)).alias("k"))
+             .agg(F.max("articles").alias("t"),
+                  F.max_by("k", "articles").alias("kt"),
+                  F.sum(F.when(above, F.col("articles") * F.col("k"))).alias("total"),
+                  F.sum(F.when(above, F.col("k"))).alias("members")))
+    members = F.col("members") - F.col("kt")
+    mean = F.when((F.col("t") > COHORT_MIN_ARTICLES) & (members > 0),
+                  (F.col("total") - F.col("t") * F.col("kt")).cast("double") / members)
+    return stats.select(mean).scalar()
 
 
 def volume_adjusted(score: Column, articles: Column, mean: Column) -> Column:

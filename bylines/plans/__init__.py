@@ -5,10 +5,10 @@ from bylines.plans.profiles import (
     PROFILE_SCHEMA,
     author_profiles,
     choose_metrics,
-    fact_cells,
-    merge_cells,
+    merge_profile_cells,
+    profile_cells,
     profiles_from_parts,
-    weekday_site_summary,
+    summarize_cells,
 )
 
 __all__ = [
@@ -16,8 +16,8 @@ __all__ = [
     "PROFILE_SCHEMA",
     "author_profiles",
     "choose_metrics",
-    "fact_cells",
-    "merge_cells",
+    "merge_profile_cells",
+    "profile_cells",
     "profiles_from_parts",
-    "weekday_site_summary",
+    "summarize_cells",
 ]

@@ -1,16 +1,17 @@
 """One trust-scored profile per byline.
 
-The profile is computed from the narrow fact table in three branches, each a
-partial aggregation followed by a small per-author aggregation:
+The profile is computed from the narrow fact table in two branches:
 
-* a grouping-sets aggregation over (author, weekday) and (author, site) gives
-  the article count, word and link sums, weekday counts and sentiment, and
-  site counts, from which the scalar metrics and the score roll up;
-* department groups (author, department) give the per-department arrays;
+* one grouping-sets aggregation over (author, weekday), (author, site) and
+  (author, department entry) gives every count, sum and first position, from
+  which the scalar metrics, the weekday, site and department arrays and the
+  score roll up (:func:`profile_cells`, then one small per-author
+  aggregation);
 * a per-author top-N window (planned as a ``WindowGroupLimit``, which trims
   each map task to N rows per author before the shuffle) gives the last texts.
 
-The three per-author results are joined on the author.  Each author's state
+The two per-author results are joined on the author; the score's cohort mean
+is one scalar subquery over the per-author counts.  Each author's state
 is bounded by weekdays, sites, departments and N, never by its article count,
 so a byline holding a third of all articles is as cheap as any other.
 """
@@ -27,10 +28,8 @@ from bylines.errors import UnknownMetricError
 from bylines.functions.time import weekday_number
 from bylines.operators.metrics import (
     LAST_TEXTS_TYPE,
-    collect_department_cells,
     collect_last_texts,
     days_published,
-    department_groups,
     latest_rows,
     per_department,
     sentiment_per_day,
@@ -82,140 +81,144 @@ def choose_metrics(metrics: Iterable[str] | None) -> list[str]:
     return [m for m in PROFILE_METRICS if m in chosen]
 
 
-def fact_cells(facts: DataFrame) -> DataFrame:
-    """Facts as weekday/site cells of weight one.
+#: Grouping sets of :func:`profile_cells`, identified by ``grouping_id()``
+#: over the grouping columns (author, wd, news_site, department, listed).
+DAY_SET = 0b0111
+SITE_SET = 0b1011
+DEPARTMENT_SET = 0b1100
+CELL_KEYS = ("author", "wd", "news_site", "department", "listed", "gid")
 
-    Columns ``author, wd, news_site, n, words, links, s``.  The same columns,
-    summed per (author, weekday, site), are the mergeable state a streaming
-    job keeps; :func:`weekday_site_summary` accepts either.
-    """
-    return facts.select("author", weekday_number(F.col("ts")).alias("wd"), "news_site",
-                        F.lit(1).cast("bigint").alias("n"),
-                        F.col("word_count").cast("bigint").alias("words"),
-                        F.col("link_count").cast("bigint").alias("links"),
-                        F.col("sentiment").alias("s"))
 
+def profile_cells(facts: DataFrame, departments: bool = True) -> DataFrame:
+    """Per author: weekday cells, site cells and department groups, in one pass.
 
-def merge_cells(cells: DataFrame) -> DataFrame:
-    """Sum cells per (author, weekday, site)."""
-    return (cells.groupBy("author", "wd", "news_site")
+    One grouping-sets aggregation over the facts (with partial aggregation in
+    every map task) yields three kinds of rows, told apart by ``gid``:
+    (author, weekday), (author, site) and (author, department entry, listed).
+    Fact-level sums (``n, words, links, s``) are carried by one row per fact
+    (its first department entry, or its marker row when the list is empty);
+    entry-level sums (``entries, entry_s``) and ``first`` (smallest
+    ``(article_id, pos)``) count every department entry.  All values merge by
+    sum and min, which is what a streaming job keeps as state.
+    """
+    listed = F.col("pos").isNotNull()
+    if departments:
+        rows = facts.select("author", "article_id", "ts", "news_site", "word_count",
+                            "link_count", "sentiment",
+                            F.posexplode_outer("department").alias("pos", "department"))
+    else:
+        rows = facts.select("author", "article_id", "ts", "news_site", "word_count",
+                            "link_count", "sentiment", F.lit(None).cast("int").alias("pos"),
+                            F.lit(None).cast("string").alias("department"))
+    carrier = F.col("pos").isNull() | (F.col("pos") == 0)
+    sets = [["author", "wd"], ["author", "news_site"]]
+    if departments:
+        sets.append(["author", "department", "listed"])
+    return (rows
+            .select("*", weekday_number(F.col("ts")).alias("wd"), listed.alias("listed"))
+            .groupingSets(sets, "author", "wd", "news_site", "department", "listed")
+            .agg(F.count(F.when(carrier, F.lit(1))).alias("n"),
+                 F.sum(F.when(carrier, F.col("word_count"))).cast("bigint").alias("words"),
+                 F.sum(F.when(carrier, F.col("link_count"))).cast("bigint").alias("links"),
+                 F.sum(F.when(carrier, F.col("sentiment"))).alias("s"),
+                 F.count(F.lit(1)).alias("entries"),
+                 F.sum("sentiment").alias("entry_s"),
+                 F.min(F.struct("article_id", "pos")).alias("first"),
+                 F.grouping_id().alias("gid")))
+
+
+def merge_profile_cells(cells: DataFrame) -> DataFrame:
+    """Merge cells that share their keys (sums add, ``first`` takes the smallest)."""
+    return (cells.groupBy(*CELL_KEYS)
             .agg(F.sum("n").alias("n"), F.sum("words").alias("words"),
-                 F.sum("links").alias("links"), F.sum("s").alias("s")))
+                 F.sum("links").alias("links"), F.sum("s").alias("s"),
+                 F.sum("entries").alias("entries"), F.sum("entry_s").alias("entry_s"),
+                 F.min("first").alias("first")))
 
 
-def weekday_site_summary(cells: DataFrame) -> DataFrame:
-    """Per author: totals plus sorted weekday cells and site cells.
+def summarize_cells(cells: DataFrame) -> DataFrame:
+    """Per author: ``articles, words, links, days, sites, departments``.
 
-    ``cells`` has ``author, wd, news_site, n, words, links, s`` (see
-    :func:`fact_cells`).  Columns: ``author, articles, words, links, days,
-    sites`` where ``days`` holds ``(wd, n, s)`` structs sorted by weekday and
-    ``sites`` holds ``(news_site, n)`` structs.  One grouping-sets
-    aggregation feeds both breakdowns, so the input is read and shuffled once.
+    ``days`` holds ``(wd, n, s)`` sorted by weekday, ``sites`` holds
+    ``(news_site, n)`` and ``departments`` holds ``(first, department, n, s)``
+    sorted by first occurrence (empty for authors without departments).
     """
-    grouped = (cells
-               .groupingSets([["author", "wd"], ["author", "news_site"]],
-                             "author", "wd", "news_site")
-               .agg(F.sum("n").alias("n"),
-                    F.sum("words").alias("words"),
-                    F.sum("links").alias("links"),
-                    F.sum("s").alias("s"),
-                    F.grouping_id().alias("gid")))
-    by_day = F.col("gid") == 1
-    by_site = F.col("gid") == 2
-    return grouped.groupBy("author").agg(
+    gid = F.col("gid")
+    by_day = gid == DAY_SET
+    dept = F.struct("first", "department", F.col("entries").alias("n"), F.col("entry_s").alias("s"))
+    return cells.groupBy("author").agg(
         F.sum(F.when(by_day, F.col("n"))).alias("articles"),
         F.sum(F.when(by_day, F.col("words"))).cast("bigint").alias("words"),
         F.sum(F.when(by_day, F.col("links"))).cast("bigint").alias("links"),
         F.array_sort(F.collect_list(F.when(by_day, F.struct("wd", "n", "s")))).alias("days"),
-        F.collect_list(F.when(by_site, F.struct("news_site", "n"))).alias("sites"))
-
-
-def _score_totals(summary: DataFrame) -> DataFrame:
-    return summary.select("author", "articles",
-                          (F.col("links") / F.col("articles")).alias("avg_links"))
+        F.collect_list(F.when(gid == SITE_SET, F.struct("news_site", "n"))).alias("sites"),
+        F.array_sort(F.collect_list(F.when((gid == DEPARTMENT_SET) & F.col("listed"), dept)))
+        .alias("departments"))
 
 
-def profiles_from_parts(cells: DataFrame, groups: DataFrame, latest: DataFrame | None,
-                        n: int = 5, metrics: Iterable[str] | None = None,
-                        authors: DataFrame | None = None,
-                        all_cells: DataFrame | None = None) -> DataFrame:
+def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
+                        metrics: Iterable[str] | None = None,
+                        score_cells: DataFrame | None = None) -> DataFrame:
     """Assemble profiles from mergeable parts.
 
-    ``cells``: weekday/site cells (:func:`fact_cells` or merged state);
-    ``groups``: department groups (``department_groups``); ``latest``: rows
-    kept by ``latest_rows`` (ignored when ``n <= 0``).  ``authors`` limits
-    the output to those authors; the score's cohort is then taken from
-    ``all_cells``, which covers every author.
+    ``cells`` come from :func:`profile_cells` (or merged streaming state);
+    ``latest`` holds the rows kept by ``latest_rows`` (ignored when
+    ``n <= 0``).  The score's cohort is taken over ``score_cells`` when given
+    (cells of every author, for a restricted ``cells``), else over ``cells``.
     """
     chosen = choose_metrics(metrics)
     wanted = set(chosen)
-    columns: dict[str, object] = {}
-    branches: list[DataFrame] = []
-
-    if wanted & _ROLLUP_METRICS:
-        summary = weekday_site_summary(cells)
-        totals = summary.select(
-            "author", "articles",
-            (F.col("links") / F.col("articles")).alias("avg_links"),
-            (F.col("words") / F.col("articles")).alias("averageWords"),
-            days_published(F.col("days")).alias("daysPublished"),
-            site_map(F.col("sites")).alias("perWebsite"),
-            sentiment_per_day(F.col("days")).alias("sentimentPerDay"))
-        if "score" in wanted:
-            if authors is None:
-                totals = scores_from_totals(totals)
-            else:
-                everyone = _score_totals(weekday_site_summary(all_cells))
-                scored = scores_from_totals(everyone).select("author", "score")
-                totals = totals.join(scored, "author", "left")
-        totals = totals.withColumnRenamed("avg_links", "avgAmountOfSources")
-        branches.append(totals)
-        for name in wanted & _ROLLUP_METRICS:
-            columns[name] = F.col(name)
-
-    if wanted & _DEPARTMENT_METRICS:
-        dept = collect_department_cells(groups)
-        branches.append(dept.select(
-            "author",
-            per_department(F.col("cells")).alias("perDepartment"),
-            sentiment_per_department_array(F.col("cells")).alias("sentimentPerDepartment")))
-        for name in wanted & _DEPARTMENT_METRICS:
-            columns[name] = F.col(name)
-
+    summary = summarize_cells(cells)
+    days = F.col("days")
+    departments = F.col("departments")
+    columns = {
+        "articles": F.col("articles"),
+        "averageWords": F.col("words") / F.col("articles"),
+        "score": F.col("score"),
+        "daysPublished": days_published(days),
+        "perWebsite": site_map(F.col("sites")),
+        "perDepartment": per_department(departments),
+        "avgAmountOfSources": F.col("links") / F.col("articles"),
+        "lastTexts": F.col("lastTexts"),
+        "sentimentPerDepartment": sentiment_per_department_array(departments),
+        "sentimentPerDay": sentiment_per_day(days),
+    }
+    base = summary.withColumn("avg_links", F.col("links") / F.col("articles"))
+    if "score" in wanted:
+        if score_cells is None:
+            base = scores_from_totals(base)
+        else:
+            everyone = summarize_cells(score_cells).select(
+                "author", "articles", (F.col("links") / F.col("articles")).alias("avg_links"))
+            base = base.join(scores_from_totals(everyone).select("author", "score"), "author", "left")
     if "lastTexts" in wanted:
         if n <= 0 or latest is None:
-            who = (cells if not branches else branches[0]).select("author").distinct()
-            branches.append(who.select("author", F.array().cast(LAST_TEXTS_TYPE).alias("lastTexts")))
+            base = base.withColumn("lastTexts", F.array().cast(LAST_TEXTS_TYPE))
         else:
-            branches.append(collect_last_texts(latest))
-        columns["lastTexts"] = F.col("lastTexts")
-
-    if not branches:
-        branches.append(cells.select("author").distinct())
-
-    joined = branches[0]
-    for branch in branches[1:]:
-        joined = joined.join(branch, "author", "inner")
-    return joined.select(F.col("author").alias("_id"),
-                         *[columns[name].alias(name) for name in chosen])
+            base = base.join(collect_last_texts(latest), "author", "inner")
+    return base.select(F.col("author").alias("_id"),
+                       *[columns[name].alias(name) for name in chosen])
 
 
 def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None = None,
                     authors: DataFrame | None = None) -> DataFrame:
     """Profiles of every author with facts: ``_id`` and the chosen metrics.
 
-    ``metrics`` picks profile columns (default: all); the work for the others
-    is skipped.  ``authors`` (a table with an ``author`` column) restricts the
-    output to those authors, and the per-author work to their facts; the
-    score's cohort is still taken over every author.
+    ``metrics`` picks profile columns (default: all); the department and
+    latest-text work is skipped when no chosen column needs it.  ``authors``
+    (a table with an ``author`` column) restricts the output to those
+    authors, and the per-author work to their facts; the score's cohort is
+    still taken over every author.
     """
     wanted = set(choose_metrics(metrics))
     restricted = facts if authors is None else facts.join(
         authors.select("author").distinct(), "author", "left_semi")
-    groups = department_groups(restricted) if wanted & _DEPARTMENT_METRICS else None
+    cells = profile_cells(restricted, departments=bool(wanted & _DEPARTMENT_METRICS))
     latest = latest_rows(restricted, n) if ("lastTexts" in wanted and n > 0) else None
-    return profiles_from_parts(fact_cells(restricted), groups, latest, n=n, metrics=metrics,
-                               authors=authors, all_cells=fact_cells(facts))
+    score_cells = None
+    if authors is not None and "score" in wanted:
+        score_cells = profile_cells(facts, departments=False)
+    return profiles_from_parts(cells, latest, n=n, metrics=metrics, score_cells=score_cells)
 
 
 # DuckDB statement of the profile table (to follow ``FACTS_SQL``,

@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bylines.operators.facts import author_facts
-from bylines.operators.metrics import department_groups, latest_rows, merge_department_groups
+from bylines.operators.metrics import latest_rows
 from bylines.operators.scoring import scores_from_totals
-from bylines.plans.profiles import fact_cells, merge_cells, profiles_from_parts
+from bylines.plans.profiles import merge_profile_cells, profile_cells, profiles_from_parts
 from bylines.streaming.sinks import changelog_writer, snapshot_writer
 
 #: Week windows start on Mondays: the epoch (1970-01-01) was a Thursday.
@@ -138,9 +138,9 @@ def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n:
                            trigger: dict | None = None) -> StreamingQuery:
     """Whole profiles kept current, rewritten after each batch.
 
-    Each batch is reduced to mergeable parts with the batch plans (weekday
-    and site cells, department groups, the N latest rows per author), merged
-    with the previous state version and written as state version
+    Each batch is reduced with the batch plans to mergeable parts (the
+    profile cells and the N latest rows per author), merged with the
+    previous state version and written as state version
     ``<checkpoint>/profile-state/<batch id>``; the profile table is then
     rebuilt from that state.  A replayed batch reads the same previous
     version and rewrites the same new one.  The state is bounded by authors
@@ -153,30 +153,26 @@ def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            cells = fact_cells(batch)
-            groups = department_groups(batch)
+            cells = profile_cells(batch)
             latest = latest_rows(batch, n) if n > 0 else None
             if batch_id > 0:
                 previous = f"{state_root}/{batch_id - 1}"
                 try:
                     cells = cells.unionByName(spark.read.parquet(f"{previous}/cells"))
-                    groups = groups.unionByName(spark.read.parquet(f"{previous}/groups"))
                     if latest is not None:
                         latest = latest.unionByName(spark.read.parquet(f"{previous}/latest"))
                 except AnalysisException as err:
                     raise RuntimeError(f"profile state version {batch_id - 1} is missing "
                                        f"under {state_root}") from err
             current = f"{state_root}/{batch_id}"
-            merge_cells(cells).write.mode("overwrite").parquet(f"{current}/cells")
-            merge_department_groups(groups).write.mode("overwrite").parquet(f"{current}/groups")
+            merge_profile_cells(cells).write.mode("overwrite").parquet(f"{current}/cells")
             if latest is not None:
                 latest_rows(latest, n).write.mode("overwrite").parquet(f"{current}/latest")
         finally:
             batch.unpersist()
         profiles = profiles_from_parts(
             spark.read.parquet(f"{current}/cells"),
-            spark.read.parquet(f"{current}/groups"),
-            spark.read.parquet(f"{current}/latest") if n > 0 else None, n=n)
+            spark.read.parquet(f"{current}/latest") if latest is not None else None, n=n)
         profiles.write.mode("overwrite").parquet(output)
 
     writer = facts.writeStream.foreachBatch(merge)
