@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def word_count(text: Column | str) -> Column:
-    """Number of words in ``text``.
+def word_count_sql(text: str = "text") -> str:
+    """SQL expression: number of words in the string column ``text``.
 
     The rule: delete every comma; an empty result counts 1 and a result made
     only of U+0020 spaces counts 0; otherwise drop trailing U+0020 spaces and
@@ -16,13 +16,16 @@ def word_count(text: Column | str) -> Column:
     separate words.
 
     Pieces are counted as ``spaces + 1`` rather than materialising a split
-    array, so long texts cost two linear passes and no per-word objects.
+    array, so long texts cost a few linear passes and no per-word objects.
     ``rtrim`` with no trim string removes U+0020 only.  Null text gives null.
     """
-    col = F.col(text) if isinstance(text, str) else text
-    no_commas = F.replace(col, F.lit(","), F.lit(""))
-    trimmed = F.rtrim(no_commas)
-    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" "), F.lit("")))
-    return (F.when((no_commas != F.lit("")) & (trimmed == F.lit("")), F.lit(0))
-            .otherwise(spaces + F.lit(1))
-            .cast("int"))
+    no_commas = f"replace({text}, ',', '')"
+    trimmed = f"rtrim({no_commas})"
+    spaces = f"octet_length({trimmed}) - octet_length(replace({trimmed}, ' ', ''))"
+    return (f"CAST(CASE WHEN {no_commas} <> '' AND {trimmed} = '' THEN 0 "
+            f"ELSE {spaces} + 1 END AS INT)")
+
+
+def word_count(text: str = "text") -> Column:
+    """Column: number of words in the string column named ``text``."""
+    return F.expr(word_count_sql(text))

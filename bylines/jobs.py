@@ -15,6 +15,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bylines.functions.text import word_count_sql
+from bylines.functions.time import iso_date_sql, weekday_name_sql, weekday_number_sql
 from bylines.operators import approx, facts as facts_ops, metrics, quality, scoring
 from bylines.operators.facts import ARTICLES_SOURCE_SQL, FACTS_SQL, WORD_COUNT_SQL
 from bylines.operators.joins import join_on_id as join_tables
@@ -220,24 +222,22 @@ def effective_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """``article_id, weekday_number, weekday, date`` of each effective time."""
-    from bylines.functions.time import iso_date, weekday_name, weekday_number
     timed = quality.articles_by_effective_time(_articles(spark, data_dir))
-    number = weekday_number(F.col("ts"))
-    return timed.select("article_id", number.alias("weekday_number"),
-                        weekday_name(number).alias("weekday"), iso_date(F.col("ts")).alias("date"))
+    return timed.selectExpr("article_id", f"{weekday_number_sql('ts')} AS weekday_number",
+                            f"{weekday_name_sql(weekday_number_sql('ts'))} AS weekday",
+                            f"{iso_date_sql('ts')} AS date")
 
 
 def article_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``article_id, word_count`` of every row with text."""
-    from bylines.functions.text import word_count
-    articles = _articles(spark, data_dir).where(F.col("text").isNotNull())
-    return articles.select("article_id", word_count(F.col("text")).alias("word_count"))
+    articles = _articles(spark, data_dir).where("text IS NOT NULL")
+    return articles.selectExpr("article_id", f"{word_count_sql('text')} AS word_count")
 
 
 def article_link_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``article_id, link_count`` of every row with a links list."""
-    articles = _articles(spark, data_dir).where(F.col("links").isNotNull())
-    return articles.select("article_id", F.size("links").cast("int").alias("link_count"))
+    articles = _articles(spark, data_dir).where("links IS NOT NULL")
+    return articles.selectExpr("article_id", "CAST(size(links) AS INT) AS link_count")
 
 
 def explode_departments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,59 +16,62 @@ once per article, before ``authors`` is exploded, and the text is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from bylines.functions.text import word_count
-from bylines.functions.time import effective_time
-
-#: Quarantine reasons in the order the checks run.
-REASONS = ("authors", "text", "time", "news_site", "links", "department", "sentiment")
+from pyspark.sql import DataFrame
+
+from bylines.functions.text import word_count_sql
+from bylines.functions.time import effective_time_sql
+
+#: Quarantine checks in the order they run: reason string and the SQL test
+#: that fails a canonical article row.
+CHECKS = (
+    ("authors", "authors IS NULL"),
+    ("text", "text IS NULL"),
+    ("time", "published_time IS NULL AND crawl_time IS NULL"),
+    ("news_site", "news_site IS NULL"),
+    ("links", "links IS NULL"),
+    ("department", "department IS NULL"),
+    ("sentiment", "sentiment IS NULL"),
+)
+REASONS = tuple(reason for reason, _ in CHECKS)
 
 #: Columns of the narrow fact table.
 FACT_COLUMNS = ("author", "article_id", "ts", "news_site", "word_count", "link_count",
                 "department", "sentiment")
 
-
-def _failed_checks() -> list[tuple[str, Column]]:
-    return [
-        ("authors", F.col("authors").isNull()),
-        ("text", F.col("text").isNull()),
-        ("time", F.col("published_time").isNull() & F.col("crawl_time").isNull()),
-        ("news_site", F.col("news_site").isNull()),
-        ("links", F.col("links").isNull()),
-        ("department", F.col("department").isNull()),
-        ("sentiment", F.col("sentiment").isNull()),
-    ]
-
-
-def invalid_reasons() -> Column:
-    """Array of the failed checks of a canonical article row, in check order."""
-    flagged = F.array(*[F.when(failed, F.lit(reason)) for reason, failed in _failed_checks()])
-    return F.filter(flagged, lambda r: r.isNotNull())
-
-
-def is_valid() -> Column:
-    """True when a canonical article row passes every check.
-
-    Written as a conjunction of ``IS NOT NULL`` tests so that the tests reach
-    the scan as pushed filters.
-    """
-    cond = None
-    for _, failed in _failed_checks():
-        cond = ~failed if cond is None else cond & ~failed
-    return cond
+#: SQL: the failed checks of a canonical article row, in check order.
+INVALID_REASONS_SQL = "filter(array({}), r -> r IS NOT NULL)".format(
+    ", ".join(f"CASE WHEN {test} THEN '{reason}' END" for reason, test in CHECKS))
+
+#: SQL: true when a canonical row passes every check.  A conjunction of
+#: ``IS NOT NULL`` tests, so the tests reach the scan as pushed filters.
+VALID_SQL = " AND ".join([
+    "authors IS NOT NULL", "text IS NOT NULL",
+    "(published_time IS NOT NULL OR crawl_time IS NOT NULL)",
+    "news_site IS NOT NULL", "links IS NOT NULL", "department IS NOT NULL",
+    "sentiment IS NOT NULL"])
+
+#: SQL projections of a valid canonical row onto its narrow per-article values.
+FEATURE_SQL = (
+    "article_id",
+    "authors",
+    f"{effective_time_sql()} AS ts",
+    "news_site",
+    f"{word_count_sql('text')} AS word_count",
+    "CAST(size(links) AS INT) AS link_count",
+    "department",
+    "sentiment",
+)
 
 
 def quarantine_invalid_articles(articles: DataFrame) -> DataFrame:
     """Rows that fail a check, whole, with an added ``reasons`` array."""
-    return (articles.withColumn("reasons", invalid_reasons())
-            .where(F.size("reasons") > 0))
+    return (articles.selectExpr("*", f"{INVALID_REASONS_SQL} AS reasons")
+            .where("size(reasons) > 0"))
 
 
 def valid_articles(articles: DataFrame) -> DataFrame:
     """Rows that pass every check."""
-    return articles.where(is_valid())
+    return articles.where(VALID_SQL)
 
 
 def article_features(articles: DataFrame) -> DataFrame:
@@ -77,24 +80,14 @@ def article_features(articles: DataFrame) -> DataFrame:
     Columns: ``article_id, authors, ts, news_site, word_count, link_count,
     department, sentiment``; ``ts`` is the effective UTC wall-clock time.
     """
-    return valid_articles(articles).select(
-        "article_id",
-        "authors",
-        effective_time(F.col("published_time"), F.col("crawl_time")).alias("ts"),
-        "news_site",
-        word_count(F.col("text")).alias("word_count"),
-        F.size("links").cast("int").alias("link_count"),
-        "department",
-        "sentiment",
-    )
+    return valid_articles(articles).selectExpr(*FEATURE_SQL)
 
 
 def explode_authors(features: DataFrame) -> DataFrame:
     """Facts from article features: one row per non-null author entry."""
     rest = [c for c in FACT_COLUMNS if c != "author"]
-    return (features
-            .select(F.explode("authors").alias("author"), *rest)
-            .where(F.col("author").isNotNull()))
+    return (features.selectExpr("explode(authors) AS author", *rest)
+            .where("author IS NOT NULL"))
 
 
 def author_facts(articles: DataFrame) -> DataFrame:
@@ -113,17 +106,14 @@ def explode_departments(facts: DataFrame) -> DataFrame:
     Columns: ``author, article_id, position`` (0-based), ``department,
     sentiment``.  Empty lists give no rows.
     """
-    return facts.select(
-        "author", "article_id",
-        F.posexplode("department").alias("position", "department"),
-        "sentiment",
-    ).select("author", "article_id", F.col("position").cast("int").alias("position"),
-             "department", "sentiment")
+    return facts.selectExpr("author", "article_id",
+                            "posexplode(department) AS (position, department)",
+                            "sentiment")
 
 
 def default_score(facts: DataFrame, start: float = 100.0) -> DataFrame:
     """Every fact's author with the starting trust score, duplicates kept."""
-    return facts.select("author", F.lit(float(start)).alias("score"))
+    return facts.selectExpr("author", f"CAST({float(start)!r} AS DOUBLE) AS score")
 
 
 # DuckDB statement of the fact table over the raw ``news_articles`` table, used

@@ -9,17 +9,31 @@ texts; nothing collects an author's raw facts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bylines.functions.time import iso_date, weekday_name, weekday_number
+from bylines.functions.time import iso_date_sql, weekday_name_sql, weekday_number_sql
 
 LAST_TEXTS_TYPE = T.ArrayType(T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("words", T.IntegerType()),
 ]))
 
+#: SQL over sorted weekday cells ``days`` of ``(wd, n, s)`` structs.
+DAYS_PUBLISHED_SQL = ("transform(days, c -> named_struct('weekday', "
+                      + weekday_name_sql("c.wd") + ", 'articles', c.n))")
+SENTIMENT_PER_DAY_SQL = ("transform(days, c -> named_struct('weekday', "
+                         + weekday_name_sql("c.wd") + ", 'sentiment', c.s / c.n))")
+#: SQL over ``sites`` of ``(news_site, n)`` structs: the site-to-count map.
+SITE_MAP_SQL = ("map_from_entries(transform(array_sort(sites), "
+                "c -> struct(c.news_site, CAST(c.n AS DOUBLE))))")
+#: SQL over sorted department cells ``departments`` of ``(first, department, n, s)``.
+PER_DEPARTMENT_SQL = ("transform(departments, c -> named_struct("
+                      "'department', c.department, 'articles', c.n))")
+SENTIMENT_PER_DEPARTMENT_SQL = ("transform(departments, c -> named_struct("
+                                "'department', c.department, 'sentiment', c.s / c.n))")
+
 
 def articles_per_author(facts: DataFrame) -> DataFrame:
     """``author, articles``: the number of facts of each author."""
@@ -43,55 +57,38 @@ def author_weekday_site_rollup(facts: DataFrame) -> DataFrame:
     sentiment_sum``.  Most scalar metrics roll up from this table.
     """
     return (facts
-            .groupBy("author", weekday_number(F.col("ts")).alias("weekday_number"), "news_site")
-            .agg(F.count(F.lit(1)).alias("facts"),
-                 F.sum("word_count").cast("bigint").alias("words"),
-                 F.sum("link_count").cast("bigint").alias("links"),
-                 F.sum("sentiment").alias("sentiment_sum")))
+            .groupBy("author", F.expr(weekday_number_sql("ts")).alias("weekday_number"),
+                     "news_site")
+            .agg(F.expr("count(1) AS facts"),
+                 F.expr("CAST(sum(word_count) AS BIGINT) AS words"),
+                 F.expr("CAST(sum(link_count) AS BIGINT) AS links"),
+                 F.expr("sum(sentiment) AS sentiment_sum")))
 
 
 def _weekday_cells(facts: DataFrame) -> DataFrame:
-    """``author, cells``: per author, the sorted (weekday, count, sentiment sum)."""
+    """``author, days``: per author, the sorted (weekday, count, sentiment sum)."""
     return (facts
-            .groupBy("author", weekday_number(F.col("ts")).alias("wd"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("sentiment").alias("s"))
+            .groupBy("author", F.expr(weekday_number_sql("ts")).alias("wd"))
+            .agg(F.expr("count(1) AS n"), F.expr("sum(sentiment) AS s"))
             .groupBy("author")
-            .agg(F.array_sort(F.collect_list(F.struct("wd", "n", "s"))).alias("cells")))
-
-
-def days_published(cells: Column) -> Column:
-    """(weekday, articles) array from sorted weekday cells."""
-    return F.transform(cells, lambda c: F.struct(
-        weekday_name(c["wd"]).alias("weekday"), c["n"].alias("articles")))
-
-
-def sentiment_per_day(cells: Column) -> Column:
-    """(weekday, sentiment) array from sorted weekday cells."""
-    return F.transform(cells, lambda c: F.struct(
-        weekday_name(c["wd"]).alias("weekday"), (c["s"] / c["n"]).alias("sentiment")))
+            .agg(F.expr("array_sort(collect_list(struct(wd, n, s))) AS days")))
 
 
 def articles_per_weekday(facts: DataFrame) -> DataFrame:
     """``author, daysPublished``: counts per UTC weekday, Monday to Sunday."""
-    return _weekday_cells(facts).select("author", days_published(F.col("cells")).alias("daysPublished"))
+    return _weekday_cells(facts).selectExpr("author", f"{DAYS_PUBLISHED_SQL} AS daysPublished")
 
 
 def sentiment_per_weekday(facts: DataFrame) -> DataFrame:
     """``author, sentimentPerDay``: mean sentiment per UTC weekday, Monday first."""
-    return _weekday_cells(facts).select("author", sentiment_per_day(F.col("cells")).alias("sentimentPerDay"))
-
-
-def site_map(sites: Column) -> Column:
-    """Site-to-count map (counts as doubles) from (news_site, n) structs."""
-    return F.map_from_entries(F.transform(F.array_sort(sites), lambda s: F.struct(
-        s["news_site"], s["n"].cast("double"))))
+    return _weekday_cells(facts).selectExpr("author", f"{SENTIMENT_PER_DAY_SQL} AS sentimentPerDay")
 
 
 def articles_per_site(facts: DataFrame) -> DataFrame:
     """``author, perWebsite``: map from news site to the author's fact count."""
-    return (facts.groupBy("author", "news_site").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("author")
-            .agg(site_map(F.collect_list(F.struct("news_site", "n"))).alias("perWebsite")))
+    return (facts.groupBy("author", "news_site").agg(F.expr("count(1) AS n"))
+            .groupBy("author").agg(F.expr("collect_list(struct(news_site, n)) AS sites"))
+            .selectExpr("author", f"{SITE_MAP_SQL} AS perWebsite"))
 
 
 def department_groups(facts: DataFrame) -> DataFrame:
@@ -101,62 +98,36 @@ def department_groups(facts: DataFrame) -> DataFrame:
     group's smallest ``(article_id, pos)``.  An entry listed twice in an
     article counts twice; a null entry is its own group.  Facts with an empty
     department list give one unlisted marker group per author, so authors
-    without departments are kept.  Groups are mergeable: sum ``n`` and ``s``,
-    take the smallest ``first``.
+    without departments are kept.
     """
-    exploded = facts.select(
-        "author", "article_id", "sentiment",
-        F.posexplode_outer("department").alias("pos", "department"))
+    exploded = facts.selectExpr("author", "article_id", "sentiment",
+                                "posexplode_outer(department) AS (pos, department)")
     return (exploded
-            .groupBy("author", "department", F.col("pos").isNotNull().alias("listed"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("sentiment").alias("s"),
-                 F.min(F.struct("article_id", "pos")).alias("first")))
-
-
-def merge_department_groups(groups: DataFrame) -> DataFrame:
-    """Merge department groups that share (author, department, listed)."""
-    return (groups.groupBy("author", "department", "listed")
-            .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.min("first").alias("first")))
-
-
-def collect_department_cells(groups: DataFrame) -> DataFrame:
-    """``author, cells``: each author's listed groups sorted by first position."""
-    cell = F.when(F.col("listed"), F.struct("first", "department", "n", "s"))
-    return groups.groupBy("author").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+            .groupBy("author", "department", F.expr("pos IS NOT NULL").alias("listed"))
+            .agg(F.expr("count(1) AS n"), F.expr("sum(sentiment) AS s"),
+                 F.expr("min(struct(article_id, pos)) AS first")))
 
 
 def department_cells(facts: DataFrame) -> DataFrame:
-    """``author, cells``: per author, its department groups in first-seen order.
+    """``author, departments``: per author, its listed groups by first occurrence.
 
-    A cell is ``(first, department, n, s)``; see :func:`department_groups`.
-    Authors whose facts have no departments get an empty array.
+    A cell is ``(first, department, n, s)``; authors whose facts have no
+    departments get an empty array.
     """
-    return collect_department_cells(department_groups(facts))
-
-
-def per_department(cells: Column) -> Column:
-    """(department, articles) array from sorted department cells."""
-    return F.transform(cells, lambda c: F.struct(c["department"].alias("department"),
-                                                 c["n"].alias("articles")))
-
-
-def sentiment_per_department_array(cells: Column) -> Column:
-    """(department, sentiment) array from sorted department cells."""
-    return F.transform(cells, lambda c: F.struct(c["department"].alias("department"),
-                                                 (c["s"] / c["n"]).alias("sentiment")))
+    return department_groups(facts).groupBy("author").agg(F.expr(
+        "array_sort(collect_list(CASE WHEN listed THEN struct(first, department, n, s) END))"
+        " AS departments"))
 
 
 def articles_per_department(facts: DataFrame) -> DataFrame:
     """``author, perDepartment``: entry counts per department, first-seen order."""
-    return department_cells(facts).select(
-        "author", per_department(F.col("cells")).alias("perDepartment"))
+    return department_cells(facts).selectExpr("author", f"{PER_DEPARTMENT_SQL} AS perDepartment")
 
 
 def sentiment_per_department(facts: DataFrame) -> DataFrame:
     """``author, sentimentPerDepartment``: mean sentiment per department entry."""
-    return department_cells(facts).select(
-        "author", sentiment_per_department_array(F.col("cells")).alias("sentimentPerDepartment"))
+    return department_cells(facts).selectExpr(
+        "author", f"{SENTIMENT_PER_DEPARTMENT_SQL} AS sentimentPerDepartment")
 
 
 def latest_rows(rows: DataFrame, n: int) -> DataFrame:
@@ -167,19 +138,18 @@ def latest_rows(rows: DataFrame, n: int) -> DataFrame:
     kept rows are mergeable: the latest N of a union of kept rows are the
     latest N overall.
     """
-    latest_first = Window.partitionBy("author").orderBy(F.col("ts").desc(), F.col("article_id").desc())
-    return (rows.select("author", "ts", "article_id", "word_count")
-            .withColumn("rank", F.row_number().over(latest_first))
-            .where(F.col("rank") <= n)
+    rank = "row_number() OVER (PARTITION BY author ORDER BY ts DESC, article_id DESC)"
+    return (rows.selectExpr("author", "ts", "article_id", "word_count", f"{rank} AS rank")
+            .where(f"rank <= {int(n)}")
             .drop("rank"))
 
 
 def collect_last_texts(kept: DataFrame) -> DataFrame:
     """``author, lastTexts``: kept rows as (date, words), oldest first."""
-    texts = F.array_sort(F.collect_list(F.struct(
-        "ts", "article_id", iso_date(F.col("ts")).alias("date"), "word_count")))
-    return kept.groupBy("author").agg(F.transform(texts, lambda t: F.struct(
-        t["date"].alias("date"), t["word_count"].alias("words"))).alias("lastTexts"))
+    texts = ("transform(array_sort(collect_list(struct(ts, article_id, "
+             + iso_date_sql("ts") + " AS date, word_count))), "
+             "t -> named_struct('date', t.date, 'words', t.word_count)) AS lastTexts")
+    return kept.groupBy("author").agg(F.expr(texts))
 
 
 def last_n_texts(facts: DataFrame, n: int = 5) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions.names import name_key
-from bylines.functions.time import effective_time, week_start
+from bylines.functions.time import effective_time_sql, week_start_sql
 
 
 def export_duplicate_rows(articles: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def department_sentiment_overall(valid: DataFrame) -> DataFrame:
 
 def weekly_articles_per_author(facts: DataFrame) -> DataFrame:
     """``author, week_start, articles``: facts per author and UTC week (Monday)."""
-    return (facts.groupBy("author", week_start(F.col("ts")).alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("articles")))
+    return (facts.groupBy("author", F.expr(week_start_sql("ts")).alias("week_start"))
+            .agg(F.expr("count(1) AS articles")))
 
 
 def profile_store_orphans(store: DataFrame, facts: DataFrame) -> DataFrame:
@@ -167,5 +167,5 @@ def profile_changes_vs_store(new: DataFrame, store: DataFrame,
 
 def articles_by_effective_time(articles: DataFrame) -> DataFrame:
     """``article_id, ts``: the effective UTC time of every row that has one."""
-    ts = effective_time(F.col("published_time"), F.col("crawl_time"))
-    return articles.select("article_id", ts.alias("ts")).where(F.col("ts").isNotNull())
+    return (articles.selectExpr("article_id", f"{effective_time_sql()} AS ts")
+            .where("ts IS NOT NULL"))

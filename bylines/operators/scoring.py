@@ -32,19 +32,24 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
     return scores.select("author", "score").distinct()
 
 
-def link_penalty(avg_links: Column) -> Column:
-    """Points lost for a mean link count (30, 15 or 0)."""
+def link_penalty_sql(avg_links: str) -> str:
+    """SQL: points lost for a mean link count (30, 15 or 0)."""
     (first_limit, first_penalty), (second_limit, second_penalty) = LINK_BANDS
-    return (F.when(avg_links < first_limit, F.lit(first_penalty))
-            .when(avg_links < second_limit, F.lit(second_penalty))
-            .otherwise(F.lit(0.0)))
+    return (f"CASE WHEN {avg_links} < {first_limit} THEN {first_penalty} "
+            f"WHEN {avg_links} < {second_limit} THEN {second_penalty} ELSE 0.0 END")
 
 
-def link_band(avg_links: Column) -> Column:
-    """Name of the source band of a mean link count."""
-    return (F.when(avg_links < LINK_BANDS[0][0], F.lit("under_1"))
-            .when(avg_links < LINK_BANDS[1][0], F.lit("1_to_2"))
-            .otherwise(F.lit("2_or_more")))
+def link_band_sql(avg_links: str) -> str:
+    """SQL: name of the source band of a mean link count."""
+    return (f"CASE WHEN {avg_links} < {LINK_BANDS[0][0]} THEN 'under_1' "
+            f"WHEN {avg_links} < {LINK_BANDS[1][0]} THEN '1_to_2' ELSE '2_or_more' END")
+
+
+def volume_adjusted_sql(score: str, articles: str, mean: str) -> str:
+    """SQL: score after the volume step against the cohort mean ``mean``."""
+    return (f"CASE WHEN {articles} < {mean} THEN greatest({score} - {VOLUME_STEP}, {SCORE_FLOOR}) "
+            f"WHEN {articles} > {mean} THEN least({score} + {VOLUME_STEP}, {SCORE_CAP}) "
+            f"ELSE {score} END")
 
 
 def top_count(counts: DataFrame) -> Column:
@@ -61,39 +66,35 @@ def cohort_mean(counts: DataFrame) -> Column:
     the mean is exact.  Null when the cohort is empty, so every comparison
     with it is null and scores stay unchanged.
     """
-    above = F.col("articles") > COHORT_MIN_ARTICLES
-    stats = (counts.groupBy("articles").agg(F.count(F.lit(1)).alias("k"))
-             .agg(F.max("articles").alias("t"),
-                  F.max_by("k", "articles").alias("kt"),
-                  F.sum(F.when(above, F.col("articles") * F.col("k"))).alias("total"),
-                  F.sum(F.when(above, F.col("k"))).alias("members")))
-    members = F.col("members") - F.col("kt")
-    mean = F.when((F.col("t") > COHORT_MIN_ARTICLES) & (members > 0),
-                  (F.col("total") - F.col("t") * F.col("kt")).cast("double") / members)
-    return stats.select(mean).scalar()
-
-
-def volume_adjusted(score: Column, articles: Column, mean: Column) -> Column:
-    """Score after the volume step against the cohort mean."""
-    return (F.when(articles < mean, F.greatest(score - VOLUME_STEP, F.lit(SCORE_FLOOR)))
-            .when(articles > mean, F.least(score + VOLUME_STEP, F.lit(SCORE_CAP)))
-            .otherwise(score))
-
-
-def scores_from_totals(totals: DataFrame, author_col: str = "author") -> DataFrame:
+    floor = COHORT_MIN_ARTICLES
+    stats = (counts.groupBy("articles").agg(F.expr("count(1) AS k"))
+             .agg(F.expr("max(articles) AS t"), F.expr("max_by(k, articles) AS kt"),
+                  F.expr(f"sum(CASE WHEN articles > {floor} THEN articles * k END) AS total"),
+                  F.expr(f"sum(CASE WHEN articles > {floor} THEN k END) AS members")))
+    mean = (f"CASE WHEN t > {floor} AND members - kt > 0 "
+            "THEN CAST(total - t * kt AS DOUBLE) / (members - kt) END")
+    return stats.select(F.expr(mean)).scalar()
+
+
+def _with_mean(df: DataFrame, counts: DataFrame) -> DataFrame:
+    return df.withColumn("_cohort_mean", cohort_mean(counts))
+
+
+def scores_from_totals(totals: DataFrame) -> DataFrame:
     """Trust scores from per-author ``articles`` and ``avg_links`` columns.
 
     Returns ``totals`` with an added ``score`` column.
     """
-    mean = cohort_mean(totals)
-    after_links = F.lit(START_SCORE) - link_penalty(F.col("avg_links"))
-    return totals.withColumn("score", volume_adjusted(after_links, F.col("articles"), mean))
+    after_links = f"({START_SCORE} - {link_penalty_sql('avg_links')})"
+    score = volume_adjusted_sql(after_links, "articles", "_cohort_mean")
+    return (_with_mean(totals, totals).selectExpr("*", f"CAST({score} AS DOUBLE) AS score")
+            .drop("_cohort_mean"))
 
 
 def author_totals(facts: DataFrame) -> DataFrame:
     """``author, articles, avg_links`` per author."""
-    return facts.groupBy("author").agg(F.count(F.lit(1)).alias("articles"),
-                                       F.avg("link_count").alias("avg_links"))
+    return facts.groupBy("author").agg(F.expr("count(1) AS articles"),
+                                       F.expr("avg(link_count) AS avg_links"))
 
 
 def trust_score(facts: DataFrame) -> DataFrame:
@@ -108,11 +109,10 @@ def score_link_penalty(scores: DataFrame, avg_sources: DataFrame) -> DataFrame:
     avgAmountOfSources``.  Distinct pairs whose author has a mean are kept:
     ``author, input_score, score``.
     """
-    pairs = distinct_scores(scores)
-    joined = pairs.join(avg_sources, "author")
-    return joined.select(
-        "author", F.col("score").alias("input_score"),
-        (F.col("score") - link_penalty(F.col("avgAmountOfSources"))).alias("score"))
+    joined = distinct_scores(scores).join(avg_sources, "author")
+    return joined.selectExpr(
+        "author", "score AS input_score",
+        f"score - {link_penalty_sql('avgAmountOfSources')} AS score")
 
 
 def score_volume_adjust(scores: DataFrame, counts: DataFrame) -> DataFrame:
@@ -122,11 +122,10 @@ def score_volume_adjust(scores: DataFrame, counts: DataFrame) -> DataFrame:
     every author (the cohort is taken over all of them).  Returns ``author,
     input_score, score`` for distinct pairs whose author has a count.
     """
-    mean = cohort_mean(counts)
-    joined = distinct_scores(scores).join(counts, "author")
-    return joined.select(
-        "author", F.col("score").alias("input_score"),
-        volume_adjusted(F.col("score"), F.col("articles"), mean).alias("score"))
+    joined = _with_mean(distinct_scores(scores).join(counts, "author"), counts)
+    return joined.selectExpr(
+        "author", "score AS input_score",
+        f"{volume_adjusted_sql('score', 'articles', '_cohort_mean')} AS score")
 
 
 def supplied_score_chain(scores: DataFrame, totals: DataFrame) -> DataFrame:
@@ -136,12 +135,11 @@ def supplied_score_chain(scores: DataFrame, totals: DataFrame) -> DataFrame:
     source penalty has no floor, so a supplied 20 may become -10 before the
     volume step.  Returns ``author, input_score, score``.
     """
-    mean = cohort_mean(totals)
-    joined = distinct_scores(scores).join(totals, "author")
-    after_links = F.col("score") - link_penalty(F.col("avg_links"))
-    return joined.select(
-        "author", F.col("score").alias("input_score"),
-        volume_adjusted(after_links, F.col("articles"), mean).alias("score"))
+    joined = _with_mean(distinct_scores(scores).join(totals, "author"), totals)
+    after_links = f"(score - {link_penalty_sql('avg_links')})"
+    return joined.selectExpr(
+        "author", "score AS input_score",
+        f"{volume_adjusted_sql(after_links, 'articles', '_cohort_mean')} AS score")
 
 
 def cohort_members(counts: DataFrame) -> DataFrame:
@@ -150,24 +148,20 @@ def cohort_members(counts: DataFrame) -> DataFrame:
     ``relation`` is ``below``, ``equal`` or ``above`` the cohort mean, null
     when the cohort is empty.
     """
-    top = top_count(counts)
-    mean = cohort_mean(counts)
-    articles = F.col("articles")
-    return counts.select(
+    marked = (_with_mean(counts, counts).withColumn("_top", top_count(counts)))
+    return marked.selectExpr(
         "author", "articles",
-        ((articles > COHORT_MIN_ARTICLES) & (articles < top)).alias("in_cohort"),
-        F.when(articles < mean, F.lit("below"))
-        .when(articles > mean, F.lit("above"))
-        .when(articles == mean, F.lit("equal"))
-        .alias("relation"))
+        f"articles > {COHORT_MIN_ARTICLES} AND articles < _top AS in_cohort",
+        "CASE WHEN articles < _cohort_mean THEN 'below' WHEN articles > _cohort_mean "
+        "THEN 'above' WHEN articles = _cohort_mean THEN 'equal' END AS relation")
 
 
 def link_band_per_author(facts: DataFrame) -> DataFrame:
     """``author, avgAmountOfSources, band, penalty`` per author."""
-    means = facts.groupBy("author").agg(F.avg("link_count").alias("avgAmountOfSources"))
-    avg = F.col("avgAmountOfSources")
-    return means.select("author", "avgAmountOfSources", link_band(avg).alias("band"),
-                        link_penalty(avg).alias("penalty"))
+    means = facts.groupBy("author").agg(F.expr("avg(link_count) AS avgAmountOfSources"))
+    return means.selectExpr("author", "avgAmountOfSources",
+                            f"{link_band_sql('avgAmountOfSources')} AS band",
+                            f"CAST({link_penalty_sql('avgAmountOfSources')} AS DOUBLE) AS penalty")
 
 
 # DuckDB CTEs (to follow ``FACTS_SQL``) stating the trust score: ``totals``

@@ -12,11 +12,10 @@ invalid one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bylines.functions.text import word_count
-from bylines.functions.time import effective_time
-from bylines.operators.facts import explode_authors, invalid_reasons
+from bylines.functions.text import word_count_sql
+from bylines.functions.time import effective_time_sql
+from bylines.operators.facts import INVALID_REASONS_SQL, explode_authors
 
 FEATURE_COLUMNS = ("article_id", "authors", "ts", "news_site", "word_count", "link_count",
                    "department", "sentiment")
@@ -28,20 +27,20 @@ CANONICAL_COLUMNS = ("article_id", "authors", "text", "published_time", "crawl_t
 
 def checked_articles(articles: DataFrame) -> DataFrame:
     """Canonical articles with their checks applied (see the module docstring)."""
-    reasons = invalid_reasons()
-    bad = F.size(reasons) > 0
-    return articles.select(
-        "article_id", "authors", "news_site", "department", "sentiment",
-        effective_time(F.col("published_time"), F.col("crawl_time")).alias("ts"),
-        F.when(~bad, word_count(F.col("text"))).alias("word_count"),
-        F.when(~bad, F.size("links").cast("int")).alias("link_count"),
-        F.when(bad, F.col("text")).alias("text"),
-        F.when(bad, F.col("published_time")).alias("published_time"),
-        F.when(bad, F.col("crawl_time")).alias("crawl_time"),
-        F.when(bad, F.col("links")).alias("links"),
-        reasons.alias("reasons"),
-        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(VALID)).alias("status"),
-    )
+    bad = "size(reasons) > 0"
+    return (articles
+            .selectExpr("*", f"{INVALID_REASONS_SQL} AS reasons")
+            .selectExpr(
+                "article_id", "authors", "news_site", "department", "sentiment",
+                f"{effective_time_sql()} AS ts",
+                f"CASE WHEN NOT ({bad}) THEN {word_count_sql('text')} END AS word_count",
+                f"CASE WHEN NOT ({bad}) THEN CAST(size(links) AS INT) END AS link_count",
+                f"CASE WHEN {bad} THEN text END AS text",
+                f"CASE WHEN {bad} THEN published_time END AS published_time",
+                f"CASE WHEN {bad} THEN crawl_time END AS crawl_time",
+                f"CASE WHEN {bad} THEN links END AS links",
+                "reasons",
+                f"CASE WHEN {bad} THEN '{QUARANTINED}' ELSE '{VALID}' END AS status"))
 
 
 def write_checked_articles(articles: DataFrame, path: str) -> None:
@@ -52,11 +51,11 @@ def write_checked_articles(articles: DataFrame, path: str) -> None:
 
 def read_checked_facts(spark: SparkSession, path: str) -> DataFrame:
     """The fact table from the valid partition of a checked-article table."""
-    valid = spark.read.parquet(path).where(F.col("status") == VALID)
+    valid = spark.read.parquet(path).where(f"status = '{VALID}'")
     return explode_authors(valid.select(*FEATURE_COLUMNS))
 
 
 def read_checked_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined rows, whole, with ``reasons``, from a checked-article table."""
-    bad = spark.read.parquet(path).where(F.col("status") == QUARANTINED)
+    bad = spark.read.parquet(path).where(f"status = '{QUARANTINED}'")
     return bad.select(*CANONICAL_COLUMNS, "reasons")

@@ -25,16 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bylines.errors import UnknownMetricError
-from bylines.functions.time import weekday_number
+from bylines.functions.time import weekday_number_sql
 from bylines.operators.metrics import (
+    DAYS_PUBLISHED_SQL,
     LAST_TEXTS_TYPE,
+    PER_DEPARTMENT_SQL,
+    SENTIMENT_PER_DAY_SQL,
+    SENTIMENT_PER_DEPARTMENT_SQL,
+    SITE_MAP_SQL,
     collect_last_texts,
-    days_published,
     latest_rows,
-    per_department,
-    sentiment_per_day,
-    sentiment_per_department_array,
-    site_map,
 )
 from bylines.operators.scoring import scores_from_totals
 
@@ -101,39 +101,35 @@ def profile_cells(facts: DataFrame, departments: bool = True) -> DataFrame:
     ``(article_id, pos)``) count every department entry.  All values merge by
     sum and min, which is what a streaming job keeps as state.
     """
-    listed = F.col("pos").isNotNull()
-    if departments:
-        rows = facts.select("author", "article_id", "ts", "news_site", "word_count",
-                            "link_count", "sentiment",
-                            F.posexplode_outer("department").alias("pos", "department"))
-    else:
-        rows = facts.select("author", "article_id", "ts", "news_site", "word_count",
-                            "link_count", "sentiment", F.lit(None).cast("int").alias("pos"),
-                            F.lit(None).cast("string").alias("department"))
-    carrier = F.col("pos").isNull() | (F.col("pos") == 0)
+    explode = ("posexplode_outer(department) AS (pos, department)" if departments
+               else "CAST(NULL AS INT) AS pos")
+    rows = facts.selectExpr("author", "article_id", "news_site", "word_count", "link_count",
+                            "sentiment", f"{weekday_number_sql('ts')} AS wd", explode)
+    if not departments:
+        rows = rows.selectExpr("*", "CAST(NULL AS STRING) AS department")
     sets = [["author", "wd"], ["author", "news_site"]]
     if departments:
         sets.append(["author", "department", "listed"])
-    return (rows
-            .select("*", weekday_number(F.col("ts")).alias("wd"), listed.alias("listed"))
+    carrier = "pos IS NULL OR pos = 0"
+    return (rows.selectExpr("*", "pos IS NOT NULL AS listed")
             .groupingSets(sets, "author", "wd", "news_site", "department", "listed")
-            .agg(F.count(F.when(carrier, F.lit(1))).alias("n"),
-                 F.sum(F.when(carrier, F.col("word_count"))).cast("bigint").alias("words"),
-                 F.sum(F.when(carrier, F.col("link_count"))).cast("bigint").alias("links"),
-                 F.sum(F.when(carrier, F.col("sentiment"))).alias("s"),
-                 F.count(F.lit(1)).alias("entries"),
-                 F.sum("sentiment").alias("entry_s"),
-                 F.min(F.struct("article_id", "pos")).alias("first"),
-                 F.grouping_id().alias("gid")))
+            .agg(F.expr(f"count(CASE WHEN {carrier} THEN 1 END) AS n"),
+                 F.expr(f"CAST(sum(CASE WHEN {carrier} THEN word_count END) AS BIGINT) AS words"),
+                 F.expr(f"CAST(sum(CASE WHEN {carrier} THEN link_count END) AS BIGINT) AS links"),
+                 F.expr(f"sum(CASE WHEN {carrier} THEN sentiment END) AS s"),
+                 F.expr("count(1) AS entries"),
+                 F.expr("sum(sentiment) AS entry_s"),
+                 F.expr("min(struct(article_id, pos)) AS first"),
+                 F.expr("grouping_id() AS gid")))
 
 
 def merge_profile_cells(cells: DataFrame) -> DataFrame:
     """Merge cells that share their keys (sums add, ``first`` takes the smallest)."""
     return (cells.groupBy(*CELL_KEYS)
-            .agg(F.sum("n").alias("n"), F.sum("words").alias("words"),
-                 F.sum("links").alias("links"), F.sum("s").alias("s"),
-                 F.sum("entries").alias("entries"), F.sum("entry_s").alias("entry_s"),
-                 F.min("first").alias("first")))
+            .agg(F.expr("sum(n) AS n"), F.expr("sum(words) AS words"),
+                 F.expr("sum(links) AS links"), F.expr("sum(s) AS s"),
+                 F.expr("sum(entries) AS entries"), F.expr("sum(entry_s) AS entry_s"),
+                 F.expr("min(first) AS first")))
 
 
 def summarize_cells(cells: DataFrame) -> DataFrame:
@@ -143,17 +139,30 @@ def summarize_cells(cells: DataFrame) -> DataFrame:
     ``(news_site, n)`` and ``departments`` holds ``(first, department, n, s)``
     sorted by first occurrence (empty for authors without departments).
     """
-    gid = F.col("gid")
-    by_day = gid == DAY_SET
-    dept = F.struct("first", "department", F.col("entries").alias("n"), F.col("entry_s").alias("s"))
+    day = f"gid = {DAY_SET}"
     return cells.groupBy("author").agg(
-        F.sum(F.when(by_day, F.col("n"))).alias("articles"),
-        F.sum(F.when(by_day, F.col("words"))).cast("bigint").alias("words"),
-        F.sum(F.when(by_day, F.col("links"))).cast("bigint").alias("links"),
-        F.array_sort(F.collect_list(F.when(by_day, F.struct("wd", "n", "s")))).alias("days"),
-        F.collect_list(F.when(gid == SITE_SET, F.struct("news_site", "n"))).alias("sites"),
-        F.array_sort(F.collect_list(F.when((gid == DEPARTMENT_SET) & F.col("listed"), dept)))
-        .alias("departments"))
+        F.expr(f"sum(CASE WHEN {day} THEN n END) AS articles"),
+        F.expr(f"CAST(sum(CASE WHEN {day} THEN words END) AS BIGINT) AS words"),
+        F.expr(f"CAST(sum(CASE WHEN {day} THEN links END) AS BIGINT) AS links"),
+        F.expr(f"array_sort(collect_list(CASE WHEN {day} THEN struct(wd, n, s) END)) AS days"),
+        F.expr(f"collect_list(CASE WHEN gid = {SITE_SET} THEN struct(news_site, n) END) AS sites"),
+        F.expr(f"array_sort(collect_list(CASE WHEN gid = {DEPARTMENT_SET} AND listed "
+               "THEN struct(first, department, entries AS n, entry_s AS s) END)) AS departments"))
+
+
+#: SQL of every profile column over a summarised, scored and joined row.
+PROFILE_COLUMN_SQL = {
+    "articles": "articles",
+    "averageWords": "words / articles",
+    "score": "score",
+    "daysPublished": DAYS_PUBLISHED_SQL,
+    "perWebsite": SITE_MAP_SQL,
+    "perDepartment": PER_DEPARTMENT_SQL,
+    "avgAmountOfSources": "links / articles",
+    "lastTexts": "lastTexts",
+    "sentimentPerDepartment": SENTIMENT_PER_DEPARTMENT_SQL,
+    "sentimentPerDay": SENTIMENT_PER_DAY_SQL,
+}
 
 
 def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
@@ -168,36 +177,21 @@ def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
     """
     chosen = choose_metrics(metrics)
     wanted = set(chosen)
-    summary = summarize_cells(cells)
-    days = F.col("days")
-    departments = F.col("departments")
-    columns = {
-        "articles": F.col("articles"),
-        "averageWords": F.col("words") / F.col("articles"),
-        "score": F.col("score"),
-        "daysPublished": days_published(days),
-        "perWebsite": site_map(F.col("sites")),
-        "perDepartment": per_department(departments),
-        "avgAmountOfSources": F.col("links") / F.col("articles"),
-        "lastTexts": F.col("lastTexts"),
-        "sentimentPerDepartment": sentiment_per_department_array(departments),
-        "sentimentPerDay": sentiment_per_day(days),
-    }
-    base = summary.withColumn("avg_links", F.col("links") / F.col("articles"))
+    base = summarize_cells(cells).selectExpr("*", "links / articles AS avg_links")
     if "score" in wanted:
         if score_cells is None:
             base = scores_from_totals(base)
         else:
-            everyone = summarize_cells(score_cells).select(
-                "author", "articles", (F.col("links") / F.col("articles")).alias("avg_links"))
+            everyone = summarize_cells(score_cells).selectExpr(
+                "author", "articles", "links / articles AS avg_links")
             base = base.join(scores_from_totals(everyone).select("author", "score"), "author", "left")
     if "lastTexts" in wanted:
         if n <= 0 or latest is None:
             base = base.withColumn("lastTexts", F.array().cast(LAST_TEXTS_TYPE))
         else:
             base = base.join(collect_last_texts(latest), "author", "inner")
-    return base.select(F.col("author").alias("_id"),
-                       *[columns[name].alias(name) for name in chosen])
+    return base.selectExpr("author AS _id",
+                           *[f"{PROFILE_COLUMN_SQL[name]} AS {name}" for name in chosen])
 
 
 def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None = None,

@@ -25,11 +25,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bylines.errors import ArticleSchemaError, EmptySourceError
-from bylines.functions.time import utc_wall_clock
+from bylines.functions.time import utc_wall_clock_sql
 
 
 def _is_string(t: T.DataType) -> bool:
@@ -157,20 +156,22 @@ def normalize_articles(df: DataFrame) -> DataFrame:
     checks = {c.column: c for c in require_article_schema(df.schema)}
     types = {f.name: f.dataType for f in df.schema.fields}
 
-    def src(name: str):
-        return F.col(f"`{checks[name].found}`")
-
-    return df.select(
-        src("article_id").cast("bigint").alias("article_id"),
-        src("authors").alias("authors"),
-        src("text").alias("text"),
-        utc_wall_clock(src("published_time"), types[checks["published_time"].found])
-        .alias("published_time"),
-        utc_wall_clock(src("crawl_time"), types[checks["crawl_time"].found]).alias("crawl_time"),
-        src("news_site").alias("news_site"),
-        src("links").alias("links"),
-        src("department").alias("department"),
-        src("sentiment").cast("double").alias("sentiment"),
+    def src(name: str) -> str:
+        return f"`{checks[name].found}`"
+
+    def utc(name: str) -> str:
+        return utc_wall_clock_sql(src(name), types[checks[name].found])
+
+    return df.selectExpr(
+        f"CAST({src('article_id')} AS BIGINT) AS article_id",
+        f"{src('authors')} AS authors",
+        f"{src('text')} AS text",
+        f"{utc('published_time')} AS published_time",
+        f"{utc('crawl_time')} AS crawl_time",
+        f"{src('news_site')} AS news_site",
+        f"{src('links')} AS links",
+        f"{src('department')} AS department",
+        f"CAST({src('sentiment')} AS DOUBLE) AS sentiment",
     )
 
 

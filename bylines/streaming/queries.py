@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from bylines.functions.time import epoch_micros_sql, iso_date_sql
 from bylines.operators.facts import author_facts
 from bylines.operators.metrics import latest_rows
 from bylines.operators.scoring import scores_from_totals
@@ -36,11 +37,6 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def _epoch_micros(ts_col):
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return F.timestamp_diff("MICROSECOND", epoch, ts_col)
-
-
 def articles_per_author_stream(articles: DataFrame, output: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Running fact counts per author, emitted as updated rows per batch.
@@ -121,10 +117,9 @@ def last_n_texts_stream(articles: DataFrame, output: str, checkpoint: str, n: in
     The per-author state holds at most N texts; a late row enters the list
     when its (effective time, article_id) is among the author's latest N.
     """
-    rows = author_facts(articles).select(
-        "author", _epoch_micros(F.col("ts")).alias("micros"), F.col("article_id").alias("ids"),
-        F.date_format(F.col("ts").cast("date"), "yyyy-MM-dd").alias("dates"),
-        F.col("word_count").alias("words"))
+    rows = author_facts(articles).selectExpr(
+        "author", f"{epoch_micros_sql('ts')} AS micros", "article_id AS ids",
+        f"{iso_date_sql('ts')} AS dates", "word_count AS words")
     latest = rows.groupBy("author").applyInPandasWithState(
         _keep_latest(n), LATEST_OUTPUT, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
     texts = latest.select("author", F.transform(
@@ -192,8 +187,7 @@ def weekly_author_counts_watermark(articles: DataFrame, output: str, checkpoint:
     folder.
     """
     facts = author_facts(articles)
-    event_time = F.timestamp_micros(_epoch_micros(F.col("ts")))
-    weekly = (facts.select("author", event_time.alias("event_time"))
+    weekly = (facts.selectExpr("author", f"timestamp_micros({epoch_micros_sql('ts')}) AS event_time")
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "7 days", "7 days", WEEK_OFFSET).alias("week"), "author")
               .agg(F.count(F.lit(1)).alias("articles")))

@@ -24,7 +24,7 @@ WORD_COUNTS = {
 def test_word_count_rule(spark):
     cases = [(text, n) for n, texts in WORD_COUNTS.items() for text in texts] + [(None, None)]
     df = spark.createDataFrame(cases, "text string, expected int")
-    got = df.select("expected", word_count(F.col("text")).alias("got")).collect()
+    got = df.select("expected", word_count("text").alias("got")).collect()
     assert [(r.expected, r.got) for r in got] == [(r.expected, r.expected) for r in got]
 
 
