@@ -145,16 +145,20 @@ def refresh_touched_profiles(spark: SparkSession, data_dir: str,
 
     Profiles are computed over all articles (and the score over all
     authors), but the per-author work runs only for the touched authors.  The
-    rows are merged into a new version of the profile store.
+    rows are written once, then merged into a new version of the profile
+    store and returned from the written copy.
     """
     articles = _articles(spark, data_dir)
     facts = facts_ops.author_facts(articles)
-    cutoff_utc = F.lit(cutoff.astimezone(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    recent = facts_ops.author_facts(articles.where(F.col("crawl_time") >= cutoff_utc))
+    cutoff_utc = cutoff.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    recent = facts_ops.author_facts(
+        articles.where(f"crawl_time >= TIMESTAMP_NTZ '{cutoff_utc}'"))
     touched = recent.select("author").distinct()
-    profiles = profile_plans.author_profiles(facts, n=5, authors=touched)
-    out = new_output_dir(spark, "profile-store-refreshed")
-    write_upsert_merge(profiles, out, source=table_path(data_dir, "profile_store"))
+    refreshed = new_output_dir(spark, "refreshed-profiles")
+    write_overwrite(profile_plans.author_profiles(facts, n=5, authors=touched), refreshed)
+    profiles = spark.read.parquet(refreshed)
+    write_upsert_merge(profiles, new_output_dir(spark, "profile-store-refreshed"),
+                       source=table_path(data_dir, "profile_store"))
     return profiles
 
 
