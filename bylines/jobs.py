@@ -88,17 +88,17 @@ def author_profiles_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
     """Profiles after collapsing rows the export wrote more than once.
 
     Rows sharing an ``article_id`` are identical copies, so one row per id is
-    kept with ``dropDuplicates`` on the id (a shuffle by id; re-crawls have
-    their own ids and stay).
+    kept.  The collapse runs on the narrow checked rows, not on the raw rows
+    with their text, so the shuffle by id moves only the per-article values.
+    Re-crawls have their own ids and stay.
     """
     articles = _articles(spark, data_dir)
     require_non_empty(articles)
-    collapsed = articles.dropDuplicates(["article_id"])
     checked = new_output_dir(spark, "checked-articles-dedup")
-    write_checked_articles(collapsed, checked)
+    write_checked_articles(articles, checked)
     out = new_output_dir(spark, "author-profiles-dedup")
-    profiles = profile_plans.author_profiles(read_checked_facts(spark, checked), n=5)
-    write_overwrite(profiles, out)
+    facts = read_checked_facts(spark, checked, one_row_per_id=True)
+    write_overwrite(profile_plans.author_profiles(facts, n=5), out)
     return spark.read.parquet(out)
 
 

@@ -49,10 +49,18 @@ def write_checked_articles(articles: DataFrame, path: str) -> None:
      .partitionBy("status").parquet(path))
 
 
-def read_checked_facts(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table from the valid partition of a checked-article table."""
-    valid = spark.read.parquet(path).where(f"status = '{VALID}'")
-    return explode_authors(valid.select(*FEATURE_COLUMNS))
+def read_checked_facts(spark: SparkSession, path: str, one_row_per_id: bool = False) -> DataFrame:
+    """The fact table from the valid partition of a checked-article table.
+
+    ``one_row_per_id`` collapses rows the export wrote more than once (rows
+    sharing an ``article_id`` are identical copies).  The de-duplication runs
+    on the narrow rows, after the text is gone, and combines copies inside
+    each map task before the shuffle by id.
+    """
+    valid = spark.read.parquet(path).where(f"status = '{VALID}'").select(*FEATURE_COLUMNS)
+    if one_row_per_id:
+        valid = valid.dropDuplicates(["article_id"])
+    return explode_authors(valid)
 
 
 def read_checked_quarantine(spark: SparkSession, path: str) -> DataFrame:
