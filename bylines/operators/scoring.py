@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bylines.session import materialize
+
 #: Scoring constants: starting score, link bands and their penalties, cohort
 #: minimum article count, volume step and the score range.
 START_SCORE = 100.0
@@ -83,8 +85,11 @@ def _with_mean(df: DataFrame, counts: DataFrame) -> DataFrame:
 def scores_from_totals(totals: DataFrame) -> DataFrame:
     """Trust scores from per-author ``articles`` and ``avg_links`` columns.
 
-    Returns ``totals`` with an added ``score`` column.
+    Returns ``totals`` with an added ``score`` column.  ``totals`` is
+    materialised first: it feeds both the scores and the cohort subquery, and
+    it is one row per author.
     """
+    totals = materialize(totals)
     after_links = f"({START_SCORE} - {link_penalty_sql('avg_links')})"
     score = volume_adjusted_sql(after_links, "articles", "_cohort_mean")
     return (_with_mean(totals, totals).selectExpr("*", f"CAST({score} AS DOUBLE) AS score")
@@ -122,6 +127,7 @@ def score_volume_adjust(scores: DataFrame, counts: DataFrame) -> DataFrame:
     every author (the cohort is taken over all of them).  Returns ``author,
     input_score, score`` for distinct pairs whose author has a count.
     """
+    counts = materialize(counts)
     joined = _with_mean(distinct_scores(scores).join(counts, "author"), counts)
     return joined.selectExpr(
         "author", "score AS input_score",
@@ -135,6 +141,7 @@ def supplied_score_chain(scores: DataFrame, totals: DataFrame) -> DataFrame:
     source penalty has no floor, so a supplied 20 may become -10 before the
     volume step.  Returns ``author, input_score, score``.
     """
+    totals = materialize(totals)
     joined = _with_mean(distinct_scores(scores).join(totals, "author"), totals)
     after_links = f"(score - {link_penalty_sql('avg_links')})"
     return joined.selectExpr(
@@ -148,6 +155,7 @@ def cohort_members(counts: DataFrame) -> DataFrame:
     ``relation`` is ``below``, ``equal`` or ``above`` the cohort mean, null
     when the cohort is empty.
     """
+    counts = materialize(counts)
     marked = (_with_mean(counts, counts).withColumn("_top", top_count(counts)))
     return marked.selectExpr(
         "author", "articles",

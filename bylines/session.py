@@ -12,14 +12,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bylines.errors import WorkDirError
 
 #: Settings the jobs are designed for.  AQE coalesces the small shuffles of the
 #: per-author tables, turns joins against small per-author results into
 #: broadcast joins only after measuring them at run time, and splits skewed
-#: join partitions.
+#: join partitions.  Checkpoint files of materialised per-author tables are
+#: removed once their data is no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,6 +68,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/bylines/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small per-author tables that several parts of one plan read
+    (the scoring totals feed both the scores and the cohort subquery), so
+    the fact table is not scanned again for each reader.  The checkpoint
+    lives in the shared work folder and survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write into the shared work folder."""
     base = work_dir(spark)

@@ -10,7 +10,7 @@ import pytest
 
 from bylines import jobs
 from bylines.operators.facts import author_facts
-from bylines.plans.profiles import author_profiles
+from bylines.plans.profiles import author_profiles, profile_cells
 from bylines.sources.articles import read_articles
 
 
@@ -28,11 +28,18 @@ def facts(spark, data_root):
 
 
 def test_profile_plan_is_built_from_jvm_operators(facts):
+    cells = plan_of(profile_cells(facts))
+    assert "Expand" in cells and "HashAggregate" in cells
     plan = plan_of(author_profiles(facts))
     assert "WindowGroupLimit" in plan
-    assert "Expand" in plan
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    for text in (cells, plan):
+        assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_scores_read_materialised_totals(facts):
+    plan = plan_of(author_profiles(facts, metrics=["score"]))
+    assert "Scan ExistingRDD" in plan
 
 
 def test_scan_reads_only_needed_columns_with_pushed_filters(facts):
