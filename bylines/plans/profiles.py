@@ -28,6 +28,7 @@ from bylines.errors import UnknownMetricError
 from bylines.functions.time import weekday_number_sql
 from bylines.operators.metrics import (
     DAYS_PUBLISHED_SQL,
+    FIRST_POSITION_SQL,
     LAST_TEXTS_TYPE,
     PER_DEPARTMENT_SQL,
     SENTIMENT_PER_DAY_SQL,
@@ -98,7 +99,7 @@ def profile_cells(facts: DataFrame, departments: bool = True) -> DataFrame:
     Fact-level sums (``n, words, links, s``) are carried by one row per fact
     (its first department entry, or its marker row when the list is empty);
     entry-level sums (``entries, entry_s``) and ``first`` (smallest
-    ``(article_id, pos)``) count every department entry.  All values merge by
+    ``(article_id, pos)``, as one number) count every department entry.  All values merge by
     sum and min, which is what a streaming job keeps as state.
     """
     explode = ("posexplode_outer(department) AS (pos, department)" if departments
@@ -119,7 +120,7 @@ def profile_cells(facts: DataFrame, departments: bool = True) -> DataFrame:
                  F.expr(f"sum(CASE WHEN {carrier} THEN sentiment END) AS s"),
                  F.expr("count(1) AS entries"),
                  F.expr("sum(sentiment) AS entry_s"),
-                 F.expr("min(struct(article_id, pos)) AS first"),
+                 F.expr(f"min({FIRST_POSITION_SQL}) AS first"),
                  F.expr("grouping_id() AS gid")))
 
 
