@@ -70,6 +70,17 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scores(spark, table_path(data_dir, "author_scores"))
 
 
+def _staged_facts(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """Write the checked-article table once; return its facts and its path.
+
+    Jobs that read the facts several times (profile branches, the touched
+    authors) then scan the narrow table, not the raw export again.
+    """
+    checked = new_output_dir(spark, name)
+    write_checked_articles(_articles(spark, data_dir), checked)
+    return read_checked_facts(spark, checked), checked
+
+
 def _scalar_metrics(facts: DataFrame) -> DataFrame:
     chosen = ["articles", "averageWords", "avgAmountOfSources", "score"]
     return profile_plans.author_profiles(facts, metrics=chosen).select("_id", *chosen)
@@ -103,9 +114,13 @@ def author_profiles_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def author_profiles_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles with only article count, score and last texts computed."""
-    return profile_plans.author_profiles(_facts(spark, data_dir),
-                                         metrics=["articles", "score", "lastTexts"])
+    """Profiles with only article count, score and last texts computed.
+
+    The department work is skipped entirely; the facts are staged once
+    because the counts and the latest texts both read them.
+    """
+    facts, _ = _staged_facts(spark, data_dir, "checked-articles-selected")
+    return profile_plans.author_profiles(facts, metrics=["articles", "score", "lastTexts"])
 
 
 def author_profiles_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +160,13 @@ def refresh_touched_profiles(spark: SparkSession, data_dir: str,
 
     Profiles are computed over all articles (and the score over all
     authors), but the per-author work runs only for the touched authors.  The
-    rows are written once, then merged into a new version of the profile
-    store and returned from the written copy.
+    raw export is scanned once (the checked-article table); the rows are
+    written once, merged into a new version of the profile store and returned
+    from the written copy.
     """
-    articles = _articles(spark, data_dir)
-    facts = facts_ops.author_facts(articles)
-    cutoff_utc = cutoff.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    recent = facts_ops.author_facts(
-        articles.where(f"crawl_time >= TIMESTAMP_NTZ '{cutoff_utc}'"))
-    touched = recent.select("author").distinct()
+    facts, checked = _staged_facts(spark, data_dir, "checked-articles-refresh")
+    since = cutoff.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    touched = read_checked_facts(spark, checked, crawled_since=since).select("author").distinct()
     refreshed = new_output_dir(spark, "refreshed-profiles")
     write_overwrite(profile_plans.author_profiles(facts, n=5, authors=touched), refreshed)
     profiles = spark.read.parquet(refreshed)

@@ -1,9 +1,9 @@
 """The checked-article table: one pass over the raw articles for a whole job.
 
 The raw export is read once.  Each row is checked; valid rows keep only the
-narrow per-article values every metric needs (effective time, word and link
-counts, authors, site, departments, sentiment; no text), and rows that fail a
-check keep their whole canonical row and the reasons.  The table is written
+narrow per-article values every metric needs (effective time, crawl time,
+word and link counts, authors, site, departments, sentiment; no text), and
+rows that fail a check keep their whole canonical row and the reasons.  The table is written
 partitioned by ``status`` (``valid`` or ``quarantined``), so the profile
 metrics read only the valid partition and the quarantine table reads only the
 invalid one.
@@ -37,7 +37,7 @@ def checked_articles(articles: DataFrame) -> DataFrame:
                 f"CASE WHEN NOT ({bad}) THEN CAST(size(links) AS INT) END AS link_count",
                 f"CASE WHEN {bad} THEN text END AS text",
                 f"CASE WHEN {bad} THEN published_time END AS published_time",
-                f"CASE WHEN {bad} THEN crawl_time END AS crawl_time",
+                "crawl_time",
                 f"CASE WHEN {bad} THEN links END AS links",
                 "reasons",
                 f"CASE WHEN {bad} THEN '{QUARANTINED}' ELSE '{VALID}' END AS status"))
@@ -49,15 +49,20 @@ def write_checked_articles(articles: DataFrame, path: str) -> None:
      .partitionBy("status").parquet(path))
 
 
-def read_checked_facts(spark: SparkSession, path: str, one_row_per_id: bool = False) -> DataFrame:
+def read_checked_facts(spark: SparkSession, path: str, one_row_per_id: bool = False,
+                       crawled_since: str | None = None) -> DataFrame:
     """The fact table from the valid partition of a checked-article table.
 
     ``one_row_per_id`` collapses rows the export wrote more than once (rows
     sharing an ``article_id`` are identical copies).  The de-duplication runs
     on the narrow rows, after the text is gone, and combines copies inside
-    each map task before the shuffle by id.
+    each map task before the shuffle by id.  ``crawled_since`` (UTC,
+    ``yyyy-MM-dd HH:mm:ss``) keeps only articles crawled at or after it.
     """
-    valid = spark.read.parquet(path).where(f"status = '{VALID}'").select(*FEATURE_COLUMNS)
+    valid = spark.read.parquet(path).where(f"status = '{VALID}'")
+    if crawled_since is not None:
+        valid = valid.where(f"crawl_time >= TIMESTAMP_NTZ '{crawled_since}'")
+    valid = valid.select(*FEATURE_COLUMNS)
     if one_row_per_id:
         valid = valid.dropDuplicates(["article_id"])
     return explode_authors(valid)
