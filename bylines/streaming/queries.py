@@ -110,16 +110,47 @@ def _keep_latest(n: int):
     return update
 
 
+LATEST_ROW = T.StructType([
+    T.StructField("author", T.StringType()),
+    T.StructField("micros", T.LongType()),
+    T.StructField("ids", T.LongType()),
+    T.StructField("dates", T.StringType()),
+    T.StructField("words", T.IntegerType()),
+])
+
+
+def _trim_partition(n: int):
+    """``mapInPandas`` function keeping each author's N latest rows of a partition.
+
+    Stateless and applied before the shuffle by author, so a byline holding
+    a third of a batch sends at most N rows per input partition to its
+    stateful task.
+    """
+    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            merged = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            kept = (merged.sort_values(["author", "micros", "ids"], kind="stable")
+                    .groupby("author", sort=False).tail(n))
+        if kept is not None and len(kept):
+            yield kept
+
+    return trim
+
+
 def last_n_texts_stream(articles: DataFrame, output: str, checkpoint: str, n: int = 5,
                         trigger: dict | None = None) -> StreamingQuery:
     """Each author's N latest texts, late rows included, as updated rows per batch.
 
     The per-author state holds at most N texts; a late row enters the list
     when its (effective time, article_id) is among the author's latest N.
+    Each input partition is first trimmed to N rows per author.
     """
     rows = author_facts(articles).selectExpr(
         "author", f"{epoch_micros_sql('ts')} AS micros", "article_id AS ids",
         f"{iso_date_sql('ts')} AS dates", "word_count AS words")
+    if n > 0:
+        rows = rows.mapInPandas(_trim_partition(n), LATEST_ROW)
     latest = rows.groupBy("author").applyInPandasWithState(
         _keep_latest(n), LATEST_OUTPUT, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
     texts = latest.select("author", F.transform(
