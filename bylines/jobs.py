@@ -193,8 +193,14 @@ def require_non_empty_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rows the profile job cannot use, whole with reasons; list them."""
-    bad = facts_ops.quarantine_invalid_articles(_articles(spark, data_dir))
+    """Write the rows the profile job cannot use, whole with reasons; list them.
+
+    The schema is checked first; the quarantined rows keep every column of
+    the export.
+    """
+    raw = _raw_articles(spark, data_dir)
+    require_article_schema(raw.schema)
+    bad = facts_ops.quarantine_invalid_articles(raw)
     out = new_output_dir(spark, "quarantine")
     write_overwrite(bad, out)
     return spark.read.parquet(out).select("article_id", "reasons")

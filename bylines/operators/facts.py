@@ -64,8 +64,18 @@ FEATURE_SQL = (
 
 
 def quarantine_invalid_articles(articles: DataFrame) -> DataFrame:
-    """Rows that fail a check, whole, with an added ``reasons`` array."""
-    return (articles.selectExpr("*", f"{INVALID_REASONS_SQL} AS reasons")
+    """Rows that fail a check, whole, with an added ``reasons`` array.
+
+    ``articles`` may be canonical or raw: the checks only test for nulls, so
+    they run on the source columns (``sentimens`` or ``sentiments`` for the
+    sentiment) and every other column of the row is kept as it is.
+    """
+    names = set(articles.columns)
+    reasons = INVALID_REASONS_SQL
+    if "sentiment" not in names:
+        source = "sentimens" if "sentimens" in names else "sentiments"
+        reasons = reasons.replace("sentiment IS NULL", f"`{source}` IS NULL")
+    return (articles.selectExpr("*", f"{reasons} AS reasons")
             .where("size(reasons) > 0"))
 
 
