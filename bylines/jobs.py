@@ -206,6 +206,26 @@ def quarantine_invalid_articles(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out).select("article_id", "reasons")
 
 
+def scan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article row in the canonical schema (checked, declared-schema read)."""
+    return _articles(spark, data_dir)
+
+
+def select_article_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required article columns as stored, read with a declared schema."""
+    return read_article_source(spark, table_path(data_dir, "news_articles"))
+
+
+def explode_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``author, article_id``: one row per authorship fact of the valid rows."""
+    return _facts(spark, data_dir).select("author", "article_id")
+
+
+def cohort_mean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the largest article count and the scoring cohort's mean count."""
+    return scoring.cohort_summary(metrics.articles_per_author(_facts(spark, data_dir)))
+
+
 def author_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the checked-article table and read the fact table back from it."""
     out = new_output_dir(spark, "checked-articles")
@@ -509,6 +529,22 @@ AUTHOR_FACTS_SQL = FACTS_SQL + """
 SELECT author, article_id, ts, news_site, word_count, link_count, department, sentiment
 FROM facts"""
 
+SCAN_ARTICLES_SQL = FACTS_SQL + """
+SELECT article_id, authors, text, published_time, crawl_time, news_site, links, department,
+       sentiment
+FROM articles"""
+
+SELECT_ARTICLE_COLUMNS_SQL = """
+SELECT article_id, authors, text, published_time, crawl_time, news_site, links, department,
+       sentimens
+FROM news_articles"""
+
+EXPLODE_AUTHORS_SQL = FACTS_SQL + """
+SELECT author, article_id FROM facts"""
+
+COHORT_MEAN_ARTICLES_SQL = FACTS_SQL + SCORE_CTES_SQL + """
+SELECT (SELECT max(articles) FROM totals) AS max_articles, (SELECT m FROM cohort) AS cohort_mean"""
+
 EXPLODE_DEPARTMENTS_SQL = FACTS_SQL + """
 SELECT author, article_id, CAST(generate_subscripts(department, 1) - 1 AS INTEGER) AS position,
        unnest(department) AS department, sentiment

@@ -78,6 +78,13 @@ def cohort_mean(counts: DataFrame) -> Column:
     return stats.select(F.expr(mean)).scalar()
 
 
+def cohort_summary(counts: DataFrame) -> DataFrame:
+    """One row: ``max_articles`` (T) and ``cohort_mean`` (M, null when empty)."""
+    counts = materialize(counts)
+    return (counts.agg(F.expr("max(articles) AS max_articles"))
+            .withColumn("cohort_mean", cohort_mean(counts)))
+
+
 def _with_mean(df: DataFrame, counts: DataFrame) -> DataFrame:
     return df.withColumn("_cohort_mean", cohort_mean(counts))
 

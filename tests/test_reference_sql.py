@@ -23,6 +23,10 @@ CASES = {
                                  jobs.SENTIMENT_PER_DEPARTMENT_SQL),
     "last_n_texts": (jobs.last_n_texts, jobs.LAST_N_TEXTS_SQL),
     "author_facts": (jobs.author_facts, jobs.AUTHOR_FACTS_SQL),
+    "scan_articles": (jobs.scan_articles, jobs.SCAN_ARTICLES_SQL),
+    "select_article_columns": (jobs.select_article_columns, jobs.SELECT_ARTICLE_COLUMNS_SQL),
+    "explode_authors": (jobs.explode_authors, jobs.EXPLODE_AUTHORS_SQL),
+    "cohort_mean_articles": (jobs.cohort_mean_articles, jobs.COHORT_MEAN_ARTICLES_SQL),
     "explode_departments": (jobs.explode_departments, jobs.EXPLODE_DEPARTMENTS_SQL),
     "default_score": (jobs.default_score, jobs.DEFAULT_SCORE_SQL),
     "trust_score": (jobs.trust_score, jobs.TRUST_SCORE_SQL),
