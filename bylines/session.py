@@ -43,12 +43,16 @@ def build_session(app_name: str = "bylines", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for intermediate tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a new temporary folder is created and
-    registered as the checkpoint folder; on a cluster the setting is required.
+    session runs in local mode, one temporary folder per application is
+    created and registered as the checkpoint folder; on a cluster the setting
+    is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
@@ -57,10 +61,11 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise WorkDirError(
             "set spark.checkpoint.dir to a shared folder before running byline jobs")
-    base = tempfile.mkdtemp(prefix="bylines-work-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    sc.setCheckpointDir(base)
-    return base
+    app = sc.applicationId
+    if app not in _LOCAL_WORK_DIRS:
+        _LOCAL_WORK_DIRS[app] = tempfile.mkdtemp(prefix="bylines-work-")
+        sc.setCheckpointDir(_LOCAL_WORK_DIRS[app])
+    return _LOCAL_WORK_DIRS[app]
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
