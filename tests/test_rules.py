@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from bylines.functions.names import name_key_python
 from bylines.functions.text import word_count
