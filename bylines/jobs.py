@@ -406,6 +406,18 @@ def weekly_articles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.weekly_articles_per_author(_facts(spark, data_dir))
 
 
+def site_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news site: articles, distinct bylines, mean words, links and sentiment."""
+    articles = _articles(spark, data_dir)
+    return quality.site_profiles(facts_ops.valid_articles(articles),
+                                 facts_ops.author_facts(articles))
+
+
+def author_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: first and last UTC date, active weeks and article count."""
+    return quality.author_activity_span(_facts(spark, data_dir))
+
+
 def profile_store_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_store_orphans(_store(spark, data_dir), _facts(spark, data_dir))
 
@@ -716,6 +728,23 @@ WEEKLY_ARTICLES_PER_AUTHOR_SQL = FACTS_SQL + """
 SELECT author, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS articles
 FROM facts GROUP BY author, CAST(date_trunc('week', ts) AS DATE)"""
 
+SITE_PROFILES_SQL = FACTS_SQL + """,
+per_site AS (
+    SELECT news_site, count(*) AS articles,
+           avg(""" + WORD_COUNT_SQL + """) AS averageWords,
+           avg(len(links)) AS avgAmountOfSources, avg(sentiment) AS sentiment
+    FROM valid GROUP BY news_site
+),
+bylines AS (SELECT news_site, count(DISTINCT author) AS bylines FROM facts GROUP BY news_site)
+SELECT p.news_site, p.articles, coalesce(b.bylines, 0) AS bylines, p.averageWords,
+       p.avgAmountOfSources, p.sentiment
+FROM per_site p LEFT JOIN bylines b USING (news_site)"""
+
+AUTHOR_ACTIVITY_SPAN_SQL = FACTS_SQL + """
+SELECT author, CAST(min(ts) AS DATE) AS first_date, CAST(max(ts) AS DATE) AS last_date,
+       count(DISTINCT date_trunc('week', ts)) AS active_weeks, count(*) AS articles
+FROM facts GROUP BY author"""
+
 PROFILE_STORE_ORPHANS_SQL = FACTS_SQL + """
 SELECT _id, articles, updated_at FROM profile_store s
 WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.author = s._id)"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bylines.functions.names import name_key
+from bylines.functions.text import word_count_sql
 from bylines.functions.time import effective_time_sql, week_start_sql
 
 
@@ -165,6 +166,45 @@ def profile_changes_vs_store(new: DataFrame, store: DataFrame,
         F.col("n.score").alias("new_score"))
 
 
+def site_profiles(valid: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per news site: ``articles, bylines, averageWords, avgAmountOfSources, sentiment``.
+
+    ``valid`` holds the valid canonical rows (each article counted once,
+    repeated rows each time); ``bylines`` counts distinct authors among the
+    site's facts.  Both parts are partial aggregations by site.
+    """
+    per_site = (article_site_values(valid).groupBy("news_site")
+                .agg(F.expr("count(1) AS articles"), F.expr("avg(word_count) AS averageWords"),
+                     F.expr("avg(link_count) AS avgAmountOfSources"),
+                     F.expr("avg(sentiment) AS sentiment")))
+    bylines = (facts.select("news_site", "author").distinct()
+               .groupBy("news_site").agg(F.expr("count(1) AS bylines")))
+    return (per_site.join(bylines, "news_site", "left")
+            .selectExpr("news_site", "articles", "coalesce(bylines, 0) AS bylines",
+                        "averageWords", "avgAmountOfSources", "sentiment"))
+
+
+def article_site_values(valid: DataFrame) -> DataFrame:
+    """``news_site, word_count, link_count, sentiment`` of valid canonical rows."""
+    return valid.selectExpr("news_site", f"{word_count_sql('text')} AS word_count",
+                            "CAST(size(links) AS INT) AS link_count", "sentiment")
+
+
+def author_activity_span(facts: DataFrame) -> DataFrame:
+    """Per author: ``first_date, last_date, active_weeks, articles``.
+
+    Dates are UTC dates of the effective time; ``active_weeks`` counts the
+    distinct Monday-to-Sunday weeks with at least one fact.
+    """
+    weekly = (facts.groupBy("author", F.expr(week_start_sql("ts")).alias("week"))
+              .agg(F.expr("count(1) AS n"), F.expr("min(ts) AS first_ts"),
+                   F.expr("max(ts) AS last_ts")))
+    return (weekly.groupBy("author")
+            .agg(F.expr("CAST(min(first_ts) AS DATE) AS first_date"),
+                 F.expr("CAST(max(last_ts) AS DATE) AS last_date"),
+                 F.expr("count(1) AS active_weeks"), F.expr("sum(n) AS articles")))
+
+
 def articles_by_effective_time(articles: DataFrame) -> DataFrame:
     """``article_id, ts``: the effective UTC time of every row that has one."""
     return (articles.selectExpr("article_id", f"{effective_time_sql()} AS ts")

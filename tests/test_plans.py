@@ -67,6 +67,7 @@ BATCH_JOBS = [
     "profile_changes_vs_store", "author_name_variants", "department_name_variants",
     "site_name_variants", "stored_profile_variants", "approx_heavy_bylines",
     "approx_word_count_quantiles", "author_profiles_selected", "explode_departments",
+    "site_profiles", "author_activity_span", "cohort_mean_articles", "explode_authors",
 ]
 
 

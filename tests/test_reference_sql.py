@@ -56,6 +56,8 @@ CASES = {
     "weekly_articles_per_author": (jobs.weekly_articles_per_author,
                                    jobs.WEEKLY_ARTICLES_PER_AUTHOR_SQL),
     "profile_store_orphans": (jobs.profile_store_orphans, jobs.PROFILE_STORE_ORPHANS_SQL),
+    "site_profiles": (jobs.site_profiles, jobs.SITE_PROFILES_SQL),
+    "author_activity_span": (jobs.author_activity_span, jobs.AUTHOR_ACTIVITY_SPAN_SQL),
     "profile_changes_vs_store": (jobs.profile_changes_vs_store,
                                  jobs.PROFILE_CHANGES_VS_STORE_SQL),
     "author_name_variants": (jobs.author_name_variants, jobs.AUTHOR_NAME_VARIANTS_SQL),
