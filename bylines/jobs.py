@@ -468,7 +468,7 @@ def _run_stream(spark: SparkSession, data_dir: str, start, name: str, **kwargs)
 def articles_per_author_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running article counts per author, streamed over the article table."""
     output = _run_stream(spark, data_dir, streams.articles_per_author_stream, "counts-stream")
-    return read_current(spark, output, "author")
+    return read_current(spark, output, "author", "author string, articles bigint")
 
 
 def trust_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,7 +480,8 @@ def trust_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_n_texts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's five latest texts, kept current over the streamed table."""
     output = _run_stream(spark, data_dir, streams.last_n_texts_stream, "last-texts-stream", n=5)
-    return read_current(spark, output, "author")
+    return read_current(spark, output, "author",
+                        "author string, lastTexts array<struct<date:string,words:int>>")
 
 
 def author_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,19 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_current(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The latest row per ``key`` of a changelog written by :func:`changelog_writer`."""
-    log = spark.read.parquet(path)
+def read_current(spark: SparkSession, path: str, key: str,
+                 schema: str | None = None) -> DataFrame:
+    """The latest row per ``key`` of a changelog written by :func:`changelog_writer`.
+
+    ``schema`` (DDL of the rows without ``batch_id``) gives an empty table
+    when no batch has been written yet.
+    """
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in (key, "batch_id")]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
