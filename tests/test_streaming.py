@@ -100,3 +100,31 @@ def test_weekly_counts_drop_rows_behind_the_watermark(spark, scratch):
 def test_profile_stream_small_n(spark, scratch, n):
     out, facts = run_twice(spark, scratch, streams.author_profiles_stream, n=n)
     assert rows_of(spark.read.parquet(out)) == rows_of(author_profiles(facts, n=n))
+
+
+def replay_last_batch(spark, scratch, start, **kwargs):
+    """Run to the end, drop the last commit marker, restart: the batch runs again."""
+    rows = stream_rows()
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
+    write_files(spark, src, rows, 0)
+    for _ in range(2):
+        stream = article_stream(spark, src + "/*", max_files_per_trigger=2)
+        start(stream, out, ckpt, trigger=AVAILABLE_NOW, **kwargs).awaitTermination()
+        commits = sorted(int(f) for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit())
+        for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+            marker = os.path.join(ckpt, "commits", name)
+            if os.path.exists(marker):
+                os.remove(marker)
+    stream = article_stream(spark, src + "/*", max_files_per_trigger=2)
+    start(stream, out, ckpt, trigger=AVAILABLE_NOW, **kwargs).awaitTermination()
+    return out, author_facts(normalize_articles(articles(spark, rows)))
+
+
+def test_counts_stream_replays_an_uncommitted_batch_once(spark, scratch):
+    out, facts = replay_last_batch(spark, scratch, streams.articles_per_author_stream)
+    assert rows_of(read_current(spark, out, "author")) == rows_of(metrics.articles_per_author(facts))
+
+
+def test_profile_stream_replays_an_uncommitted_batch_once(spark, scratch):
+    out, facts = replay_last_batch(spark, scratch, streams.author_profiles_stream, n=5)
+    assert rows_of(spark.read.parquet(out)) == rows_of(author_profiles(facts, n=5))
