@@ -33,7 +33,7 @@ def words(n: int) -> str:
 
 
 def article(article_id, authors, text="one two", published="2020-12-07 10:00:00",
-            crawled="2020-12-07 12:00:00", site="htw", links=(), department=("d",),
+            crawled="2020-12-07 12:00:00", site="netzpuls", links=(), department=("d",),
             sentiment=0.0):
     return (article_id, None if authors is None else list(authors), text, utc(published),
             utc(crawled), site, None if links is None else list(links),
@@ -44,19 +44,20 @@ def articles(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, RAW_ARTICLE_SCHEMA)
 
 
-#: The ten facts of the original unit-test fixture, one author each:
-#: (article_id, author, words, UTC time, links, departments, sentiment).
+#: A ten-fact fixture with hand-checked metrics, one author each; the bylines
+#: are made up for the test: (article_id, author, words, UTC time, links,
+#: departments, sentiment).
 FIXTURE_FACTS = [
-    (1, "Steven", 6, "2020-12-08 19:45:14", 2, ["Politik", "Gaming"], -1.2),
-    (2, "Steven", 7, "2020-12-08 19:45:14", 0, ["Gaming"], 0.0),
-    (3, "Steven", 9, "2020-11-05 12:22:52", 0, ["Unnützes Wissen"], -2.7),
-    (4, "Steven", 16, "2020-11-12 12:48:10", 0, ["Unnützes Wissen"], 0.25),
-    (5, "Lennart", 8, "2020-12-10 12:17:30", 1, ["Wissen"], 3.2),
-    (6, "Lennart", 18, "2020-12-10 12:14:30", 1, ["Wissen"], 1.0),
-    (7, "Malte", 11, "2020-12-03 12:30:00", 3, ["IT"], 0.0),
-    (8, "Malte", 10, "2020-12-03 12:30:00", 3, ["IT"], 1.5),
-    (9, "Hendrik", 5, "2020-12-07 17:00:42", 1, ["IT"], -0.7),
-    (10, "Lennart", 17, "2020-11-18 11:10:00", 2, ["Politik", "Nice to know"], 1.8),
+    (1, "Ada Lind", 6, "2020-12-08 19:45:14", 2, ["Politik", "Gaming"], -1.2),
+    (2, "Ada Lind", 7, "2020-12-08 19:45:14", 0, ["Gaming"], 0.0),
+    (3, "Ada Lind", 9, "2020-11-05 12:22:52", 0, ["Unnützes Wissen"], -2.7),
+    (4, "Ada Lind", 16, "2020-11-12 12:48:10", 0, ["Unnützes Wissen"], 0.25),
+    (5, "Ben Roth", 8, "2020-12-10 12:17:30", 1, ["Wissen"], 3.2),
+    (6, "Ben Roth", 18, "2020-12-10 12:14:30", 1, ["Wissen"], 1.0),
+    (7, "Cleo Vogt", 11, "2020-12-03 12:30:00", 3, ["IT"], 0.0),
+    (8, "Cleo Vogt", 10, "2020-12-03 12:30:00", 3, ["IT"], 1.5),
+    (9, "Dan Berg", 5, "2020-12-07 17:00:42", 1, ["IT"], -0.7),
+    (10, "Ben Roth", 17, "2020-11-18 11:10:00", 2, ["Politik", "Nice to know"], 1.8),
 ]
 
 
