@@ -37,6 +37,13 @@ def unattributed_articles_per_site(articles: DataFrame) -> DataFrame:
         F.count(F.when(F.col("unattributed"), F.lit(1))).alias("unattributed"))
 
 
+#: SQL: (crawl time, article id) as one fixed-width number ordered like the
+#: pair, ``micros * 2^64 + (article_id + 2^63)``, so the latest version is a
+#: plain ``max`` in a hash aggregation rather than a sort-based one.
+LATEST_KEY_SQL = ("CAST(unix_micros(crawl_time) AS DECIMAL(38, 0)) * 18446744073709551616"
+                  " + (CAST(article_id AS DECIMAL(38, 0)) + 9223372036854775808)")
+
+
 def latest_crawl_per_url(articles: DataFrame) -> DataFrame:
     """``long_url, article_id, crawl_time, versions`` per distinct address.
 
@@ -45,11 +52,15 @@ def latest_crawl_per_url(articles: DataFrame) -> DataFrame:
     so distinct (url, id, crawl time) rows are distinct versions.
     """
     versions = articles.select("long_url", "article_id", "crawl_time").distinct()
-    latest = F.max(F.struct("crawl_time", "article_id"))
-    return (versions.groupBy("long_url")
-            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("versions"))
-            .select("long_url", F.col("latest.article_id").alias("article_id"),
-                    F.col("latest.crawl_time").alias("crawl_time"), "versions"))
+    latest = (versions.groupBy("long_url")
+              .agg(F.expr(f"max({LATEST_KEY_SQL}) AS latest"), F.expr("count(1) AS versions")))
+    micros = "CAST(floor(latest / 18446744073709551616) AS BIGINT)"
+    return latest.selectExpr(
+        "long_url",
+        f"CAST(latest - CAST({micros} AS DECIMAL(38, 0)) * 18446744073709551616"
+        " - 9223372036854775808 AS BIGINT) AS article_id",
+        f"timestamp_micros({micros}) AS crawl_time",
+        "versions")
 
 
 def crawl_lag_per_site(articles: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
