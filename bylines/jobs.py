@@ -291,42 +291,52 @@ def explode_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- metrics ----------------------------------------------------------------
 
 def articles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article count per author, every co-author credited in full."""
     return metrics.articles_per_author(_facts(spark, data_dir))
 
 
 def avg_words_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean word count of each author's articles."""
     return metrics.avg_words_per_author(_facts(spark, data_dir))
 
 
 def avg_sources_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of links (sources) in each author's articles."""
     return metrics.avg_sources_per_author(_facts(spark, data_dir))
 
 
 def articles_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's articles per UTC weekday, Monday to Sunday."""
     return metrics.articles_per_weekday(_facts(spark, data_dir))
 
 
 def articles_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's articles per department, in order of first appearance."""
     return metrics.articles_per_department(_facts(spark, data_dir))
 
 
 def articles_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map from news site to each author's article count there."""
     return metrics.articles_per_site(_facts(spark, data_dir))
 
 
 def sentiment_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's mean article sentiment per department."""
     return metrics.sentiment_per_department(_facts(spark, data_dir))
 
 
 def sentiment_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's mean article sentiment per UTC weekday."""
     return metrics.sentiment_per_weekday(_facts(spark, data_dir))
 
 
 def last_n_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and word count of each author's five latest articles, oldest first."""
     return metrics.last_n_texts(_facts(spark, data_dir), n=5)
 
 
 def author_weekday_site_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact count and word, link and sentiment sums per author, weekday and site."""
     return metrics.author_weekday_site_rollup(_facts(spark, data_dir))
 
 
@@ -346,63 +356,77 @@ def join_on_id(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring ----------------------------------------------------------------
 
 def default_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starting trust score of 100 for every authorship fact."""
     return facts_ops.default_score(_facts(spark, data_dir))
 
 
 def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller-supplied (author, score) pairs without repeats."""
     return scoring.distinct_scores(_scores(spark, data_dir))
 
 
 def score_link_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller-supplied scores lowered for authors who cite few sources."""
     means = metrics.avg_sources_per_author(_facts(spark, data_dir))
     return scoring.score_link_penalty(_scores(spark, data_dir), means)
 
 
 def score_volume_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller-supplied scores moved by article count against the cohort mean."""
     counts = metrics.articles_per_author(_facts(spark, data_dir))
     return scoring.score_volume_adjust(_scores(spark, data_dir), counts)
 
 
 def supplied_score_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller-supplied scores through the source penalty and the volume step."""
     totals = scoring.author_totals(_facts(spark, data_dir))
     return scoring.supplied_score_chain(_scores(spark, data_dir), totals)
 
 
 def trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule-based trust score of every author."""
     return scoring.trust_score(_facts(spark, data_dir))
 
 
 def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's place relative to the scoring cohort and its mean."""
     return scoring.cohort_members(metrics.articles_per_author(_facts(spark, data_dir)))
 
 
 def link_band_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's source band by mean link count and its penalty."""
     return scoring.link_band_per_author(_facts(spark, data_dir))
 
 
 # --- data quality ---------------------------------------------------------------
 
 def export_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids the export wrote more than once, with their copy counts."""
     return quality.export_duplicate_rows(_raw_articles(spark, data_dir))
 
 
 def unattributed_articles_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, articles in total and articles without any byline."""
     return quality.unattributed_articles_per_site(_raw_articles(spark, data_dir))
 
 
 def latest_crawl_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently crawled version of each article address."""
     return quality.latest_crawl_per_url(_raw_articles(spark, data_dir))
 
 
 def crawl_lag_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how late articles are crawled after publication."""
     return quality.crawl_lag_per_site(_articles(spark, data_dir))
 
 
 def department_sentiment_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry count and mean sentiment per department over all valid articles."""
     return quality.department_sentiment_overall(facts_ops.valid_articles(_articles(spark, data_dir)))
 
 
 def weekly_articles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's article count per UTC week (starting Monday)."""
     return quality.weekly_articles_per_author(_facts(spark, data_dir))
 
 
@@ -419,37 +443,45 @@ def author_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_store_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profiles whose byline no longer occurs in any article."""
     return quality.profile_store_orphans(_store(spark, data_dir), _facts(spark, data_dir))
 
 
 def profile_changes_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, changed, unchanged and gone bylines between new and stored flat profiles."""
     return quality.profile_changes_vs_store(_scalar_metrics(_facts(spark, data_dir)),
                                             _store(spark, data_dir))
 
 
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bylines spelled in several ways, with each spelling's fact count."""
     return quality.author_name_variants(_facts(spark, data_dir))
 
 
 def department_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments spelled in several ways, with each spelling's entry count."""
     return quality.department_name_variants(_raw_articles(spark, data_dir))
 
 
 def site_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News sites spelled in several ways, with each spelling's row count."""
     return quality.site_name_variants(_raw_articles(spark, data_dir))
 
 
 def stored_profile_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profile keys that are variant spellings of one byline."""
     return quality.stored_profile_variants(_store(spark, data_dir))
 
 
 # --- approximate --------------------------------------------------------------
 
 def approx_heavy_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bylines holding a large share of all facts, with sketch-estimated counts."""
     return approx.approx_heavy_bylines(_facts(spark, data_dir))
 
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile word count per author."""
     return approx.approx_word_count_quantiles(_facts(spark, data_dir))
 
 
