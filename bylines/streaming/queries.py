@@ -166,15 +166,21 @@ def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n:
 
     Each batch is reduced with the batch plans to mergeable parts (the
     profile cells and the N latest rows per author), merged with the
-    previous state version and written as state version
-    ``<checkpoint>/profile-state/<batch id>``; the profile table is then
-    rebuilt from that state.  A replayed batch reads the same previous
-    version and rewrites the same new one.  The state is bounded by authors
-    times weekdays, sites, departments and N, not by the number of articles.
+    previous state and written as the new state; the profile table is then
+    rebuilt from that state.  State alternates between two slots under
+    ``<checkpoint>/profile-state``: batch N reads slot (N-1) mod 2 and writes
+    slot N mod 2.  Spark starts batch N only after batch N-1 committed, and a
+    replayed batch N finds slot (N-1) mod 2 untouched, so replays neither
+    lose nor double count rows, and storage stays at two state versions.  The
+    state is bounded by authors times weekdays, sites, departments and N, not
+    by the number of articles.
     """
     state_root = f"{checkpoint}/profile-state"
     facts = author_facts(articles)
 
+    def slot(batch_id: int) -> str:
+        return f"{state_root}/slot-{batch_id % 2}"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -182,15 +188,15 @@ def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n:
             cells = profile_cells(batch)
             latest = latest_rows(batch, n) if n > 0 else None
             if batch_id > 0:
-                previous = f"{state_root}/{batch_id - 1}"
+                previous = slot(batch_id - 1)
                 try:
                     cells = cells.unionByName(spark.read.parquet(f"{previous}/cells"))
                     if latest is not None:
                         latest = latest.unionByName(spark.read.parquet(f"{previous}/latest"))
                 except AnalysisException as err:
-                    raise RuntimeError(f"profile state version {batch_id - 1} is missing "
+                    raise RuntimeError(f"profile state of batch {batch_id - 1} is missing "
                                        f"under {state_root}") from err
-            current = f"{state_root}/{batch_id}"
+            current = slot(batch_id)
             merge_profile_cells(cells).write.mode("overwrite").parquet(f"{current}/cells")
             if latest is not None:
                 latest_rows(latest, n).write.mode("overwrite").parquet(f"{current}/latest")
