@@ -24,7 +24,7 @@ from bylines.operators.facts import author_facts
 from bylines.operators.metrics import latest_rows
 from bylines.operators.scoring import scores_from_totals
 from bylines.plans.profiles import merge_profile_cells, profile_cells, profiles_from_parts
-from bylines.streaming.sinks import changelog_writer, snapshot_writer
+from bylines.streaming.sinks import keyed_table_writer, snapshot_writer
 
 #: Week windows start on Mondays: the epoch (1970-01-01) was a Thursday.
 WEEK_OFFSET = "4 days"
@@ -39,14 +39,14 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 def articles_per_author_stream(articles: DataFrame, output: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Running fact counts per author, emitted as updated rows per batch.
+    """Running fact counts per author, upserted by author after each batch.
 
     A streaming aggregation keeps one count per author in the state store
     (partial counts per task, then one shuffle).  Read the current table
     with :func:`bylines.streaming.sinks.read_current` on key ``author``.
     """
     counts = author_facts(articles).groupBy("author").agg(F.count(F.lit(1)).alias("articles"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(output))
+    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_table_writer(output, "author"))
     return _start(writer, checkpoint, trigger)
 
 
@@ -140,7 +140,7 @@ def _trim_partition(n: int):
 
 def last_n_texts_stream(articles: DataFrame, output: str, checkpoint: str, n: int = 5,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Each author's N latest texts, late rows included, as updated rows per batch.
+    """Each author's N latest texts, late rows included, upserted by author per batch.
 
     The per-author state holds at most N texts; a late row enters the list
     when its (effective time, article_id) is among the author's latest N.
@@ -156,7 +156,7 @@ def last_n_texts_stream(articles: DataFrame, output: str, checkpoint: str, n: in
     texts = latest.select("author", F.transform(
         F.arrays_zip("dates", "words"),
         lambda t: F.struct(t["dates"].alias("date"), t["words"].alias("words"))).alias("lastTexts"))
-    writer = texts.writeStream.outputMode("update").foreachBatch(changelog_writer(output))
+    writer = texts.writeStream.outputMode("update").foreachBatch(keyed_table_writer(output, "author"))
     return _start(writer, checkpoint, trigger)
 
 

@@ -3,8 +3,14 @@
 A micro-batch can run twice (after a failure between writing its output and
 committing it), so every sink overwrites exactly what its batch owns:
 
+* :func:`keyed_table_writer` keeps the current table of a stream in update
+  mode: batch N reads the table batch N-1 left in slot (N-1) mod 2, replaces
+  the rows of the keys it updated and writes slot N mod 2, tagged with N.
+  Spark starts batch N only after N-1 committed, and a replayed batch finds
+  slot (N-1) mod 2 untouched, so storage stays at two copies of the table;
+  :func:`read_current` reads the newer slot;
 * :func:`changelog_writer` writes the rows a batch updated into
-  ``<path>/batch_id=<id>``; :func:`read_current` reads the latest row per key;
+  ``<path>/batch_id=<id>`` (a change log that grows with the batches);
 * :func:`snapshot_writer` overwrites the whole target with a batch's complete
   result, which a replayed batch recomputes identically.
 """
@@ -25,22 +31,61 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_changelog(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The latest row per ``key`` of a log written by :func:`changelog_writer`."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in (key, "batch_id")]
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return log.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
+
+
+def _slot(path: str, batch_id: int) -> str:
+    return f"{path}/slot-{batch_id % 2}"
+
+
+def keyed_table_writer(path: str, key: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function upserting each batch's updated rows by ``key``.
+
+    See the module docstring for the two alternating slots.  The table is
+    bounded by the number of keys, not by the number of batches.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updates = batch.withColumn("batch_id", F.lit(batch_id))
+        current = updates
+        if batch_id > 0:
+            try:
+                previous = spark.read.parquet(_slot(path, batch_id - 1))
+            except AnalysisException:
+                previous = None
+            if previous is not None:
+                kept = (previous.join(updates.select(key), key, "left_anti")
+                        .withColumn("batch_id", F.lit(batch_id)))
+                current = updates.unionByName(kept)
+        current.write.mode("overwrite").parquet(_slot(path, batch_id))
+    return write
+
+
 def read_current(spark: SparkSession, path: str, key: str,
                  schema: str | None = None) -> DataFrame:
-    """The latest row per ``key`` of a changelog written by :func:`changelog_writer`.
+    """The current table kept by :func:`keyed_table_writer` (one row per ``key``).
 
-    ``schema`` (DDL of the rows without ``batch_id``) gives an empty table
-    when no batch has been written yet.
+    Reads the slot written by the latest batch.  ``schema`` (DDL of the rows)
+    gives an empty table when no batch has been written yet.
     """
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    slots = []
+    for number in (0, 1):
+        try:
+            slots.append(spark.read.parquet(f"{path}/slot-{number}"))
+        except AnalysisException:
+            continue
+    if not slots:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no table under {path}")
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in (key, "batch_id")]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
+    both = slots[0] if len(slots) == 1 else slots[0].unionByName(slots[1])
+    newest = both.agg(F.max("batch_id")).scalar()
+    return both.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def snapshot_writer(path: str, build: Callable[[DataFrame], DataFrame] | None = None
