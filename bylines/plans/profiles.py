@@ -45,8 +45,6 @@ PROFILE_METRICS = (
     "avgAmountOfSources", "lastTexts", "sentimentPerDepartment", "sentimentPerDay",
 )
 
-_ROLLUP_METRICS = {"articles", "averageWords", "score", "daysPublished", "perWebsite",
-                   "avgAmountOfSources", "sentimentPerDay"}
 _DEPARTMENT_METRICS = {"perDepartment", "sentimentPerDepartment"}
 
 #: Spark type of every profile column.
@@ -98,9 +96,9 @@ def profile_cells(facts: DataFrame, departments: bool = True) -> DataFrame:
     (author, weekday), (author, site) and (author, department entry, listed).
     Fact-level sums (``n, words, links, s``) are carried by one row per fact
     (its first department entry, or its marker row when the list is empty);
-    entry-level sums (``entries, entry_s``) and ``first`` (smallest
-    ``(article_id, pos)``, as one number) count every department entry.  All values merge by
-    sum and min, which is what a streaming job keeps as state.
+    entry-level sums (``entries, entry_s``) and ``first`` (the smallest
+    ``(article_id, pos)``, as one number) count every department entry.  All
+    values merge by sum and min, which is what a streaming job keeps as state.
     """
     explode = ("posexplode_outer(department) AS (pos, department)" if departments
                else "CAST(NULL AS INT) AS pos")
