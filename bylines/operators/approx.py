@@ -1,8 +1,12 @@
 """Approximate summaries with bounded memory per task.
 
-Both use mergeable sketches: each task summarises its partition, and only
-the small summaries are shuffled and merged, so a byline holding a third of
-all facts costs no more than any other.
+Both use mergeable sketches and merge them in two levels.  Each map task
+summarises its rows into one sketch per group; the sketches are merged first
+within ``MERGE_FAN_IN`` groups of tasks (chosen by ``spark_partition_id()``),
+then across those groups.  A byline holding a third of all facts therefore
+never has one task merge a sketch from every map task: the first level
+splits its merge ``MERGE_FAN_IN`` ways, and ordinary bylines pay nothing
+extra, since every row of a task carries the same salt.
 """
 
 from __future__ import annotations
@@ -17,8 +21,14 @@ from pyspark.sql import functions as F
 HEAVY_SUPPORT = 0.01
 SKETCH_ITEMS = 10_000
 
-#: Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+#: KLL sketch size for quantiles: rank error well under 1% of a group; groups
+#: of up to QUANTILE_SKETCH_K values are kept whole, so small groups are exact.
+QUANTILE_SKETCH_K = 1_000
+
+#: Number of first-level merge groups of map tasks.
+MERGE_FAN_IN = 64
+
+_SALT = f"pmod(spark_partition_id(), {MERGE_FAN_IN}) AS salt"
 
 
 def approx_heavy_bylines(facts: DataFrame, support: float = HEAVY_SUPPORT,
@@ -32,17 +42,24 @@ def approx_heavy_bylines(facts: DataFrame, support: float = HEAVY_SUPPORT,
     """
     cutoff = 0.75 * support
     k = int(2 / support)
-    summary = facts.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(author, {k}, {int(sketch_items)})").alias("top"))
-    return (summary.select("total", F.explode("top").alias("item"))
-            .where(F.col("item.count") >= F.col("total") * F.lit(cutoff))
-            .select(F.col("item.item").alias("author"), F.col("item.count").alias("facts")))
+    items = int(sketch_items)
+    partial = (facts.selectExpr("author", _SALT).groupBy("salt")
+               .agg(F.expr(f"approx_top_k_accumulate(author, {items}) AS sketch"),
+                    F.expr("count(1) AS n")))
+    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {items}) AS sketch"),
+                         F.expr("sum(n) AS total"))
+    return (merged.selectExpr("total", f"explode(approx_top_k_estimate(sketch, {k})) AS item")
+            .where(f"item.count >= total * {cutoff}")
+            .selectExpr("item.item AS author", "item.count AS facts"))
 
 
-def approx_word_count_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_word_count_quantiles(facts: DataFrame, k: int = QUANTILE_SKETCH_K) -> DataFrame:
     """``author, p50, p90``: estimated median and 90th percentile word counts."""
-    quantiles = F.percentile_approx("word_count", [0.5, 0.9], accuracy)
-    return (facts.groupBy("author").agg(quantiles.alias("q"))
-            .select("author", F.col("q")[0].cast("int").alias("p50"),
-                    F.col("q")[1].cast("int").alias("p90")))
+    partial = (facts.selectExpr("author", "CAST(word_count AS BIGINT) AS words", _SALT)
+               .groupBy("author", "salt")
+               .agg(F.expr(f"kll_sketch_agg_bigint(words, {int(k)}) AS sketch")))
+    merged = partial.groupBy("author").agg(F.expr("kll_merge_agg_bigint(sketch) AS sketch"))
+    return merged.selectExpr(
+        "author",
+        "CAST(kll_sketch_get_quantile_bigint(sketch, 0.5) AS INT) AS p50",
+        "CAST(kll_sketch_get_quantile_bigint(sketch, 0.9) AS INT) AS p90")

@@ -34,7 +34,8 @@ def test_heavy_bylines_on_the_export(spark, data_root):
 
 def test_heavy_bylines_with_one_dominant_byline(spark):
     rows = [article(i, ["hot"] if i % 3 == 0 else [f"a{i % 150}"]) for i in range(3000)]
-    heavy_bylines_hold_their_bounds(author_facts(normalize_articles(articles(spark, rows))))
+    spread = articles(spark, rows).repartition(50)
+    heavy_bylines_hold_their_bounds(author_facts(normalize_articles(spread)))
 
 
 def quantiles_within_rank_error(facts):
@@ -58,4 +59,5 @@ def test_word_count_quantiles_on_the_export(spark, data_root):
 
 def test_word_count_quantiles_with_a_large_group(spark):
     rows = [article(i, ["hot"], text=" ".join(["w"] * (1 + (i * 37) % 500))) for i in range(2000)]
-    quantiles_within_rank_error(author_facts(normalize_articles(articles(spark, rows))))
+    spread = articles(spark, rows).repartition(50)
+    quantiles_within_rank_error(author_facts(normalize_articles(spread)))
