@@ -136,16 +136,30 @@ def sentiment_per_department(facts: DataFrame) -> DataFrame:
         "author", f"{SENTIMENT_PER_DEPARTMENT_SQL} AS sentimentPerDepartment")
 
 
-def latest_rows(rows: DataFrame, n: int) -> DataFrame:
+#: First-level groups of map tasks for the salted top-N (see :func:`latest_rows`).
+TOP_N_FAN_IN = 64
+
+
+def latest_rows(rows: DataFrame, n: int, fan_in: int = TOP_N_FAN_IN) -> DataFrame:
     """The N latest of each author's rows by (ts, article_id), for ``n > 0``.
 
     ``row_number() <= n`` lets Spark plan a ``WindowGroupLimit``: each map
     task keeps only its N latest rows per author before the shuffle.  The
-    kept rows are mergeable: the latest N of a union of kept rows are the
-    latest N overall.
+    limit runs in two levels: first per (author, group of map tasks), the
+    group being ``spark_partition_id()`` modulo ``fan_in``, then per author.
+    A byline holding a third of all rows thus reaches its last task as N rows
+    per group, not N rows per map task; for other bylines every row of a task
+    falls in one group, so the first level costs nothing extra.  The kept
+    rows are mergeable: the latest N of a union of kept rows are the latest N
+    overall.
     """
-    rank = "row_number() OVER (PARTITION BY author ORDER BY ts DESC, article_id DESC)"
-    return (rows.selectExpr("author", "ts", "article_id", "word_count", f"{rank} AS rank")
+    order = "ORDER BY ts DESC, article_id DESC"
+    salted = rows.selectExpr("author", "ts", "article_id", "word_count",
+                             f"pmod(spark_partition_id(), {int(fan_in)}) AS salt")
+    first = (salted.selectExpr("*", f"row_number() OVER (PARTITION BY author, salt {order}) AS rank")
+             .where(f"rank <= {int(n)}"))
+    return (first.selectExpr("author", "ts", "article_id", "word_count",
+                             f"row_number() OVER (PARTITION BY author {order}) AS rank")
             .where(f"rank <= {int(n)}")
             .drop("rank"))
 

@@ -142,3 +142,17 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     shuffled = articles(spark, rows).repartition(partitions)
     other = sorted(map(str, author_profiles(author_facts(normalize_articles(shuffled))).collect()))
     assert base == other
+
+
+def test_latest_texts_of_a_dominant_byline_across_many_tasks(spark):
+    rows = [article(i, ["hot"] if i % 3 else ["other"], text=" ".join(["w"] * (1 + i % 40)),
+                    published=f"2020-{1 + i % 12:02d}-{1 + i % 28:02d} {i % 24:02d}:00:00")
+            for i in range(600)]
+    spread = normalize_articles(articles(spark, rows).repartition(40))
+    got = {r.author: [(t.date, t.words) for t in r.lastTexts]
+           for r in metrics.last_n_texts(author_facts(spread), 5).collect()}
+    facts = sorted(((r[3], r[0], r[1], len(r[2].split(" "))) for r in rows),
+                   key=lambda f: (f[0], f[1]))
+    for author in ("hot", "other"):
+        mine = [f for f in facts if author in f[2]][-5:]
+        assert got[author] == [(ts.strftime("%Y-%m-%d"), words) for ts, _, _, words in mine]
