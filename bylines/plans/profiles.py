@@ -7,8 +7,9 @@ The profile is computed from the narrow fact table in two branches:
   which the scalar metrics, the weekday, site and department arrays and the
   score roll up (:func:`profile_cells`, then one small per-author
   aggregation);
-* a per-author top-N window (planned as a ``WindowGroupLimit``, which trims
-  each map task to N rows per author before the shuffle) gives the last texts.
+* a per-author top-N (planned as ``WindowGroupLimit``, which trims each map
+  task to N rows per author before the shuffle, in two salted levels) gives
+  the last texts.
 
 The two per-author results are joined on the author; the score's cohort mean
 is one scalar subquery over the per-author counts.  Each author's state
