@@ -156,3 +156,12 @@ def test_latest_texts_of_a_dominant_byline_across_many_tasks(spark):
     for author in ("hot", "other"):
         mine = [f for f in facts if author in f[2]][-5:]
         assert got[author] == [(ts.strftime("%Y-%m-%d"), words) for ts, _, _, words in mine]
+
+
+def test_every_links_entry_is_a_source(spark):
+    # Made-up link lists: repeats, an empty string and a non-address count too.
+    rows = [article(1, ["x"], links=["https://a.example/1", "https://a.example/1", "",
+                                     "siehe Pressemitteilung"]),
+            article(2, ["x"], links=[])]
+    means = metrics.avg_sources_per_author(facts_of(spark, rows)).collect()
+    assert [(r.author, r.avgAmountOfSources) for r in means] == [("x", 2.0)]
