@@ -29,3 +29,16 @@ class UnknownMetricError(BylinesError, ValueError):
 
 class WorkDirError(BylinesError):
     """No shared folder is configured for intermediate tables and checkpoints."""
+
+
+class KeyedWriteError(BylinesError):
+    """Replacing a target with its merged rows failed; the rows are kept.
+
+    ``staged_path`` holds the complete merged table, ready to be written to
+    the target again.
+    """
+
+    def __init__(self, target: str, staged_path: str):
+        self.target = target
+        self.staged_path = staged_path
+        super().__init__(f"writing {target} failed; the merged rows are kept at {staged_path}")

@@ -12,10 +12,12 @@ Three modes, for any Spark data source that supports batch writes:
   incoming row stay as they are.
 
 Keys match exactly (case, spaces and Unicode form matter).  The keyed modes
-read the current target, so before it is overwritten the merged result is cut
-from the target's lineage with a reliable ``checkpoint()`` in the shared work
-folder; the target is never overwritten while it is being read.  File targets
-are not transactional: concurrent writers must be serialised by the caller.
+read the current target, so before it is overwritten the merged result is
+written as a table in the shared work folder and the target is replaced from
+that copy: the target is never overwritten while it is being read, and if
+replacing it fails, :class:`~bylines.errors.KeyedWriteError` names the copy
+holding the complete merged rows.  File targets are not transactional:
+concurrent writers must be serialised by the caller.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bylines.session import ensure_checkpoint_dir
+from bylines.errors import KeyedWriteError
+from bylines.session import new_output_dir
 
 WRITE_MODES = ("overwrite", "upsert_merge", "upsert_replace")
 
@@ -87,10 +90,15 @@ def _write_keyed(incoming: DataFrame, path: str, merge, key: str, fmt: str,
         write_overwrite(incoming, path, fmt, options)
         return
     result = merge(stored, incoming, key)
-    if source is None or source == path:
-        ensure_checkpoint_dir(spark)
-        result = result.checkpoint(eager=True)
-    write_overwrite(result, path, fmt, options)
+    if source is not None and source != path:
+        write_overwrite(result, path, fmt, options)
+        return
+    staged = new_output_dir(spark, "keyed-write")
+    result.write.parquet(staged)
+    try:
+        write_overwrite(spark.read.parquet(staged), path, fmt, options)
+    except Exception as err:
+        raise KeyedWriteError(path, staged) from err
 
 
 def write_upsert_merge(incoming: DataFrame, path: str, key: str = "_id", fmt: str = "parquet",
