@@ -11,9 +11,11 @@ values after aggregating, so the Python work is bounded by the vocabulary
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ WHITE_SPACE_CLASS = (
 
 _RUNS = re.compile(WHITE_SPACE_CLASS + "+")
 
+# The key runs in Python workers: ship this module's code with the function
+# so that executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def name_key_python(value: str | None) -> str | None:
     """The spelling key of one string (``None`` stays ``None``)."""
