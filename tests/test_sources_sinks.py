@@ -5,7 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bylines.errors import ArticleSchemaError, EmptySourceError, UnknownMetricError
+from bylines.errors import (
+    ArticleSchemaError,
+    EmptySourceError,
+    KeyedWriteError,
+    UnknownMetricError,
+)
 from bylines.operators.facts import author_facts, quarantine_invalid_articles
 from bylines.plans.checked import read_checked_facts, read_checked_quarantine, write_checked_articles
 from bylines.plans.profiles import author_profiles
@@ -142,3 +147,11 @@ def test_upsert_into_missing_target_writes_incoming(spark, scratch):
     incoming = spark.createDataFrame(INCOMING, "_id string, articles bigint")
     write_upsert_replace(incoming, scratch + "/new")
     assert target_rows(spark, scratch + "/new") == [("b", 5), ("c", 7)]
+
+
+def test_failed_keyed_write_keeps_the_merged_rows(spark, scratch):
+    incoming = seeded(spark, scratch + "/t")
+    with pytest.raises(KeyedWriteError) as err:
+        write_upsert_merge(incoming, scratch + "/t", options={"parquet.block.size": "not-a-number"})
+    staged = sorted(tuple(r) for r in spark.read.parquet(err.value.staged_path).collect())
+    assert staged == [("a", 1, "x"), ("b", 5, "y"), ("c", 7, None)]
