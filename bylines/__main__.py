@@ -17,7 +17,8 @@ from bylines.sources.sinks import WRITE_MODES
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="bylines", description=__doc__)
-    parser.add_argument("--input", required=True, help="article table (path)")
+    parser.add_argument("--input", required=True, nargs="+",
+                        help="article table(s); several are combined (for example an archive)")
     parser.add_argument("--output", required=True, help="profile table (path)")
     parser.add_argument("--mode", default="overwrite", choices=WRITE_MODES)
     parser.add_argument("--n", type=int, default=5, help="latest texts kept per author")
@@ -32,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("bylines-profiles", master=args.master)
     metrics = args.metrics.split(",") if args.metrics else None
-    result = run_profile_job(spark, args.input, args.output, args.mode, args.n,
+    inputs = args.input[0] if len(args.input) == 1 else args.input
+    result = run_profile_job(spark, inputs, args.output, args.mode, args.n,
                              metrics=metrics, input_format=args.input_format,
                              output_format=args.output_format, store_path=args.store)
     print(f"profiles: {result.output_path}\nquarantine: {result.quarantine_path}")

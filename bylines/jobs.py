@@ -29,7 +29,6 @@ from bylines.plans.profiles import PROFILES_SELECT_SQL
 from bylines.session import new_output_dir
 from bylines.sources.articles import (
     article_schema_report,
-    read_article_collection,
     read_article_source,
     read_articles,
     require_article_schema,
@@ -124,14 +123,15 @@ def author_profiles_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_profiles_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles over the current and the archive export together."""
-    articles = read_article_collection(spark, [table_path(data_dir, "news_articles"),
-                                               table_path(data_dir, "archive_articles")])
-    require_non_empty(articles)
-    checked = new_output_dir(spark, "checked-articles-history")
-    write_checked_articles(articles, checked)
+    """Profiles over the current and the archive export together.
+
+    The whole job with two inputs: each export is checked and normalised on
+    its own (the archive has zone-less times and the other sentiment
+    spelling), then their rows are combined without de-duplication.
+    """
     out = new_output_dir(spark, "author-profiles-history")
-    write_overwrite(profile_plans.author_profiles(read_checked_facts(spark, checked), n=5), out)
+    run_profile_job(spark, [table_path(data_dir, "news_articles"),
+                            table_path(data_dir, "archive_articles")], out, mode="overwrite", n=5)
     return spark.read.parquet(out)
 
 

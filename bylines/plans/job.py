@@ -26,7 +26,7 @@ from bylines.plans.checked import (
 )
 from bylines.plans.profiles import author_profiles
 from bylines.session import new_output_dir
-from bylines.sources.articles import read_articles, require_non_empty
+from bylines.sources.articles import read_article_collection, read_articles, require_non_empty
 from bylines.sources.sinks import write_overwrite, write_profiles
 
 
@@ -39,7 +39,7 @@ class ProfileJobResult:
     quarantine_path: str
 
 
-def run_profile_job(spark: SparkSession, input_path: str, output_path: str,
+def run_profile_job(spark: SparkSession, input_path: str | list[str], output_path: str,
                     mode: str = "overwrite", n: int = 5, *,
                     metrics: Iterable[str] | None = None,
                     input_format: str = "parquet",
@@ -51,14 +51,20 @@ def run_profile_job(spark: SparkSession, input_path: str, output_path: str,
                     quarantine_path: str | None = None) -> ProfileJobResult:
     """Run the whole profile job.
 
-    ``mode`` is ``overwrite`` (the default: the target is replaced),
+    ``input_path`` is one article table or a list of them (for example the
+    current export and an older archive); each table is checked and
+    normalised on its own, so they may differ in time type and sentiment
+    spelling, and their rows are combined without de-duplication.  ``mode`` is ``overwrite`` (the default: the target is replaced),
     ``upsert_merge`` or ``upsert_replace``.  ``n`` is the number of latest
     texts kept per author.  ``store_path`` names the current profile store
     when the keyed modes should write a new store version to ``output_path``
     instead of updating it in place.  Intermediate tables go to fresh folders
     under the shared work folder unless paths are given.
     """
-    articles = read_articles(spark, input_path, input_format, options=input_options)
+    if isinstance(input_path, str):
+        articles = read_articles(spark, input_path, input_format, options=input_options)
+    else:
+        articles = read_article_collection(spark, list(input_path), input_format, input_options)
     require_non_empty(articles)
 
     checked_path = checked_path or new_output_dir(spark, "checked-articles")
