@@ -25,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--metrics", default=None,
                         help="comma-separated subset of: " + ",".join(PROFILE_METRICS))
     parser.add_argument("--input-format", default="parquet")
+    parser.add_argument("--input-schema", default=None,
+                        help="DDL of the stored article columns, declared up front")
     parser.add_argument("--output-format", default="parquet")
     parser.add_argument("--store", default=None,
                         help="current profile store when writing a new version elsewhere")
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     inputs = args.input[0] if len(args.input) == 1 else args.input
     result = run_profile_job(spark, inputs, args.output, args.mode, args.n,
                              metrics=metrics, input_format=args.input_format,
+                             input_schema=args.input_schema,
                              output_format=args.output_format, store_path=args.store)
     print(f"profiles: {result.output_path}\nquarantine: {result.quarantine_path}")
     return 0

@@ -43,6 +43,7 @@ def run_profile_job(spark: SparkSession, input_path: str | list[str], output_pat
                     mode: str = "overwrite", n: int = 5, *,
                     metrics: Iterable[str] | None = None,
                     input_format: str = "parquet",
+                    input_schema: str | None = None,
                     input_options: dict[str, str] | None = None,
                     output_format: str = "parquet",
                     output_options: dict[str, str] | None = None,
@@ -59,10 +60,13 @@ def run_profile_job(spark: SparkSession, input_path: str | list[str], output_pat
     texts kept per author.  ``store_path`` names the current profile store
     when the keyed modes should write a new store version to ``output_path``
     instead of updating it in place.  Intermediate tables go to fresh folders
-    under the shared work folder unless paths are given.
+    under the shared work folder unless paths are given.  ``input_schema``
+    (DDL of the stored article columns) declares a single input's schema up
+    front, which saves reading file metadata on very large inputs.
     """
     if isinstance(input_path, str):
-        articles = read_articles(spark, input_path, input_format, options=input_options)
+        articles = read_articles(spark, input_path, input_format, schema=input_schema,
+                                 options=input_options)
     else:
         articles = read_article_collection(spark, list(input_path), input_format, input_options)
     require_non_empty(articles)

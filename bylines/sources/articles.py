@@ -176,15 +176,18 @@ def normalize_articles(df: DataFrame) -> DataFrame:
 
 
 def read_article_source(spark: SparkSession, path: str, fmt: str = "parquet",
-                        schema: T.StructType | None = None,
+                        schema: T.StructType | str | None = None,
                         options: dict[str, str] | None = None) -> DataFrame:
     """Read the required article columns with a declared schema, unnormalised.
 
-    For self-describing formats the declared schema is taken from the file
-    metadata (no data is scanned); otherwise ``schema`` or
-    :data:`ARTICLE_SOURCE_SCHEMA` is used.  The schema is checked first.
+    ``schema`` (a ``StructType`` or DDL string) declares the stored columns;
+    without it, self-describing formats take it from the file metadata (no
+    data is scanned, but the files are listed once more) and other formats
+    use :data:`ARTICLE_SOURCE_SCHEMA`.  The schema is checked first.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
+    if isinstance(schema, str):
+        schema = _ddl_schema(spark, schema)
     if schema is None:
         schema = reader.load(path).schema if fmt in _SELF_DESCRIBING else ARTICLE_SOURCE_SCHEMA
     checks = require_article_schema(schema)
@@ -193,8 +196,13 @@ def read_article_source(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.schema(declared).load(path)
 
 
+def _ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
+    """A ``StructType`` from a DDL string such as ``"article_id bigint, ..."``."""
+    return spark.createDataFrame([], ddl).schema
+
+
 def read_articles(spark: SparkSession, path: str, fmt: str = "parquet",
-                  schema: T.StructType | None = None,
+                  schema: T.StructType | str | None = None,
                   options: dict[str, str] | None = None) -> DataFrame:
     """Read an article table and normalise it (see the module docstring)."""
     return normalize_articles(read_article_source(spark, path, fmt, schema, options))

@@ -155,3 +155,12 @@ def test_failed_keyed_write_keeps_the_merged_rows(spark, scratch):
         write_upsert_merge(incoming, scratch + "/t", options={"parquet.block.size": "not-a-number"})
     staged = sorted(tuple(r) for r in spark.read.parquet(err.value.staged_path).collect())
     assert staged == [("a", 1, "x"), ("b", 5, "y"), ("c", 7, None)]
+
+
+def test_declared_ddl_schema_reads_without_metadata(spark, scratch):
+    articles(spark, [article(1, ["x"])]).write.parquet(scratch + "/a")
+    ddl = ("article_id bigint, authors array<string>, text string, published_time timestamp, "
+           "crawl_time timestamp, news_site string, links array<string>, "
+           "department array<string>, sentimens double")
+    df = read_articles(spark, scratch + "/a", schema=ddl)
+    assert df.count() == 1 and df.columns[-1] == "sentiment"
