@@ -7,7 +7,7 @@ import os
 import pytest
 
 from bylines import jobs
-from tests.reference import same_result
+from tests.reference import canon, same_result
 
 CASES = {
     "articles_per_author": (jobs.articles_per_author, jobs.ARTICLES_PER_AUTHOR_SQL),
@@ -101,3 +101,19 @@ def test_job_matches_reference(spark, data_root, name, folder):
         pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     same_result(job(spark, data_dir), data_dir, sql)
+
+
+def test_profiles_do_not_depend_on_the_session_time_zone(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for name in ("UTC", "Asia/Kolkata", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            rows = jobs.author_profiles(spark, data_dir).collect()
+            results.append(sorted(map(canon, rows), key=repr))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == results[2]
