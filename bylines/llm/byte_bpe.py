@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,8 +92,8 @@ class ByteBpe:
             packed[i] = np.array(ids, "<u4").tobytes()
         return packed
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return list(self._memo.totals(texts))
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        return self._memo.totals(texts)
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
@@ -109,7 +110,7 @@ def encode(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf(T.BinaryType())
     def encode_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(_byte_bpe(data).encode(texts.to_pylist()), pa.binary())
+        return pa.array(_byte_bpe(data).encode(text.as_py() for text in texts), pa.binary())
 
     # Not repeatable in the optimiser's eyes, so that readers of the ids do not encode again.
     once = encode_texts.asNondeterministic()
@@ -123,18 +124,32 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
     @F.arrow_udf(T.BinaryType())
     def decode_ids(packed: pa.Array) -> pa.Array:
         bpe = _byte_bpe(data)
-        return pa.array((None if one is None else bpe.decode(one) for one in packed.to_pylist()),
-                        pa.binary())
+        return pa.array((bpe.decode(ids.as_py()) if ids.is_valid else None for ids in packed), pa.binary())
 
     return decode_ids(ids)
 
 
+def encode_and_decode(text: Column | str, vocabulary: str) -> Column:
+    """Struct of ``ids`` and the bytes they decode to, ``decoded``, made in one pass."""
+    data = read_bytes(vocabulary)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        bpe = _byte_bpe(data)
+        ids = list(bpe.encode(text.as_py() for text in texts))
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())],
+            names=["ids", "decoded"])
+
+    once = round_trip.asNondeterministic()
+    return once(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     vocabulary = vocabulary_path("byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    encoded = docs.select("doc_id", encode("text", vocabulary).alias("ids"))
-    both = encoded.select("doc_id", "ids", decode("ids", vocabulary).alias("decoded"))
+    both = docs.select("doc_id", encode_and_decode("text", vocabulary).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

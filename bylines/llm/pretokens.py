@@ -20,8 +20,8 @@ find_pretokens = regex.compile(
     .replace(r"\s", _SPACE)).findall
 
 #: Characters of text split at a time, and pre-tokens remembered per worker.
-SLICE_CHARS = 2_000_000
-MEMO_SIZE = 500_000
+SLICE_CHARS = 1_000_000
+MEMO_SIZE = 200_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -16,7 +16,7 @@ find_words, iterate_words = _WORD.findall, _WORD.finditer
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-_MEMO_SIZE = 500_000
+_MEMO_SIZE = 100_000
 
 
 class _WordHashes(dict):

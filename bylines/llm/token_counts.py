@@ -11,6 +11,8 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections import deque
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,13 +86,23 @@ class MergeRanks:
             symbols, owner = symbols[keep], owner[keep]
         return counts.tolist()
 
-    def count_texts(self, texts: list[str]) -> list[int]:
+    def count_texts(self, texts: Iterable[str]) -> Iterator[int]:
         """Tokens of each text; a special token's string inside a text is one token."""
         if self._special is None:
-            return list(self._memo.totals(texts))
-        parts = [self._special.split(text) for text in texts]
-        counted = self._memo.totals(part for split in parts for part in split)
-        return [sum(next(counted) for _ in split) + len(split) - 1 for split in parts]
+            yield from self._memo.totals(texts)
+            return
+        sizes: deque[int] = deque()
+
+        def parts() -> Iterator[str]:
+            for text in texts:
+                split = self._special.split(text)
+                sizes.append(len(split))
+                yield from split
+
+        counted = self._memo.totals(parts())
+        for first in counted:
+            size = sizes.popleft()
+            yield first + sum(next(counted) for _ in range(size - 1)) + size - 1
 
 
 @functools.lru_cache(maxsize=4)
@@ -108,7 +120,8 @@ def token_count(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf(T.LongType())
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_merge_ranks(data).count_texts(texts.to_pylist()), pa.int64())
+        return pa.array(_merge_ranks(data).count_texts(text.as_py() for text in texts),
+                        pa.int64())
 
     return count(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
