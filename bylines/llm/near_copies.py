@@ -31,10 +31,10 @@ LONGEST_PREFIX = 12
 RECALL = 0.999
 
 #: Texts, and shingles of texts, compared in one block.
-BLOCK_TEXTS = 2_000
-BLOCK_SHINGLES = 2_000_000
+BLOCK_TEXTS = 1_000
+BLOCK_SHINGLES = 1_000_000
 #: Columns of the shingle matrix that are multiplied at a time.
-_COLUMNS = 4_096
+_COLUMNS = 2_048
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES,
