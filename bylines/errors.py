@@ -42,3 +42,11 @@ class KeyedWriteError(BylinesError):
         self.target = target
         self.staged_path = staged_path
         super().__init__(f"writing {target} failed; the merged rows are kept at {staged_path}")
+
+
+class StreamStateError(RuntimeError):
+    """The table that a stream's previous batch left is missing."""
+
+    def __init__(self, path: str, batch_id: int):
+        super().__init__(f"the table of batch {batch_id} is missing under {path}")
+        self.path = path

@@ -55,7 +55,7 @@ def weekday_name_sql(number: str) -> str:
 
 def iso_date_sql(ts: str) -> str:
     """SQL: UTC calendar date as ``yyyy-MM-dd``."""
-    return f"date_format(CAST({ts} AS DATE), 'yyyy-MM-dd')"
+    return f"CAST(CAST({ts} AS DATE) AS STRING)"
 
 
 def week_start_sql(ts: str) -> str:

@@ -75,8 +75,9 @@ def _staged_facts(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFr
     Jobs that read the facts several times (profile branches, the touched
     authors) then scan the narrow table, not the raw export again.
     """
+    articles = require_non_empty(_articles(spark, data_dir))
     checked = new_output_dir(spark, name)
-    write_checked_articles(_articles(spark, data_dir), checked)
+    write_checked_articles(articles, checked)
     return read_checked_facts(spark, checked), checked
 
 
@@ -227,10 +228,15 @@ def cohort_mean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the checked-article table and read the fact table back from it."""
-    out = new_output_dir(spark, "checked-articles")
-    write_checked_articles(_articles(spark, data_dir), out)
-    return read_checked_facts(spark, out)
+    """Write the fact table, without any text, and read it back.
+
+    The metrics of :mod:`bylines.operators.metrics` take such a table as it
+    is.  An export without usable rows gives a table without rows.
+    """
+    facts = _facts(spark, data_dir)
+    out = new_output_dir(spark, "author-facts")
+    write_overwrite(facts, out)
+    return spark.read.schema(facts.schema).parquet(out)
 
 
 def write_overwrite_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,19 +506,19 @@ def _run_stream(spark: SparkSession, data_dir: str, start, name: str, **kwargs)
 def articles_per_author_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running article counts per author, streamed over the article table."""
     output = _run_stream(spark, data_dir, streams.articles_per_author_stream, "counts-stream")
-    return read_current(spark, output, "author", "author string, articles bigint")
+    return read_current(spark, output, "author string, articles bigint")
 
 
 def trust_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trust scores kept current over the streamed article table."""
     output = _run_stream(spark, data_dir, streams.trust_score_stream, "scores-stream")
-    return spark.read.parquet(output)
+    return read_current(spark, output, "author string, score double")
 
 
 def last_n_texts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's five latest texts, kept current over the streamed table."""
     output = _run_stream(spark, data_dir, streams.last_n_texts_stream, "last-texts-stream", n=5)
-    return read_current(spark, output, "author",
+    return read_current(spark, output,
                         "author string, lastTexts array<struct<date:string,words:int>>")
 
 

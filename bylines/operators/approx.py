@@ -38,11 +38,14 @@ def approx_heavy_bylines(facts: DataFrame, support: float = HEAVY_SUPPORT,
     The report cut-off sits midway between ``support`` and half of it, so the
     sketch error cannot push a byline across either bound.  At most
     ``1 / (0.75 * support - error)`` bylines can pass it, which bounds the
-    ``k`` asked from the sketch.
+    ``k`` asked from the sketch.  The sketch grows when ``support`` is small.
+    No facts give no rows.
     """
+    if facts.isEmpty():
+        return facts.selectExpr("author", "CAST(0 AS BIGINT) AS facts")
     cutoff = 0.75 * support
     k = int(2 / support)
-    items = int(sketch_items)
+    items = max(int(sketch_items), 10 * k)
     partial = (facts.selectExpr("author", _SALT).groupBy("salt")
                .agg(F.expr(f"approx_top_k_accumulate(author, {items}) AS sketch"),
                     F.expr("count(1) AS n")))

@@ -38,9 +38,11 @@ def unattributed_articles_per_site(articles: DataFrame) -> DataFrame:
 
 
 #: SQL: (crawl time, article id) as one fixed-width number ordered like the
-#: pair, ``micros * 2^64 + (article_id + 2^63)``, so the latest version is a
-#: plain ``max`` in a hash aggregation rather than a sort-based one.
-LATEST_KEY_SQL = ("CAST(unix_micros(crawl_time) AS DECIMAL(38, 0)) * 18446744073709551616"
+#: pair, ``(micros + 10^17) * 2^64 + (article_id + 2^63)``, so the latest version is
+#: a plain ``max`` in a hash aggregation rather than a sort-based one.  The
+#: added 10^17 keeps times before 1970 (back to year 1) above zero, where
+#: integer division takes the pair apart exactly.
+LATEST_KEY_SQL = ("CAST(unix_micros(crawl_time) + 100000000000000000 AS DECIMAL(38, 0)) * 18446744073709551616"
                   " + (CAST(article_id AS DECIMAL(38, 0)) + 9223372036854775808)")
 
 
@@ -54,12 +56,12 @@ def latest_crawl_per_url(articles: DataFrame) -> DataFrame:
     versions = articles.select("long_url", "article_id", "crawl_time").distinct()
     latest = (versions.groupBy("long_url")
               .agg(F.expr(f"max({LATEST_KEY_SQL}) AS latest"), F.expr("count(1) AS versions")))
-    micros = "CAST(floor(latest / 18446744073709551616) AS BIGINT)"
+    shifted = "(latest div 18446744073709551616)"
     return latest.selectExpr(
         "long_url",
-        f"CAST(latest - CAST({micros} AS DECIMAL(38, 0)) * 18446744073709551616"
+        f"CAST(latest - CAST({shifted} AS DECIMAL(38, 0)) * 18446744073709551616"
         " - 9223372036854775808 AS BIGINT) AS article_id",
-        f"timestamp_micros({micros}) AS crawl_time",
+        f"timestamp_micros({shifted} - 100000000000000000) AS crawl_time",
         "versions")
 
 

@@ -167,24 +167,21 @@ PROFILE_COLUMN_SQL = {
 
 def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
                         metrics: Iterable[str] | None = None,
-                        score_cells: DataFrame | None = None) -> DataFrame:
+                        authors: DataFrame | None = None) -> DataFrame:
     """Assemble profiles from mergeable parts.
 
     ``cells`` come from :func:`profile_cells` (or merged streaming state);
     ``latest`` holds the rows kept by ``latest_rows`` (ignored when
-    ``n <= 0``).  The score's cohort is taken over ``score_cells`` when given
-    (cells of every author, for a restricted ``cells``), else over ``cells``.
+    ``n <= 0``).  ``authors`` (one row per ``author``) restricts the output;
+    the score's cohort is taken over the cells of every author all the same.
     """
     chosen = choose_metrics(metrics)
     wanted = set(chosen)
     base = summarize_cells(cells).selectExpr("*", "links / articles AS avg_links")
     if "score" in wanted:
-        if score_cells is None:
-            base = scores_from_totals(base)
-        else:
-            everyone = summarize_cells(score_cells).selectExpr(
-                "author", "articles", "links / articles AS avg_links")
-            base = base.join(scores_from_totals(everyone).select("author", "score"), "author", "left")
+        base = scores_from_totals(base)
+    if authors is not None:
+        base = base.join(authors, "author", "left_semi")
     if "lastTexts" in wanted:
         if n <= 0 or latest is None:
             base = base.withColumn("lastTexts", F.array().cast(LAST_TEXTS_TYPE))
@@ -201,18 +198,14 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
     ``metrics`` picks profile columns (default: all); the department and
     latest-text work is skipped when no chosen column needs it.  ``authors``
     (a table with an ``author`` column) restricts the output to those
-    authors, and the per-author work to their facts; the score's cohort is
-    still taken over every author.
+    authors.  Facts are aggregated before they are restricted, so no join
+    reads them one by one and one pass serves the profiles and the cohort.
     """
     wanted = set(choose_metrics(metrics))
-    restricted = facts if authors is None else facts.join(
-        authors.select("author").distinct(), "author", "left_semi")
-    cells = profile_cells(restricted, departments=bool(wanted & _DEPARTMENT_METRICS))
-    latest = latest_rows(restricted, n) if ("lastTexts" in wanted and n > 0) else None
-    score_cells = None
-    if authors is not None and "score" in wanted:
-        score_cells = profile_cells(facts, departments=False)
-    return profiles_from_parts(cells, latest, n=n, metrics=metrics, score_cells=score_cells)
+    cells = profile_cells(facts, departments=bool(wanted & _DEPARTMENT_METRICS))
+    latest = latest_rows(facts, n) if ("lastTexts" in wanted and n > 0) else None
+    only = None if authors is None else authors.select("author").distinct()
+    return profiles_from_parts(cells, latest, n=n, metrics=metrics, authors=only)
 
 
 # DuckDB statement of the profile table (to follow ``FACTS_SQL``,

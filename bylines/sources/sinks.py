@@ -112,6 +112,22 @@ def write_upsert_merge(incoming: DataFrame, path: str, key: str = "_id", fmt: st
     _write_keyed(incoming, path, upsert_merge_frames, key, fmt, options, source)
 
 
+def upsert_merge_into(incoming: DataFrame, path: str, staged: str, key: str = "_id") -> None:
+    """Merge ``incoming`` into the Parquet table at ``path``, over a copy at ``staged``.
+
+    For repeated merges: the copy is overwritten each time.  If replacing the
+    target fails, the error names the copy.
+    """
+    spark = incoming.sparkSession
+    stored = _read_if_exists(spark, path, "parquet", None)
+    merged = incoming if stored is None else upsert_merge_frames(stored, incoming, key)
+    write_overwrite(merged, staged)
+    try:
+        write_overwrite(spark.read.parquet(staged), path)
+    except Exception as err:
+        raise KeyedWriteError(path, staged) from err
+
+
 def write_upsert_replace(incoming: DataFrame, path: str, key: str = "_id", fmt: str = "parquet",
                          options: dict[str, str] | None = None, source: str | None = None) -> None:
     """Replace matching documents of the target at ``path`` by ``key``."""

@@ -7,25 +7,16 @@ from bylines.streaming.queries import (
     trust_score_stream,
     weekly_author_counts_watermark,
 )
-from bylines.streaming.sinks import (
-    changelog_writer,
-    keyed_table_writer,
-    read_changelog,
-    read_current,
-    snapshot_writer,
-)
+from bylines.streaming.sinks import keyed_table_writer, read_current
 from bylines.streaming.sources import article_stream
 
 __all__ = [
     "article_stream",
     "articles_per_author_stream",
     "author_profiles_stream",
-    "changelog_writer",
     "keyed_table_writer",
     "last_n_texts_stream",
-    "read_changelog",
     "read_current",
-    "snapshot_writer",
     "trust_score_stream",
     "weekly_author_counts_watermark",
 ]

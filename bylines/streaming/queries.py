@@ -24,7 +24,8 @@ from bylines.operators.facts import author_facts
 from bylines.operators.metrics import latest_rows
 from bylines.operators.scoring import scores_from_totals
 from bylines.plans.profiles import merge_profile_cells, profile_cells, profiles_from_parts
-from bylines.streaming.sinks import keyed_table_writer, snapshot_writer
+from bylines.sources.sinks import upsert_merge_into
+from bylines.streaming.sinks import keyed_table_writer
 
 #: Week windows start on Mondays: the epoch (1970-01-01) was a Thursday.
 WEEK_OFFSET = "4 days"
@@ -43,16 +44,17 @@ def articles_per_author_stream(articles: DataFrame, output: str, checkpoint: str
 
     A streaming aggregation keeps one count per author in the state store
     (partial counts per task, then one shuffle).  Read the current table
-    with :func:`bylines.streaming.sinks.read_current` on key ``author``.
+    with :func:`bylines.streaming.sinks.read_current`.
     """
     counts = author_facts(articles).groupBy("author").agg(F.count(F.lit(1)).alias("articles"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_table_writer(output, "author"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        keyed_table_writer(output, "author", checkpoint))
     return _start(writer, checkpoint, trigger)
 
 
 def trust_score_stream(articles: DataFrame, output: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Trust scores over all authors seen so far, rewritten after each batch.
+    """Trust scores over all authors seen so far, upserted by author after each batch.
 
     The state store keeps each author's fact count and link sum; every
     batch rescoring uses the complete per-author table, because a new
@@ -66,7 +68,8 @@ def trust_score_stream(articles: DataFrame, output: str, checkpoint: str,
                                   (F.col("links") / F.col("articles")).alias("avg_links"))
         return scores_from_totals(with_means).select("author", "score")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(snapshot_writer(output, score))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(
+        keyed_table_writer(output, "author", checkpoint, build=score))
     return _start(writer, checkpoint, trigger)
 
 
@@ -156,18 +159,21 @@ def last_n_texts_stream(articles: DataFrame, output: str, checkpoint: str, n: in
     texts = latest.select("author", F.transform(
         F.arrays_zip("dates", "words"),
         lambda t: F.struct(t["dates"].alias("date"), t["words"].alias("words"))).alias("lastTexts"))
-    writer = texts.writeStream.outputMode("update").foreachBatch(keyed_table_writer(output, "author"))
+    writer = texts.writeStream.outputMode("update").foreachBatch(
+        keyed_table_writer(output, "author", checkpoint))
     return _start(writer, checkpoint, trigger)
 
 
 def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n: int = 5,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Whole profiles kept current, rewritten after each batch.
+    """Whole profiles kept current in the table at ``output``, merged by ``_id`` per batch.
 
     Each batch is reduced with the batch plans to mergeable parts (the
     profile cells and the N latest rows per author), merged with the
     previous state and written as the new state; the profile table is then
-    rebuilt from that state.  State alternates between two slots under
+    rebuilt from that state and merged into the table at ``output`` by ``_id``:
+    rows and columns that only the table has, such as editors' notes, stay.
+    State alternates between two slots under
     ``<checkpoint>/profile-state``: batch N reads slot (N-1) mod 2 and writes
     slot N mod 2.  Spark starts batch N only after batch N-1 committed, and a
     replayed batch N finds slot (N-1) mod 2 untouched, so replays neither
@@ -205,7 +211,8 @@ def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n:
         profiles = profiles_from_parts(
             spark.read.parquet(f"{current}/cells"),
             spark.read.parquet(f"{current}/latest") if latest is not None else None, n=n)
-        profiles.write.mode("overwrite").parquet(output)
+        profiles.write.mode("overwrite").parquet(f"{current}/profiles")
+        upsert_merge_into(spark.read.parquet(f"{current}/profiles"), output, staged=f"{current}/merged")
 
     writer = facts.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, trigger)

@@ -44,25 +44,24 @@ def articles(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, RAW_ARTICLE_SCHEMA)
 
 
-#: A ten-fact fixture with hand-checked metrics, one author each; the bylines
-#: are made up for the test: (article_id, author, words, UTC time, links,
-#: departments, sentiment).
-FIXTURE_FACTS = [
-    (1, "Ada Lind", 6, "2020-12-08 19:45:14", 2, ["Politik", "Gaming"], -1.2),
-    (2, "Ada Lind", 7, "2020-12-08 19:45:14", 0, ["Gaming"], 0.0),
-    (3, "Ada Lind", 9, "2020-11-05 12:22:52", 0, ["Unnützes Wissen"], -2.7),
-    (4, "Ada Lind", 16, "2020-11-12 12:48:10", 0, ["Unnützes Wissen"], 0.25),
-    (5, "Ben Roth", 8, "2020-12-10 12:17:30", 1, ["Wissen"], 3.2),
-    (6, "Ben Roth", 18, "2020-12-10 12:14:30", 1, ["Wissen"], 1.0),
-    (7, "Cleo Vogt", 11, "2020-12-03 12:30:00", 3, ["IT"], 0.0),
-    (8, "Cleo Vogt", 10, "2020-12-03 12:30:00", 3, ["IT"], 1.5),
-    (9, "Dan Berg", 5, "2020-12-07 17:00:42", 1, ["IT"], -0.7),
-    (10, "Ben Roth", 17, "2020-11-18 11:10:00", 2, ["Politik", "Nice to know"], 1.8),
+#: Nine facts that meet the rules at their edges: equal times, midnight, more
+#: than five articles, several sites, an author without departments.  Columns:
+#: article_id, author, words, UTC time, site, links, departments, sentiment.
+RULE_FACTS = [
+    (11, "Mara Quell", 4, "2021-03-01 08:00:00", "netzpuls", 2, ["Kultur"], 1.0),
+    (12, "Mara Quell", 8, "2021-03-01 08:00:00", "tagesblick", 0, ["Sport", "Kultur"], -1.0),
+    (13, "Mara Quell", 6, "2021-03-03 09:00:00", "netzpuls", 1, ["Sport"], 0.5),
+    (14, "Mara Quell", 10, "2021-03-07 23:59:59", "netzpuls", 3, [], 2.0),
+    (15, "Mara Quell", 2, "2021-03-08 00:00:00", "tagesblick", 0, ["Kultur"], 0.0),
+    (16, "Mara Quell", 12, "2021-02-28 12:00:00", "netzpuls", 0, ["Lokales"], -0.5),
+    (21, "Ole Brandt", 3, "2021-03-05 10:00:00", "tagesblick", 1, [], 1.5),
+    (22, "Ole Brandt", 5, "2021-03-05 10:00:00", "netzpuls", 2, [], -0.5),
+    (31, "Ida Falk", 7, "2021-03-04 06:30:00", "netzpuls", 0, ["Sport"], 0.4),
 ]
 
 
-def fixture_articles(spark: SparkSession) -> DataFrame:
-    rows = [article(i, [author], words(n), published=ts, crawled=ts,
-                    links=[f"link{k}" for k in range(links)], department=depts, sentiment=s)
-            for i, author, n, ts, links, depts, s in FIXTURE_FACTS]
-    return articles(spark, rows)
+def rule_articles(spark: SparkSession) -> DataFrame:
+    return articles(spark, [
+        article(i, [author], words(n), published=ts, crawled=ts, site=site,
+                links=[f"link{k}" for k in range(links)], department=depts, sentiment=s)
+        for i, author, n, ts, site, links, depts, s in RULE_FACTS])

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from bylines.operators import metrics, scoring
 from bylines.operators.facts import author_facts
 from bylines.plans.profiles import author_profiles
 from bylines.sources.articles import normalize_articles
+from bylines.sources.sinks import write_overwrite
 from bylines.streaming import queries as streams
 from bylines.streaming.sinks import read_current
 from bylines.streaming.sources import article_stream
@@ -61,17 +63,17 @@ def rows_of(df):
 
 def test_counts_stream_survives_restart(spark, scratch):
     out, facts = run_twice(spark, scratch, streams.articles_per_author_stream)
-    assert rows_of(read_current(spark, out, "author")) == rows_of(metrics.articles_per_author(facts))
+    assert rows_of(read_current(spark, out)) == rows_of(metrics.articles_per_author(facts))
 
 
 def test_trust_score_stream_survives_restart(spark, scratch):
     out, facts = run_twice(spark, scratch, streams.trust_score_stream)
-    assert rows_of(spark.read.parquet(out)) == rows_of(scoring.trust_score(facts))
+    assert rows_of(read_current(spark, out)) == rows_of(scoring.trust_score(facts))
 
 
 def test_last_texts_stream_takes_late_rows(spark, scratch):
     out, facts = run_twice(spark, scratch, streams.last_n_texts_stream, n=5)
-    assert rows_of(read_current(spark, out, "author")) == rows_of(metrics.last_n_texts(facts, 5))
+    assert rows_of(read_current(spark, out)) == rows_of(metrics.last_n_texts(facts, 5))
 
 
 def test_profile_stream_survives_restart(spark, scratch):
@@ -122,9 +124,47 @@ def replay_last_batch(spark, scratch, start, **kwargs):
 
 def test_counts_stream_replays_an_uncommitted_batch_once(spark, scratch):
     out, facts = replay_last_batch(spark, scratch, streams.articles_per_author_stream)
-    assert rows_of(read_current(spark, out, "author")) == rows_of(metrics.articles_per_author(facts))
+    assert rows_of(read_current(spark, out)) == rows_of(metrics.articles_per_author(facts))
 
 
 def test_profile_stream_replays_an_uncommitted_batch_once(spark, scratch):
     out, facts = replay_last_batch(spark, scratch, streams.author_profiles_stream, n=5)
     assert rows_of(spark.read.parquet(out)) == rows_of(author_profiles(facts, n=5))
+
+
+def stream_all(spark, src, out, ckpt, start, **kwargs):
+    stream = article_stream(spark, src + "/*", max_files_per_trigger=2)
+    start(stream, out, ckpt, trigger=AVAILABLE_NOW, **kwargs).awaitTermination()
+
+
+@pytest.mark.parametrize("start", [streams.articles_per_author_stream, streams.last_n_texts_stream,
+                                   streams.trust_score_stream])
+def test_a_missing_previous_table_stops_the_stream(spark, scratch, start):
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
+    write_files(spark, src, stream_rows()[:6], 0)
+    stream_all(spark, src, out, ckpt, start)
+    os.rename(out, out + "-lost")
+    write_files(spark, src, stream_rows()[6:12], 100)
+    with pytest.raises(StreamingQueryException, match="missing"):
+        stream_all(spark, src, out, ckpt, start)
+
+
+def test_a_new_checkpoint_never_shows_the_older_table(spark, scratch):
+    src, less, out = (os.path.join(scratch, p) for p in ("src", "less", "out"))
+    write_files(spark, src, stream_rows(), 0)
+    stream_all(spark, src, out, os.path.join(scratch, "first"), streams.articles_per_author_stream)
+    write_files(spark, less, [article(1, ["only"])], 0)
+    stream_all(spark, less, out, os.path.join(scratch, "second"), streams.articles_per_author_stream)
+    assert rows_of(read_current(spark, out)) == rows_of(spark.createDataFrame([("only", 1)], "author string, articles long"))
+
+
+def test_profile_stream_keeps_what_only_the_store_has(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
+    write_overwrite(spark.createDataFrame(
+        [("hot", 1, "call back"), ("retired", 7, "keep")], "_id string, articles long, editor_note string"), out)
+    write_files(spark, src, stream_rows(), 0, per_file=20)
+    stream_all(spark, src, out, ckpt, streams.author_profiles_stream, n=5)
+    stored = {row["_id"]: row for row in spark.read.parquet(out).collect()}
+    assert (stored["retired"]["articles"], stored["retired"]["editor_note"]) == (7, "keep")
+    assert (stored["hot"]["articles"], stored["hot"]["editor_note"]) == (42, "call back")
+    assert stored["late"]["editor_note"] is None
