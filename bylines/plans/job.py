@@ -39,7 +39,7 @@ class ProfileJobResult:
     quarantine_path: str
 
 
-def run_profile_job(spark: SparkSession, input_path: str | list[str], output_path: str,
+def run_profile_job(spark: SparkSession, input_path: str | list[str] | None, output_path: str,
                     mode: str = "overwrite", n: int = 5, *,
                     metrics: Iterable[str] | None = None,
                     input_format: str = "parquet",
@@ -55,8 +55,10 @@ def run_profile_job(spark: SparkSession, input_path: str | list[str], output_pat
     ``input_path`` is one article table or a list of them (for example the
     current export and an older archive); each table is checked and
     normalised on its own, so they may differ in time type and sentiment
-    spelling, and their rows are combined without de-duplication.  ``mode`` is ``overwrite`` (the default: the target is replaced),
-    ``upsert_merge`` or ``upsert_replace``.  ``n`` is the number of latest
+    spelling, and their rows are combined without de-duplication.  A source
+    that its ``input_options`` address alone has the path ``None``.  ``mode``
+    is ``overwrite`` (the default: the target is replaced), ``upsert_merge`` or
+    ``upsert_replace``.  ``n`` is the number of latest
     texts kept per author.  ``store_path`` names the current profile store
     when the keyed modes should write a new store version to ``output_path``
     instead of updating it in place.  Intermediate tables go to fresh folders
@@ -64,7 +66,7 @@ def run_profile_job(spark: SparkSession, input_path: str | list[str], output_pat
     (DDL of the stored article columns) declares a single input's schema up
     front, which saves reading file metadata on very large inputs.
     """
-    if isinstance(input_path, str):
+    if input_path is None or isinstance(input_path, str):
         articles = read_articles(spark, input_path, input_format, schema=input_schema,
                                  options=input_options)
     else:

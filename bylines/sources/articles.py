@@ -175,7 +175,7 @@ def normalize_articles(df: DataFrame) -> DataFrame:
     )
 
 
-def read_article_source(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_article_source(spark: SparkSession, path: str | None, fmt: str = "parquet",
                         schema: T.StructType | str | None = None,
                         options: dict[str, str] | None = None) -> DataFrame:
     """Read the required article columns with a declared schema, unnormalised.
@@ -183,7 +183,8 @@ def read_article_source(spark: SparkSession, path: str, fmt: str = "parquet",
     ``schema`` (a ``StructType`` or DDL string) declares the stored columns;
     without it, self-describing formats take it from the file metadata (no
     data is scanned, but the files are listed once more) and other formats
-    use :data:`ARTICLE_SOURCE_SCHEMA`.  The schema is checked first.
+    use :data:`ARTICLE_SOURCE_SCHEMA`.  The schema is checked first.  ``path``
+    is ``None`` for a source that ``options`` address.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     if isinstance(schema, str):
@@ -201,7 +202,7 @@ def _ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def read_articles(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_articles(spark: SparkSession, path: str | None, fmt: str = "parquet",
                   schema: T.StructType | str | None = None,
                   options: dict[str, str] | None = None) -> DataFrame:
     """Read an article table and normalise it (see the module docstring)."""

@@ -31,6 +31,12 @@ def test_job_writes_profiles_and_quarantine(spark, scratch):
     assert [(r.article_id, r.reasons, r.text) for r in bad] == [(3, ["text"], None)]
 
 
+def test_job_reads_a_source_addressed_by_options(spark, scratch):
+    source = write_input(spark, scratch, ROWS)
+    result = run_profile_job(spark, None, os.path.join(scratch, "out"), input_options={"path": source})
+    assert sorted(r._id for r in spark.read.parquet(result.output_path).collect()) == ["x", "y"]
+
+
 def test_job_replaces_the_target(spark, scratch):
     source = write_input(spark, scratch, ROWS)
     target = os.path.join(scratch, "out")
