@@ -18,3 +18,10 @@ def test_command_line_combines_inputs_and_keeps_n_texts(spark, scratch):
     rows = {r._id: r for r in spark.read.parquet(out).collect()}
     assert rows["x"].articles == 4 and rows["y"].articles == 1
     assert len(rows["x"].lastTexts) == 2
+
+
+def test_command_line_reads_a_source_addressed_by_options(spark, scratch):
+    source, out = os.path.join(scratch, "a"), os.path.join(scratch, "profiles")
+    articles(spark, [article(1, ["x"])]).write.parquet(source)
+    assert main(["--input-option", f"path={source}", "--output", out]) == 0
+    assert [r._id for r in spark.read.parquet(out).collect()] == ["x"]
