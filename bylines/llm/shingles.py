@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import re
+import sys
 
 import numpy as np
 import xxhash
@@ -37,6 +39,22 @@ def fold(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+@functools.cache
+def _word_characters() -> np.ndarray:
+    """Which code points belong to words."""
+    found = np.zeros(sys.maxunicode + 1, bool)
+    for run in iterate_words("".join(map(chr, range(sys.maxunicode + 1)))):
+        found[slice(*run.span())] = True
+    return found
+
+
+def word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The first character of each word of a text, and the one behind its last."""
+    inside = _word_characters()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    changes = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return changes[::2], changes[1::2]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIX[0]
