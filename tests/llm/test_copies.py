@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
+
+from bylines.llm import repeated_passages as passages
 from bylines.llm.components import connected_components
 from bylines.llm.decontamination import drop_contaminated, find_items
 from bylines.llm.near_copies import keep_one_of_each_group, near_copy_groups, prefix_length
 from bylines.llm.repeated_passages import repeated_passages
 from bylines.llm.sharding import assign_shards
+from bylines.llm.shingles import hash_functions, text_shingles
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -90,3 +94,20 @@ def test_shards_balance_bytes_and_number_documents_without_gaps(spark):
         slots = sorted(row["slot"] for row in rows if row["shard"] == shard)
         assert slots == list(range(len(slots)))
     assert assign_shards(documents(spark, [])).count() == 0
+
+
+def test_similar_paragraphs_differ_in_few_bits():
+    rng = np.random.default_rng(3)
+    words = [f"w{n}" for n in rng.integers(0, 40, 400)]
+    functions = hash_functions(2)
+    texts = [" ".join(words[shift:]) for shift in range(6)] + [" ".join(words[:200] + ["x"] + words[201:]), "short"]
+    found = []
+    for text in texts:
+        start, end, node, low, high, bands = passages.text_paragraphs(text, functions)
+        assert {column.dtype for column in (node, low, high, bands)} == {np.dtype(np.uint64)}
+        found += [(set(text_shingles(text[a:b]).tolist()), int(x) | int(y) << 64)
+                  for a, b, x, y in zip(start, end, low, high, strict=True)]
+    assert len(found) > 100
+    for one, bits in found:
+        for other, others in found:
+            assert (bits ^ others).bit_count() <= len(one ^ other)
