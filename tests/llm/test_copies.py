@@ -72,6 +72,27 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert texts[row["doc_id"]][row["start"]:row["end"]] in passage
 
 
+def test_near_copies_of_repeated_passages_are_linked(spark):
+    """Each family has two variants of one paragraph, of which one or both stand in several documents."""
+    texts = []
+    for family in range(20):
+        one = prose(300 + family, 30)
+        other = one.rsplit(" ", 1)[0] + " other"
+        texts += [one, one, other, other if family % 2 else prose(400 + family, 30)]
+    rows = {row["doc_id"]: row["kept_in"] for row in repeated_passages(documents(spark, texts)).collect()}
+    assert rows == {i: i - i % 4 for i in range(80) if i % 4 < 3 or i // 4 % 2}
+
+
+def test_all_paragraphs_with_equal_keys_are_compared():
+    sets = np.sort(np.random.default_rng(5).integers(0, 10**9, (60, passages._SHINGLES)), 1)
+    sets[40] = sets[59] = sets[3]
+    sets[59, 5] += 1
+    sizes = np.full(60, passages._SHINGLES)
+    group = passages.similar_groups(np.zeros(60, int), sets, sizes, 0.8)
+    assert {i: int(to) for i, to in enumerate(group) if i != to} == {40: 3, 59: 3}
+    assert (passages.similar_groups(np.arange(60), sets, sizes, 0.8) == np.arange(60)).all()
+
+
 def test_items_are_found_inside_long_documents(spark):
     items = [prose(i, n) for i, n in enumerate((5, 9, 14, 40, 59, 130))]
     docs = [f"{prose(50 + i, 700)} {item.title()}, {prose(70 + i, 900)}" for i, item in enumerate(items)]
