@@ -43,6 +43,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|[a-z]+[_-]?key)"""
                       r"""["']?\s{0,4}(?:[:=]|\bis\b)\s{0,4}["']?([^\s"'<>]{6,})""",
                       re.ASCII | re.IGNORECASE)
+_CLOSING = ".,;:)]}"
 #: A text without any of these has no assignment and no credential context.
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 
@@ -62,7 +63,10 @@ SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start
 
 
 def candidate_spans(text: str) -> Iterator[tuple[str, int, int, str | None]]:
-    """Spans of the fixed formats, and every credential value as a ``guess`` to be priced."""
+    """Spans of the fixed formats, and every credential value.
+
+    A value is a ``guess`` to be priced, or ``known`` if an assignment covers it all.
+    """
     hints = text.lower()
     if any(hint in hints for hint in _HINTS):
         taken = []
@@ -75,8 +79,9 @@ def candidate_spans(text: str) -> Iterator[tuple[str, int, int, str | None]]:
         for found in _CONTEXT.finditer(text):
             while end <= found.start(1):
                 start, end = next(after)
-            if found.end(1) <= start:
-                yield "guess", *found.span(1), found[1]
+            # Signs that close a sentence or a list are no part of the value.
+            inside = start <= found.start(1) and found.start(1) + len(found[1].rstrip(_CLOSING)) <= end
+            yield "known" if inside else "guess", *found.span(1), found[1]
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         for found in pattern.finditer(text):
             yield kind, *found.span(), None
@@ -132,7 +137,7 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
 
 def common_words(candidates: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
     """Rank of the most common letter runs of credential values, counted over all documents."""
-    values = candidates.select(F.explode("spans").alias("span")).where("span.kind = 'guess'")
+    values = candidates.select(F.explode("spans").alias("span")).where("span.value IS NOT NULL")
     counted = (values.select(F.explode(F.split(F.lower("span.value"), r"[^\p{L}]+")).alias("word"))
                .where(f"length(word) BETWEEN 3 AND {LONGEST_WORD}").groupBy("word").count()
                .where("count > 1"))
@@ -158,6 +163,7 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     found = materialize(docs.withColumn("spans", _candidates(text)).drop(text))
     ranks = common_words(found)
+    found = found.withColumn("spans", F.filter("spans", lambda span: span["kind"] != "known"))
 
     @F.arrow_udf(T.ArrayType(T.BooleanType()))
     def expensive(values: pa.Array) -> pa.Array:
