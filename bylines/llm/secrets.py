@@ -8,7 +8,8 @@ turn.  Values that stay expensive are reported as well; placeholders such as
 ``changeme`` are cheap and are not.
 
 The common words are those of the credential values of the whole corpus: what
-many documents use as a value is what an attacker tries first.
+many documents use as a value is what an attacker tries first.  Copies of a
+document are one use, so a secret stays one however often its text is copied.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bylines.llm.shingles import shingle_hashes, word_hashes
 from bylines.session import materialize
 
 #: Span kinds in reporting order; ``guess`` marks values found by their cost.
@@ -30,9 +33,12 @@ KINDS = ("assign", "access", "hex", "guess")
 #: Values that need at least 10 to this power guesses are secrets.
 LEAST_COST = 10.0
 
-#: Most common words of credential values kept as a dictionary, and the
-#: longest of them; a fixed size, since the dictionary travels to every task.
-DICTIONARY_WORDS = 20_000
+#: A letter run is a common word if it stands in this many different values, or
+#: in this many different surroundings.  Both count as :func:`_evenly` does.
+LEAST_VALUES = 2
+LEAST_SURROUNDINGS = 5
+#: Characters on either side of a value that are its surroundings.
+SURROUNDING = 300
 LONGEST_WORD = 24
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -61,6 +67,8 @@ _WALK_START, _WALK_STEP = math.log10(len(_KEYS)), math.log10(2)
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                      T.StructField("end", T.LongType()), T.StructField("value", T.StringType())])
 
+_FOUND = T.StructType([*SPAN, T.StructField("around", T.LongType())])
+
 
 def candidate_spans(text: str) -> Iterator[tuple[str, int, int, str | None]]:
     """Spans of the fixed formats, and every credential value.
@@ -118,7 +126,7 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
         ends[found.end()].append((found.start(), 2 * len(found[1]) + math.log10(times)))
     for start, end in _walks(lower):
         ends[end].append((start, _WALK_START + _WALK_STEP * (end - start)))
-    plain = lower.translate(_SUBSTITUTES)
+    plain = _plain(value)
     cost = [0.0]
     for end in range(1, len(value) + 1):
         char = value[end - 1]
@@ -135,23 +143,91 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     return cost[-1]
 
 
-def common_words(candidates: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """Rank of the most common letter runs of credential values, counted over all documents."""
-    values = candidates.select(F.explode("spans").alias("span")).where("span.value IS NOT NULL")
-    counted = (values.select(F.explode(F.split(F.lower("span.value"), r"[^\p{L}]+")).alias("word"))
-               .where(f"length(word) BETWEEN 3 AND {LONGEST_WORD}").groupBy("word").count()
-               .where("count > 1"))
-    ordered = counted.orderBy(F.desc("count"), "word").limit(size).collect()
-    return {row["word"]: rank for rank, row in enumerate(ordered, 1)}
+def surroundings(text: str, start: int, end: int) -> int:
+    """A key of the words around a value, which most copies share even if they were edited."""
+    around = [word_hashes(part) for part in (text[max(0, start - SURROUNDING):start], text[end:end + SURROUNDING])]
+    return int(shingle_hashes(np.concatenate(around), 3).min(initial=np.iinfo(np.uint64).max).view(np.int64))
+
 
+def _evenly(count: str) -> Column:
+    """How many keys there are, if one with most of the uses counts for all of them.
 
-@F.arrow_udf(T.ArrayType(SPAN))
+    Equal numbers of uses give the number of keys.  A text copied a thousand
+    times, with a few copies changed, still counts as little more than one.
+    """
+    return F.sum(count) * F.sum(count) / F.sum(F.col(count) * F.col(count))
+
+
+def common_words(found: DataFrame) -> DataFrame:
+    """``word, rank`` for the letter runs that independent credential values share."""
+    values = found.select("_row", F.explode("spans").alias("span")).where("span.value IS NOT NULL")
+    words = (values.select("_row", F.lower("span.value").alias("value"), "span.around")
+             .select("_row", "value", "around", F.explode(F.split("value", r"[^\p{L}]+")).alias("word"))
+             .where(f"length(word) BETWEEN 3 AND {LONGEST_WORD}"))
+    # A text uses a word once, whatever the number of its values.
+    uses = words.groupBy("word", "_row").agg(
+        F.min(F.xxhash64(F.regexp_replace("value", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))).alias("value"),
+        F.min("around").alias("around"))
+    uses = uses.groupBy("word", "value", "around").agg(F.count("*").cast("double").alias("copies"))
+    # Copies of a text add nothing to its value; among surroundings they show which are those of copies.
+    keys = uses.select("word", F.inline(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("value").alias("key"), F.lit(1.0).alias("n")),
+        F.struct(F.lit(1).alias("kind"), F.col("around").alias("key"), F.col("copies").alias("n")))))
+    even = (keys.groupBy("word", "kind", "key").agg(F.sum("n").alias("n"))
+            .groupBy("word", "kind").agg(_evenly("n").alias("even")))
+    least = F.when(F.col("kind") == 0, LEAST_VALUES).otherwise(LEAST_SURROUNDINGS)
+    common = materialize(even.groupBy("word").agg(
+        F.max(F.col("even") >= least - 1e-9).alias("common"), F.round(F.max("even")).cast("long").alias("uses"))
+        .where("common").select("word", "uses"))
+    # Words of equal use share the rank of the last of them; there are few different numbers of uses.
+    ranks = common.groupBy("uses").agg(F.count("*").alias("n")).select("uses", F.sum("n").over(
+        Window.orderBy(F.desc("uses"))).alias("rank"))
+    return common.join(F.broadcast(ranks), "uses").select("word", "rank")
+
+
+@F.arrow_udf(T.ArrayType(_FOUND))
 def _candidates(texts: pa.Array) -> pa.Array:
-    names = SPAN.names
-    found = ([dict(zip(names, span, strict=True)) for span in candidate_spans(text.as_py() or "")]
-             for text in texts)
-    return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
-                                               ("end", pa.int64()), ("value", pa.string())])))
+    rows = []
+    for text in texts.to_pylist():
+        rows.append([{"kind": kind, "start": start, "end": end, "value": value,
+                      "around": None if value is None else surroundings(text, start, end)}
+                     for kind, start, end, value in candidate_spans(text or "")])
+    return pa.array(rows, pa.list_(pa.struct([
+        ("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()),
+        ("around", pa.int64())])))
+
+
+def _plain(value: str) -> str:
+    """A value in lower case with letters for their substitutes, of the same length."""
+    lower = value.lower()
+    return (lower if len(lower) == len(value) else value).translate(_SUBSTITUTES)
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _possible_words(values: pa.Array) -> pa.Array:
+    """All parts of a value that can be words."""
+    return pa.array([list({plain[start:end] for plain in [_plain(value)] for start in range(len(plain) - 2)
+                           for end in range(start + 3, min(start + LONGEST_WORD, len(plain)) + 1)
+                           if plain[start:end].isalpha()}) for value in values.to_pylist()], pa.list_(pa.string()))
+
+
+@F.arrow_udf(T.BooleanType())
+def _expensive(values: pa.Array, words: pa.Array) -> pa.Array:
+    return pa.array([guess_cost(value, {one["word"]: one["rank"] for one in known or ()}) >= LEAST_COST
+                     for value, known in zip(values.to_pylist(), words.to_pylist(), strict=True)], pa.bool_())
+
+
+def _secrets(found: DataFrame) -> DataFrame:
+    """``_secret_row, _secrets``: the expensive values of each row that has some."""
+    guesses = (found.select("_row", F.explode("spans").alias("span")).where("span.kind = 'guess'")
+               .select("_row", F.col("span.value").alias("value")).distinct())
+    values = guesses.select("value").distinct()
+    known = (values.select("value", F.explode(_possible_words("value")).alias("word"))
+             .join(common_words(found), "word").groupBy("value")
+             .agg(F.collect_list(F.struct("word", "rank")).alias("words")))
+    secret = values.join(known, "value", "left").where(_expensive("value", "words")).select("value")
+    return (guesses.join(secret, "value").groupBy(F.col("_row").alias("_secret_row"))
+            .agg(F.collect_set("value").alias("_secrets")))
 
 
 def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -161,26 +237,18 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     spans found by their guess cost.  Null and empty texts have no spans.  A
     column named ``spans`` is replaced.
     """
-    found = materialize(docs.withColumn("spans", _candidates(text)).drop(text))
-    ranks = common_words(found)
-    found = found.withColumn("spans", F.filter("spans", lambda span: span["kind"] != "known"))
-
-    @F.arrow_udf(T.ArrayType(T.BooleanType()))
-    def expensive(values: pa.Array) -> pa.Array:
-        return pa.array([[value is None or guess_cost(value, ranks) >= LEAST_COST for value in row]
-                         for row in values.to_pylist()], pa.list_(pa.bool_()))
-
+    found = materialize(docs.withColumn("spans", _candidates(text)).drop(text)
+                        .withColumn("_row", F.monotonically_increasing_id()))
     order = {kind: i for i, kind in enumerate(KINDS)}
     rank = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
-    some = F.when(F.exists("spans", lambda span: span["kind"] == "guess"),
-                  expensive(F.transform("spans", lambda span: span["value"])))
-    judged = found.withColumn("_secret", some)
-    kept = F.when(F.col("_secret").isNull(), F.col("spans")).otherwise(
-        F.filter("spans", lambda span, i: F.get("_secret", i)))
+    judged = found.join(_secrets(found), F.col("_row") == F.col("_secret_row"), "left")
+    kept = F.filter("spans", lambda span: span["value"].isNull() | (
+        (span["kind"] == "guess") & F.coalesce(F.array_contains("_secrets", span["value"]), F.lit(False))))
     in_order = F.array_sort(kept, lambda a, b: F.coalesce(
         F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)),
         F.signum(rank[a["kind"]] - rank[b["kind"]])).cast("int"))
-    return judged.withColumn("spans", in_order).drop("_secret")
+    spans = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in SPAN.names)))
+    return judged.withColumn("spans", spans).drop("_row", "_secret_row", "_secrets")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
