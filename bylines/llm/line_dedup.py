@@ -45,8 +45,9 @@ def line_key(line: Column) -> Column:
 def _key_hashes(line: Column) -> Column:
     """128 bits of hash, or null for keys that are too short."""
     key = line_key(line)
+    # The constant comes first: each value is hashed with the hash of those before it as seed.
     return F.when(F.length(key) >= LEAST_KEY_LENGTH, F.struct(
-        F.xxhash64(key).alias("key_high"), F.xxhash64(key, F.lit(1)).alias("key_low")))
+        F.xxhash64(key).alias("key_high"), F.xxhash64(F.lit(1), key).alias("key_low")))
 
 
 class LineRuns:
