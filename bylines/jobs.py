@@ -36,6 +36,7 @@ from bylines.sources.articles import (
 )
 from bylines.sources.sinks import write_overwrite, write_upsert_merge, write_upsert_replace
 from bylines.sources.store import read_scores, read_table
+from bylines.sources.versions import publish_version, read_version
 from bylines.streaming import queries as streams
 from bylines.streaming.sinks import read_current
 from bylines.streaming.sources import article_stream
@@ -528,6 +529,16 @@ def author_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def author_profiles_stream_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole profiles streamed into a copy of the profile store that stays readable throughout."""
+    store = new_output_dir(spark, "profile-store")
+    publish_version(_store(spark, data_dir), store)
+    stream = article_stream(spark, table_path(data_dir, "news_articles"))
+    streams.author_profiles_stream_into_store(
+        stream, store, new_output_dir(spark, "profile-store-checkpoint"), trigger={"availableNow": True}).awaitTermination()
+    return read_version(spark, store)
+
+
 def weekly_author_counts_watermark(spark: SparkSession, data_dir: str,
                                    lateness: str = "3 days") -> DataFrame:
     """Closed weekly counts per author from an event-time stream."""
@@ -897,6 +908,8 @@ SELECT _id, articles, averageWords, score, NULL, NULL, NULL, avgAmountOfSources,
        NULL, editor_note, desk_verified, updated_at
 FROM profile_store s WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p._id = s._id)"""
 
+AUTHOR_PROFILES_STREAM_INTO_STORE_SQL = AUTHOR_PROFILES_UPSERT_MERGE_SQL
+
 REFRESH_TOUCHED_PROFILES_SQL = _ALL_CTES_SQL + """
 SELECT * FROM profiles WHERE _id IN (
     SELECT f.author FROM facts f JOIN articles a USING (article_id)

@@ -112,22 +112,36 @@ def write_upsert_merge(incoming: DataFrame, path: str, key: str = "_id", fmt: st
     _write_keyed(incoming, path, upsert_merge_frames, key, fmt, options, source)
 
 
-def upsert_merge_into(incoming: DataFrame, path: str, staged: str, key: str = "_id") -> None:
-    """Merge ``incoming`` into the Parquet table at ``path``, over a copy at ``staged``.
+def upsert_merge_into(incoming: DataFrame, path: str, staged: str, batch_id: int, key: str = "_id") -> None:
+    """Merge batch ``batch_id`` into the Parquet table at ``path``, over a copy at ``staged``.
 
-    For repeated merges: the copy is overwritten each time.  If replacing the
-    target fails, the error names the copy.
+    For repeated merges: the copy is overwritten each time.  A batch that was
+    stopped while it replaced the target must be merged again; what the target
+    then lacks is first restored from the copy.  If replacing the target
+    fails, the error names the copy.
     """
     spark = incoming.sparkSession
+    _finish_replacement(spark, path, staged, batch_id, key)
     stored = _read_if_exists(spark, path, "parquet", None)
     merged = incoming if stored is None else upsert_merge_frames(stored, incoming, key)
     write_overwrite(merged, staged)
+    write_overwrite(spark.range(1).select(F.lit(batch_id).alias("batch_id")), f"{staged}-complete")
     try:
         write_overwrite(spark.read.parquet(staged), path)
     except Exception as err:
         raise KeyedWriteError(path, staged) from err
 
 
+def _finish_replacement(spark: SparkSession, path: str, staged: str, batch_id: int, key: str) -> None:
+    """Replace the target from the copy if this batch was stopped while it did so."""
+    complete = _read_if_exists(spark, f"{staged}-complete", "parquet", None)
+    if complete is None or complete.where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    merged, stored = spark.read.parquet(staged), _read_if_exists(spark, path, "parquet", None)
+    if stored is None or not merged.join(stored, merged[key].eqNullSafe(stored[key]), "left_anti").isEmpty():
+        write_overwrite(merged, path)
+
+
 def write_upsert_replace(incoming: DataFrame, path: str, key: str = "_id", fmt: str = "parquet",
                          options: dict[str, str] | None = None, source: str | None = None) -> None:
     """Replace matching documents of the target at ``path`` by ``key``."""

@@ -3,6 +3,7 @@
 from bylines.streaming.queries import (
     articles_per_author_stream,
     author_profiles_stream,
+    author_profiles_stream_into_store,
     last_n_texts_stream,
     trust_score_stream,
     weekly_author_counts_watermark,
@@ -14,6 +15,7 @@ __all__ = [
     "article_stream",
     "articles_per_author_stream",
     "author_profiles_stream",
+    "author_profiles_stream_into_store",
     "keyed_table_writer",
     "last_n_texts_stream",
     "read_current",

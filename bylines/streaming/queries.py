@@ -9,7 +9,7 @@ counts a row, and rows may arrive in any order and batch sizes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -25,6 +25,7 @@ from bylines.operators.metrics import latest_rows
 from bylines.operators.scoring import scores_from_totals
 from bylines.plans.profiles import merge_profile_cells, profile_cells, profiles_from_parts
 from bylines.sources.sinks import upsert_merge_into
+from bylines.sources.versions import merge_version
 from bylines.streaming.sinks import keyed_table_writer
 
 #: Week windows start on Mondays: the epoch (1970-01-01) was a Thursday.
@@ -164,22 +165,23 @@ def last_n_texts_stream(articles: DataFrame, output: str, checkpoint: str, n: in
     return _start(writer, checkpoint, trigger)
 
 
-def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n: int = 5,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Whole profiles kept current in the table at ``output``, merged by ``_id`` per batch.
+def _start_profile_stream(articles: DataFrame, checkpoint: str, n: int, trigger: dict | None,
+                          deliver: Callable[[DataFrame, str, int], None]) -> StreamingQuery:
+    """Keep the profiles of all articles seen so far and hand them to ``deliver`` after each batch.
 
     Each batch is reduced with the batch plans to mergeable parts (the
     profile cells and the N latest rows per author), merged with the
-    previous state and written as the new state; the profile table is then
-    rebuilt from that state and merged into the table at ``output`` by ``_id``:
-    rows and columns that only the table has, such as editors' notes, stay.
-    State alternates between two slots under
+    previous state and written as the new state; the profiles are then rebuilt
+    from that state.  State alternates between two slots under
     ``<checkpoint>/profile-state``: batch N reads slot (N-1) mod 2 and writes
     slot N mod 2.  Spark starts batch N only after batch N-1 committed, and a
     replayed batch N finds slot (N-1) mod 2 untouched, so replays neither
     lose nor double count rows, and storage stays at two state versions.  The
     state is bounded by authors times weekdays, sites, departments and N, not
     by the number of articles.
+
+    ``deliver`` takes the written profiles, the slot's folder and the batch
+    number.  It may run again for the same batch.
     """
     state_root = f"{checkpoint}/profile-state"
     facts = author_facts(articles)
@@ -212,10 +214,39 @@ def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n:
             spark.read.parquet(f"{current}/cells"),
             spark.read.parquet(f"{current}/latest") if latest is not None else None, n=n)
         profiles.write.mode("overwrite").parquet(f"{current}/profiles")
-        upsert_merge_into(spark.read.parquet(f"{current}/profiles"), output, staged=f"{current}/merged")
+        deliver(spark.read.parquet(f"{current}/profiles"), current, batch_id)
 
-    writer = facts.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, trigger)
+    return _start(facts.writeStream.foreachBatch(merge), checkpoint, trigger)
+
+
+def author_profiles_stream(articles: DataFrame, output: str, checkpoint: str, n: int = 5,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Whole profiles kept current in the table at ``output``, merged by ``_id`` per batch.
+
+    Rows and columns that only the table has, such as editors' notes, stay.
+    The table's files are replaced with each batch; where others read it
+    meanwhile, use :func:`author_profiles_stream_into_store`.
+    """
+    def replace(profiles: DataFrame, folder: str, batch_id: int) -> None:
+        upsert_merge_into(profiles, output, staged=f"{folder}/merged", batch_id=batch_id)
+
+    return _start_profile_stream(articles, checkpoint, n, trigger, replace)
+
+
+def author_profiles_stream_into_store(articles: DataFrame, store: str, checkpoint: str, n: int = 5,
+                                      trigger: dict | None = None) -> StreamingQuery:
+    """Whole profiles kept current in a profile store that others read and edit meanwhile.
+
+    ``store`` is a table of :mod:`bylines.sources.versions`.  Each batch merges
+    the profiles into its current version by ``_id`` and publishes the result
+    in one step, so editors' changes made between batches stay and readers
+    only ever meet the store as a finished batch left it.  A batch that runs
+    again publishes the same profiles again.
+    """
+    def publish(profiles: DataFrame, folder: str, batch_id: int) -> None:
+        merge_version(profiles, store)
+
+    return _start_profile_stream(articles, checkpoint, n, trigger, publish)
 
 
 def weekly_author_counts_watermark(articles: DataFrame, output: str, checkpoint: str,

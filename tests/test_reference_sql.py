@@ -84,6 +84,8 @@ CASES = {
     "trust_score_stream": (jobs.trust_score_stream, jobs.TRUST_SCORE_STREAM_SQL),
     "last_n_texts_stream": (jobs.last_n_texts_stream, jobs.LAST_N_TEXTS_STREAM_SQL),
     "author_profiles_stream": (jobs.author_profiles_stream, jobs.AUTHOR_PROFILES_STREAM_SQL),
+    "author_profiles_stream_into_store": (jobs.author_profiles_stream_into_store,
+                                          jobs.AUTHOR_PROFILES_STREAM_INTO_STORE_SQL),
     "write_upsert_merge": (jobs.write_upsert_merge_profiles, jobs.WRITE_UPSERT_MERGE_SQL),
     "write_upsert_replace": (jobs.write_upsert_replace_profiles, jobs.WRITE_UPSERT_REPLACE_SQL),
 }
