@@ -10,6 +10,7 @@ facts, keyed writes) write into fresh folders under the shared work folder
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 
 from bylines.functions.text import word_count_sql
 from bylines.functions.time import iso_date_sql, weekday_name_sql, weekday_number_sql
-from bylines.operators import approx, facts as facts_ops, metrics, quality, scoring
+from bylines.operators import approx, desk_reports, facts as facts_ops, metrics, quality, score_reports, scoring
 from bylines.operators.facts import ARTICLES_SOURCE_SQL, FACTS_SQL, WORD_COUNT_SQL
 from bylines.operators.joins import join_on_id as join_tables
 from bylines.operators.metrics import METRIC_CTES_SQL
-from bylines.operators.scoring import SCORE_CTES_SQL
-from bylines.plans import profiles as profile_plans
+from bylines.operators.score_reports import TRIAL_RULES, RelativeBands
+from bylines.operators.scoring import SCORE_CTES_SQL, ScoreRules
+from bylines.plans import merged_names, profiles as profile_plans
 from bylines.plans.checked import read_checked_facts, write_checked_articles
 from bylines.plans.job import run_profile_job
+from bylines.plans.merged_names import MERGED_FACTS_SQL
 from bylines.plans.profiles import PROFILES_SELECT_SQL
 from bylines.session import new_output_dir
 from bylines.sources.articles import (
@@ -156,6 +159,28 @@ def author_profiles_upsert_replace(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(out)
 
 
+def author_profiles_by_name_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles in which all spellings of a byline are merged, replacing a profile table."""
+    facts, _ = _staged_facts(spark, data_dir, "checked-articles-merged-names")
+    out = new_output_dir(spark, "author-profiles-merged-names")
+    write_overwrite(merged_names.author_profiles_by_name_key(facts), out)
+    return spark.read.parquet(out)
+
+
+def profile_store_merge_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile store with one document per byline, written as a new version.
+
+    The stored ids that disappear are written beside it, each with the id that
+    replaces it.
+    """
+    documents, replaced = merged_names.merge_store_variants(
+        author_profiles_by_name_key(spark, data_dir), _store(spark, data_dir))
+    out = new_output_dir(spark, "profile-store-merged-names")
+    write_overwrite(documents, f"{out}/documents")
+    write_overwrite(replaced, f"{out}/replaced-ids")
+    return spark.read.parquet(f"{out}/documents")
+
+
 def refresh_touched_profiles(spark: SparkSession, data_dir: str,
                              cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
     """Recompute and upsert only the profiles of authors crawled since ``cutoff``.
@@ -405,6 +430,29 @@ def link_band_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.link_band_per_author(_facts(spark, data_dir))
 
 
+def trust_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every author's trust score developed month by month."""
+    return score_reports.trust_score_history(_facts(spark, data_dir))
+
+
+def trust_score_rule_trial(spark: SparkSession, data_dir: str,
+                           rule_sets: Mapping[str, ScoreRules | RelativeBands] = TRIAL_RULES) -> DataFrame:
+    """Every author's trust score under the current and under other rules."""
+    return score_reports.trust_score_rule_trial(_facts(spark, data_dir), rule_sets)
+
+
+# --- desks ----------------------------------------------------------------------
+
+def source_hosts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts each author cites, and how often."""
+    return desk_reports.source_hosts_per_author(facts_ops.valid_articles(_articles(spark, data_dir)))
+
+
+def department_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, mean sentiment and busiest bylines of each department and week."""
+    return desk_reports.department_profiles(facts_ops.valid_articles(_articles(spark, data_dir)))
+
+
 # --- data quality ---------------------------------------------------------------
 
 def export_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -618,6 +666,87 @@ SELECT author, CAST(100.0 AS DOUBLE) AS score FROM facts"""
 TRUST_SCORE_SQL = FACTS_SQL + SCORE_CTES_SQL + """
 SELECT author, score FROM trust"""
 
+TRUST_SCORE_HISTORY_SQL = FACTS_SQL + """,
+months AS (SELECT DISTINCT CAST(date_trunc('month', ts) AS DATE) AS month FROM facts),
+so_far AS (
+    SELECT m.month, f.author, count(*) AS articles, avg(f.link_count) AS avg_links,
+           CAST(max(date_trunc('month', f.ts)) AS DATE) = m.month AS wrote
+    FROM months m JOIN facts f ON CAST(date_trunc('month', f.ts) AS DATE) <= m.month
+    GROUP BY m.month, f.author
+),
+largest AS (SELECT month, max(articles) AS t FROM so_far GROUP BY month),
+cohorts AS (
+    SELECT month, avg(articles) AS m FROM so_far JOIN largest USING (month)
+    WHERE articles > 10 AND articles < t GROUP BY month
+),
+scored AS (
+    SELECT author, month, articles,
+           CAST(CASE WHEN articles < m THEN base - 10 WHEN articles > m THEN least(base + 10, 100)
+                     ELSE base END AS DOUBLE) AS score
+    FROM (SELECT *, 100 - CASE WHEN avg_links < 1 THEN 30 WHEN avg_links < 2 THEN 15 ELSE 0 END AS base
+          FROM so_far WHERE wrote) LEFT JOIN cohorts USING (month)
+)
+SELECT *, score - lag(score) OVER (PARTITION BY author ORDER BY month) AS change FROM scored"""
+
+TRUST_SCORE_RULE_TRIAL_SQL = FACTS_SQL + SCORE_CTES_SQL + """,
+ranked AS (SELECT avg_links, row_number() OVER (ORDER BY avg_links) AS place, count(*) OVER () AS n FROM totals),
+rules AS (
+    SELECT * FROM (VALUES ('current', 1.0, 2.0, 30, 15, 10, 10), ('strict', 2.0, 4.0, 40, 20, 5, 20))
+        r(rule_set, low, high, low_penalty, high_penalty, minimum, step)
+    UNION ALL
+    SELECT 'relative', max(avg_links) FILTER (place = ceil(n / 4)), max(avg_links) FILTER (place = ceil(n / 2)),
+           30, 15, 10, 10 FROM ranked
+),
+means AS (
+    SELECT rule_set, avg(articles) AS m FROM rules JOIN totals ON articles > minimum
+    WHERE articles < (SELECT max(articles) FROM totals) GROUP BY rule_set
+),
+trial AS (
+    SELECT rule_set, author, CAST(CASE WHEN articles < m THEN greatest(base - step, 0)
+                                       WHEN articles > m THEN least(base + step, 100) ELSE base END AS DOUBLE) AS score
+    FROM (SELECT *, 100 - CASE WHEN avg_links < low THEN low_penalty WHEN avg_links < high THEN high_penalty
+                               ELSE 0 END AS base
+          FROM rules CROSS JOIN totals) LEFT JOIN means USING (rule_set)
+)
+SELECT t.rule_set, t.author, t.score, t.score - c.score AS change
+FROM trial t JOIN trial c ON c.rule_set = 'current' AND c.author = t.author"""
+
+SOURCE_HOSTS_PER_AUTHOR_SQL = FACTS_SQL + """,
+rows AS (SELECT row_number() OVER () AS id, authors, links FROM valid),
+entries AS (
+    SELECT id, author, CASE WHEN regexp_matches(link, '^[hH][tT][tT][pP][sS]?://[^/?#:]')
+        THEN translate(regexp_extract(link, '^[^:]*://([^/?#:]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                       'abcdefghijklmnopqrstuvwxyz') END AS host, place
+    FROM (SELECT id, author, place, unnest(links) AS link
+          FROM (SELECT id, unnest(authors) AS author, generate_subscripts(authors, 1) AS place, links FROM rows))
+    WHERE author IS NOT NULL
+)
+SELECT author, host, count(*) AS citations, count(DISTINCT (id, place)) AS articles,
+       count(*) / sum(count(*)) OVER (PARTITION BY author) AS share
+FROM entries GROUP BY author, host"""
+
+DEPARTMENT_PROFILES_SQL = FACTS_SQL + """,
+entries AS (
+    SELECT unnest(department) AS department,
+           CAST(date_trunc('week', coalesce(published_time, crawl_time)) AS DATE) AS week_start, sentiment
+    FROM valid
+),
+bylines AS (
+    SELECT department, week_start, author, count(*) AS n FROM (
+        SELECT unnest(department) AS department, CAST(date_trunc('week', ts) AS DATE) AS week_start, author FROM facts)
+    GROUP BY ALL
+),
+top AS (
+    SELECT department, week_start, list({'author': author, 'articles': n} ORDER BY n DESC, encode(author)) AS top_bylines
+    FROM (SELECT * FROM bylines QUALIFY row_number() OVER (
+              PARTITION BY department, week_start ORDER BY n DESC, encode(author)) <= 5)
+    GROUP BY ALL
+)
+SELECT e.department, e.week_start, e.articles, e.sentiment,
+       coalesce(t.top_bylines, CAST([] AS STRUCT(author VARCHAR, articles BIGINT)[])) AS top_bylines
+FROM (SELECT department, week_start, count(*) AS articles, avg(sentiment) AS sentiment FROM entries GROUP BY ALL) e
+LEFT JOIN top t ON e.department IS NOT DISTINCT FROM t.department AND e.week_start = t.week_start"""
+
 COHORT_MEMBERS_SQL = FACTS_SQL + SCORE_CTES_SQL + """
 SELECT author, articles,
        articles > 10 AND articles < (SELECT max(articles) FROM totals) AS in_cohort,
@@ -860,6 +989,36 @@ WHERE key IN (SELECT key FROM keyed GROUP BY key HAVING count(*) >= 2)"""
 AUTHOR_PROFILES_SQL = _ALL_CTES_SQL + """
 SELECT * FROM profiles"""
 
+_MERGED_PROFILES_SQL = (FACTS_SQL.replace("\nfacts AS (", "\nprinted AS (")
+                        + MERGED_FACTS_SQL.format(key=_NAME_KEY_SQL.format("author"))
+                        + METRIC_CTES_SQL + SCORE_CTES_SQL + PROFILES_SELECT_SQL)
+
+AUTHOR_PROFILES_BY_NAME_KEY_SQL = _MERGED_PROFILES_SQL + """
+SELECT e.name_key, p.* FROM profiles p JOIN elected e ON p._id = e.author"""
+
+PROFILE_STORE_MERGE_VARIANTS_SQL = _MERGED_PROFILES_SQL + """,
+new AS (SELECT e.name_key, p.* FROM profiles p JOIN elected e ON p._id = e.author),
+stored AS (
+    SELECT *, """ + _NAME_KEY_SQL.format("_id") + """ AS name_key,
+           row_number() OVER (ORDER BY updated_at DESC, encode(_id)) AS place
+    FROM profile_store
+),
+kept AS (
+    SELECT name_key, arg_min(_id, place) AS _id, arg_min(articles, place) AS articles,
+           arg_min(averageWords, place) AS averageWords, arg_min(score, place) AS score,
+           arg_min({'v': avgAmountOfSources}, place).v AS avgAmountOfSources,
+           arg_min(editor_note, place) FILTER (editor_note IS NOT NULL) AS editor_note,
+           arg_min(desk_verified, place) FILTER (desk_verified IS NOT NULL) AS desk_verified,
+           max(updated_at) AS updated_at
+    FROM stored GROUP BY name_key
+)
+SELECT coalesce(n._id, k._id) AS _id, coalesce(n.articles, k.articles) AS articles,
+       coalesce(n.averageWords, k.averageWords) AS averageWords, coalesce(n.score, k.score) AS score,
+       n.daysPublished, n.perWebsite, n.perDepartment,
+       coalesce(n.avgAmountOfSources, k.avgAmountOfSources) AS avgAmountOfSources, n.lastTexts,
+       n.sentimentPerDepartment, n.sentimentPerDay, k.editor_note, k.desk_verified, k.updated_at
+FROM new n FULL OUTER JOIN kept k USING (name_key)"""
+
 AUTHOR_PROFILES_STREAM_SQL = AUTHOR_PROFILES_SQL
 ARTICLES_PER_AUTHOR_STREAM_SQL = ARTICLES_PER_AUTHOR_SQL
 TRUST_SCORE_STREAM_SQL = TRUST_SCORE_SQL

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from bylines.operators.scoring import RULES, ScoreRules
 from bylines.plans.checked import (
     read_checked_facts,
     read_checked_quarantine,
@@ -42,6 +43,7 @@ class ProfileJobResult:
 def run_profile_job(spark: SparkSession, input_path: str | list[str] | None, output_path: str,
                     mode: str = "overwrite", n: int = 5, *,
                     metrics: Iterable[str] | None = None,
+                    rules: ScoreRules = RULES,
                     input_format: str = "parquet",
                     input_schema: str | None = None,
                     input_options: dict[str, str] | None = None,
@@ -59,7 +61,7 @@ def run_profile_job(spark: SparkSession, input_path: str | list[str] | None, out
     that its ``input_options`` address alone has the path ``None``.  ``mode``
     is ``overwrite`` (the default: the target is replaced), ``upsert_merge`` or
     ``upsert_replace``.  ``n`` is the number of latest
-    texts kept per author.  ``store_path`` names the current profile store
+    texts kept per author, ``rules`` are the values of the trust score.  ``store_path`` names the current profile store
     when the keyed modes should write a new store version to ``output_path``
     instead of updating it in place.  Intermediate tables go to fresh folders
     under the shared work folder unless paths are given.  ``input_schema``
@@ -79,7 +81,7 @@ def run_profile_job(spark: SparkSession, input_path: str | list[str] | None, out
     write_overwrite(read_checked_quarantine(spark, checked_path), quarantine_path)
 
     facts = read_checked_facts(spark, checked_path)
-    profiles = author_profiles(facts, n=n, metrics=metrics)
+    profiles = author_profiles(facts, n=n, metrics=metrics, rules=rules)
     write_profiles(profiles, output_path, mode, fmt=output_format, options=output_options,
                    source=store_path)
     return ProfileJobResult(output_path, checked_path, quarantine_path)

@@ -38,7 +38,7 @@ from bylines.operators.metrics import (
     collect_last_texts,
     latest_rows,
 )
-from bylines.operators.scoring import scores_from_totals
+from bylines.operators.scoring import RULES, ScoreRules, scores_from_totals
 
 #: Profile columns after ``_id``, in the order the profile table has them.
 PROFILE_METRICS = (
@@ -167,7 +167,7 @@ PROFILE_COLUMN_SQL = {
 
 def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
                         metrics: Iterable[str] | None = None,
-                        authors: DataFrame | None = None) -> DataFrame:
+                        authors: DataFrame | None = None, rules: ScoreRules = RULES) -> DataFrame:
     """Assemble profiles from mergeable parts.
 
     ``cells`` come from :func:`profile_cells` (or merged streaming state);
@@ -179,7 +179,7 @@ def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
     wanted = set(chosen)
     base = summarize_cells(cells).selectExpr("*", "links / articles AS avg_links")
     if "score" in wanted:
-        base = scores_from_totals(base)
+        base = scores_from_totals(base, rules)
     if authors is not None:
         base = base.join(authors, "author", "left_semi")
     if "lastTexts" in wanted:
@@ -192,7 +192,7 @@ def profiles_from_parts(cells: DataFrame, latest: DataFrame | None, n: int = 5,
 
 
 def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None = None,
-                    authors: DataFrame | None = None) -> DataFrame:
+                    authors: DataFrame | None = None, rules: ScoreRules = RULES) -> DataFrame:
     """Profiles of every author with facts: ``_id`` and the chosen metrics.
 
     ``metrics`` picks profile columns (default: all); the department and
@@ -205,7 +205,7 @@ def author_profiles(facts: DataFrame, n: int = 5, metrics: Iterable[str] | None
     cells = profile_cells(facts, departments=bool(wanted & _DEPARTMENT_METRICS))
     latest = latest_rows(facts, n) if ("lastTexts" in wanted and n > 0) else None
     only = None if authors is None else authors.select("author").distinct()
-    return profiles_from_parts(cells, latest, n=n, metrics=metrics, authors=only)
+    return profiles_from_parts(cells, latest, n=n, metrics=metrics, authors=only, rules=rules)
 
 
 # DuckDB statement of the profile table (to follow ``FACTS_SQL``,

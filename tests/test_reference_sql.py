@@ -34,6 +34,14 @@ CASES = {
     "link_band_per_author": (jobs.link_band_per_author, jobs.LINK_BAND_PER_AUTHOR_SQL),
     "author_scalar_metrics": (jobs.author_scalar_metrics, jobs.AUTHOR_SCALAR_METRICS_SQL),
     "join_on_id": (jobs.join_on_id, jobs.JOIN_ON_ID_SQL),
+    "trust_score_history": (jobs.trust_score_history, jobs.TRUST_SCORE_HISTORY_SQL),
+    "trust_score_rule_trial": (jobs.trust_score_rule_trial, jobs.TRUST_SCORE_RULE_TRIAL_SQL),
+    "source_hosts_per_author": (jobs.source_hosts_per_author, jobs.SOURCE_HOSTS_PER_AUTHOR_SQL),
+    "department_profiles": (jobs.department_profiles, jobs.DEPARTMENT_PROFILES_SQL),
+    "author_profiles_by_name_key": (jobs.author_profiles_by_name_key,
+                                    jobs.AUTHOR_PROFILES_BY_NAME_KEY_SQL),
+    "profile_store_merge_variants": (jobs.profile_store_merge_variants,
+                                     jobs.PROFILE_STORE_MERGE_VARIANTS_SQL),
     "distinct_scores": (jobs.distinct_scores, jobs.DISTINCT_SCORES_SQL),
     "score_link_penalty": (jobs.score_link_penalty, jobs.SCORE_LINK_PENALTY_SQL),
     "score_volume_adjust": (jobs.score_volume_adjust, jobs.SCORE_VOLUME_ADJUST_SQL),
