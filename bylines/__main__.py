@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", nargs="+",
                         help="article table(s); several are combined (for example an archive); "
                              "left out for a source that its options address")
-    parser.add_argument("--output", required=True, help="profile table (path)")
+    parser.add_argument("--output", help="profile table (path); left out for a target that its options address")
     parser.add_argument("--mode", default="overwrite", choices=WRITE_MODES)
     parser.add_argument("--n", type=int, default=5, help="latest texts kept per author")
     parser.add_argument("--metrics", default=None,
@@ -31,24 +31,30 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input-schema", default=None,
                         help="DDL of the stored article columns, declared up front")
     parser.add_argument("--output-format", default="parquet")
+    parser.add_argument("--output-option", action="append", default=[], metavar="KEY=VALUE",
+                        help="option of the output format; may be repeated")
     parser.add_argument("--store", default=None,
                         help="current profile store when writing a new version elsewhere")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if not args.input and not args.input_option:
         parser.error("name the articles with --input or --input-option")
-    if any("=" not in option for option in args.input_option):
-        parser.error("--input-option takes KEY=VALUE")
+    if not args.output and not args.output_option:
+        parser.error("name the target with --output or --output-option")
+    if any("=" not in option for option in args.input_option + args.output_option):
+        parser.error("--input-option and --output-option take KEY=VALUE")
 
     spark = build_session("bylines-profiles", master=args.master)
     metrics = args.metrics.split(",") if args.metrics else None
     inputs = args.input[0] if args.input and len(args.input) == 1 else args.input
     options = dict(option.split("=", 1) for option in args.input_option)
+    output_options = dict(option.split("=", 1) for option in args.output_option)
     result = run_profile_job(spark, inputs, args.output, args.mode, args.n,
                              metrics=metrics, input_format=args.input_format,
                              input_schema=args.input_schema, input_options=options,
-                             output_format=args.output_format, store_path=args.store)
-    print(f"profiles: {result.output_path}\nquarantine: {result.quarantine_path}")
+                             output_format=args.output_format, output_options=output_options,
+                             store_path=args.store)
+    print(f"profiles: {result.output_path or args.output_option}\nquarantine: {result.quarantine_path}")
     return 0
 
 

@@ -38,10 +38,10 @@ class KeyedWriteError(BylinesError):
     the target again.
     """
 
-    def __init__(self, target: str, staged_path: str):
+    def __init__(self, target: str | None, staged_path: str):
         self.target = target
         self.staged_path = staged_path
-        super().__init__(f"writing {target} failed; the merged rows are kept at {staged_path}")
+        super().__init__(f"writing {target or 'the target'} failed; the merged rows are kept at {staged_path}")
 
 
 class StreamStateError(RuntimeError):

@@ -20,10 +20,18 @@ LAST_TEXTS_TYPE = T.ArrayType(T.StructType([
     T.StructField("words", T.IntegerType()),
 ]))
 
-#: SQL: a department entry's position as one fixed-width number ordered like
-#: (article_id, pos): ``article_id * 2^32 + pos``.  A struct minimum would
-#: force sort-based aggregation; a decimal keeps the hash aggregation.
-FIRST_POSITION_SQL = "CAST(article_id AS DECIMAL(38, 0)) * 4294967296 + pos"
+
+def first_position_sql(facts: DataFrame) -> str:
+    """SQL: the position of a department entry, ordered by (article_id, pos).
+
+    For whole-number ids this is one fixed-width number, ``article_id * 2^32 +
+    pos``, which keeps the aggregation hash based.  Text ids need a struct,
+    whose minimum sorts.
+    """
+    if isinstance(facts.schema["article_id"].dataType, T.StringType):
+        return "struct(article_id, pos)"
+    return "CAST(article_id AS DECIMAL(38, 0)) * 4294967296 + pos"
+
 
 #: SQL over sorted weekday cells ``days`` of ``(wd, n, s)`` structs.
 DAYS_PUBLISHED_SQL = ("transform(days, c -> named_struct('weekday', "
@@ -101,7 +109,7 @@ def department_groups(facts: DataFrame) -> DataFrame:
 
     Columns ``author, department, listed, n, s, first`` where ``first`` is the
     group's smallest ``(article_id, pos)``, encoded as by
-    :data:`FIRST_POSITION_SQL`.  An entry listed twice in an
+    :func:`first_position_sql`.  An entry listed twice in an
     article counts twice; a null entry is its own group.  Facts with an empty
     department list give one unlisted marker group per author, so authors
     without departments are kept.
@@ -111,7 +119,7 @@ def department_groups(facts: DataFrame) -> DataFrame:
     return (exploded
             .groupBy("author", "department", F.expr("pos IS NOT NULL").alias("listed"))
             .agg(F.expr("count(1) AS n"), F.expr("sum(sentiment) AS s"),
-                 F.expr(f"min({FIRST_POSITION_SQL}) AS first")))
+                 F.expr(f"min({first_position_sql(facts)}) AS first")))
 
 
 def department_cells(facts: DataFrame) -> DataFrame:

@@ -29,13 +29,13 @@ from bylines.errors import UnknownMetricError
 from bylines.functions.time import weekday_number_sql
 from bylines.operators.metrics import (
     DAYS_PUBLISHED_SQL,
-    FIRST_POSITION_SQL,
     LAST_TEXTS_TYPE,
     PER_DEPARTMENT_SQL,
     SENTIMENT_PER_DAY_SQL,
     SENTIMENT_PER_DEPARTMENT_SQL,
     SITE_MAP_SQL,
     collect_last_texts,
+    first_position_sql,
     latest_rows,
 )
 from bylines.operators.scoring import RULES, ScoreRules, scores_from_totals
@@ -119,7 +119,7 @@ def profile_cells(facts: DataFrame, departments: bool = True) -> DataFrame:
                  F.expr(f"sum(CASE WHEN {carrier} THEN sentiment END) AS s"),
                  F.expr("count(1) AS entries"),
                  F.expr("sum(sentiment) AS entry_s"),
-                 F.expr(f"min({FIRST_POSITION_SQL}) AS first"),
+                 F.expr(f"min({first_position_sql(facts)}) AS first"),
                  F.expr("grouping_id() AS gid")))
 
 

@@ -14,7 +14,7 @@ document store through its connector).  Reading it has three steps:
 
 Canonical article schema::
 
-    article_id bigint, authors array<string>, text string,
+    article_id bigint or string, authors array<string>, text string,
     published_time timestamp_ntz, crawl_time timestamp_ntz, news_site string,
     links array<string>, department array<string>, sentiment double
 """
@@ -43,8 +43,8 @@ def _is_time(t: T.DataType) -> bool:
     return isinstance(t, (T.TimestampType, T.TimestampNTZType))
 
 
-def _is_integral(t: T.DataType) -> bool:
-    return isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+def _is_id(t: T.DataType) -> bool:
+    return isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType))
 
 
 def _is_numeric(t: T.DataType) -> bool:
@@ -61,10 +61,11 @@ class RequiredColumn:
     expected: str
 
 
-#: Required columns in canonical order.  The sentiment column is accepted under
+#: Required columns in canonical order.  A document store's own ``_id`` serves as
+#: article id, which orders articles as a number or, as text, by code points.  The sentiment column is accepted under
 #: both spellings found in article stores; ``sentimens`` wins when both exist.
 REQUIRED_COLUMNS: tuple[RequiredColumn, ...] = (
-    RequiredColumn("article_id", ("article_id",), _is_integral, "an integral number"),
+    RequiredColumn("article_id", ("article_id", "_id"), _is_id, "an integral number or a string"),
     RequiredColumn("authors", ("authors",), _is_string_array, "array<string>"),
     RequiredColumn("text", ("text",), _is_string, "string"),
     RequiredColumn("published_time", ("published_time",), _is_time, "timestamp or timestamp_ntz"),
@@ -89,7 +90,14 @@ ARTICLE_SOURCE_SCHEMA = T.StructType([
     T.StructField("sentimens", T.DoubleType()),
 ])
 
-#: The canonical schema that :func:`normalize_articles` produces.
+#: The same for a collection with text ids and the documented field names.
+ARTICLE_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()), *ARTICLE_SOURCE_SCHEMA.fields[1:-1],
+    T.StructField("sentiments", T.DoubleType()),
+])
+
+#: The canonical schema that :func:`normalize_articles` produces (from text ids,
+#: ``article_id`` is a string).
 ARTICLE_SCHEMA = T.StructType([
     T.StructField("article_id", T.LongType()),
     T.StructField("authors", T.ArrayType(T.StringType())),
@@ -102,7 +110,9 @@ ARTICLE_SCHEMA = T.StructType([
     T.StructField("sentiment", T.DoubleType()),
 ])
 
-_SELF_DESCRIBING = {"parquet", "orc", "delta", "iceberg"}
+#: Formats whose tables have a schema of their own.  In others a field can be
+#: missing from every document without the declared schema telling.
+SELF_DESCRIBING = {"parquet", "orc", "delta", "iceberg"}
 
 
 @dataclass(frozen=True)
@@ -163,7 +173,8 @@ def normalize_articles(df: DataFrame) -> DataFrame:
         return utc_wall_clock_sql(src(name), types[checks[name].found])
 
     return df.selectExpr(
-        f"CAST({src('article_id')} AS BIGINT) AS article_id",
+        (src("article_id") if isinstance(types[checks["article_id"].found], T.StringType)
+         else f"CAST({src('article_id')} AS BIGINT)") + " AS article_id",
         f"{src('authors')} AS authors",
         f"{src('text')} AS text",
         f"{utc('published_time')} AS published_time",
@@ -190,7 +201,7 @@ def read_article_source(spark: SparkSession, path: str | None, fmt: str = "parqu
     if isinstance(schema, str):
         schema = _ddl_schema(spark, schema)
     if schema is None:
-        schema = reader.load(path).schema if fmt in _SELF_DESCRIBING else ARTICLE_SOURCE_SCHEMA
+        schema = reader.load(path).schema if fmt in SELF_DESCRIBING else ARTICLE_SOURCE_SCHEMA
     checks = require_article_schema(schema)
     by_name = {f.name: f for f in schema.fields}
     declared = T.StructType([by_name[c.found] for c in checks])

@@ -64,7 +64,7 @@ def upsert_replace_frames(stored: DataFrame, incoming: DataFrame, key: str = "_i
     return incoming.unionByName(kept, allowMissingColumns=True)
 
 
-def _read_if_exists(spark: SparkSession, path: str, fmt: str,
+def _read_if_exists(spark: SparkSession, path: str | None, fmt: str,
                     options: dict[str, str] | None) -> DataFrame | None:
     try:
         df = spark.read.format(fmt).options(**(options or {})).load(path)
@@ -76,13 +76,17 @@ def _read_if_exists(spark: SparkSession, path: str, fmt: str,
         raise
 
 
-def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
+def write_overwrite(df: DataFrame, path: str | None, fmt: str = "parquet",
                     options: dict[str, str] | None = None) -> None:
-    """Replace the whole target with ``df`` (never appends)."""
+    """Replace the whole target with ``df`` (never appends).
+
+    ``path`` is ``None`` for a target that ``options`` address, here and in the
+    keyed modes.
+    """
     df.write.format(fmt).options(**(options or {})).mode("overwrite").save(path)
 
 
-def _write_keyed(incoming: DataFrame, path: str, merge, key: str, fmt: str,
+def _write_keyed(incoming: DataFrame, path: str | None, merge, key: str, fmt: str,
                  options: dict[str, str] | None, source: str | None) -> None:
     spark = incoming.sparkSession
     stored = _read_if_exists(spark, source or path, fmt, options)
@@ -101,7 +105,7 @@ def _write_keyed(incoming: DataFrame, path: str, merge, key: str, fmt: str,
         raise KeyedWriteError(path, staged) from err
 
 
-def write_upsert_merge(incoming: DataFrame, path: str, key: str = "_id", fmt: str = "parquet",
+def write_upsert_merge(incoming: DataFrame, path: str | None, key: str = "_id", fmt: str = "parquet",
                        options: dict[str, str] | None = None, source: str | None = None) -> None:
     """Merge ``incoming`` into the target at ``path`` by ``key``.
 
@@ -142,13 +146,13 @@ def _finish_replacement(spark: SparkSession, path: str, staged: str, batch_id: i
         write_overwrite(merged, path)
 
 
-def write_upsert_replace(incoming: DataFrame, path: str, key: str = "_id", fmt: str = "parquet",
+def write_upsert_replace(incoming: DataFrame, path: str | None, key: str = "_id", fmt: str = "parquet",
                          options: dict[str, str] | None = None, source: str | None = None) -> None:
     """Replace matching documents of the target at ``path`` by ``key``."""
     _write_keyed(incoming, path, upsert_replace_frames, key, fmt, options, source)
 
 
-def write_profiles(df: DataFrame, path: str, mode: str = "overwrite", key: str = "_id",
+def write_profiles(df: DataFrame, path: str | None, mode: str = "overwrite", key: str = "_id",
                    fmt: str = "parquet", options: dict[str, str] | None = None,
                    source: str | None = None) -> None:
     """Write with one of :data:`WRITE_MODES`."""
