@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from bylines.functions.text import word_count_sql
 from bylines.functions.time import iso_date_sql, weekday_name_sql, weekday_number_sql
-from bylines.operators import approx, desk_reports, facts as facts_ops, metrics, quality, score_reports, scoring
-from bylines.operators.facts import ARTICLES_SOURCE_SQL, FACTS_SQL, WORD_COUNT_SQL
+from bylines.operators import approx, collection, desk_reports, facts as facts_ops, metrics, quality, score_reports, scoring
+from bylines.operators.facts import ARTICLES_SOURCE_SQL, FACTS_SQL, VALID_SQL, WORD_COUNT_SQL
 from bylines.operators.joins import join_on_id as join_tables
 from bylines.operators.metrics import METRIC_CTES_SQL
 from bylines.operators.score_reports import TRIAL_RULES, RelativeBands
@@ -441,6 +441,17 @@ def trust_score_rule_trial(spark: SparkSession, data_dir: str,
     return score_reports.trust_score_rule_trial(_facts(spark, data_dir), rule_sets)
 
 
+def trust_score_rule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the scores under many combinations of rule values come to scores given by hand."""
+    return score_reports.trust_score_rule_fit(_facts(spark, data_dir), _scores(spark, data_dir))
+
+
+def article_trust_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article with the trust scores that its authors had earned before its month."""
+    features = facts_ops.article_features(_articles(spark, data_dir))
+    return score_reports.article_trust_at_publication(features)
+
+
 # --- desks ----------------------------------------------------------------------
 
 def source_hosts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,6 +464,36 @@ def department_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk_reports.department_profiles(facts_ops.valid_articles(_articles(spark, data_dir)))
 
 
+def author_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords most characteristic of each author."""
+    raw = _raw_articles(spark, data_dir)
+    return desk_reports.author_topics(raw.where(VALID_SQL.replace("sentiment IS", "sentimens IS")))
+
+
+# --- article collections --------------------------------------------------------
+
+def article_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export, archive and feed as one collection with each address once.
+
+    The collection is written as an article table that the profile job reads,
+    and unusable rows with their reasons beside it.
+    """
+    tables = {name: spark.read.parquet(table_path(data_dir, name))
+              for name in ("news_articles", "archive_articles", "article_feed")}
+    articles, unusable = collection.article_collection(collection.united_articles(tables))
+    out = new_output_dir(spark, "article-collection")
+    write_overwrite(articles, f"{out}/articles")
+    write_overwrite(unusable, f"{out}/unusable")
+    return spark.read.parquet(f"{out}/articles").selectExpr(
+        "long_url", "article_id", "source", "news_site", "title", "text", "authors AS bylines", "published_time",
+        "crawl_time", "links", "department", "sentimens AS sentiment")
+
+
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between successive crawls of one article."""
+    return collection.article_revisions(_raw_articles(spark, data_dir))
+
+
 # --- data quality ---------------------------------------------------------------
 
 def export_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -688,6 +729,105 @@ scored AS (
 )
 SELECT *, score - lag(score) OVER (PARTITION BY author ORDER BY month) AS change FROM scored"""
 
+ARTICLE_TRUST_AT_PUBLICATION_SQL = "WITH history AS (" + TRUST_SCORE_HISTORY_SQL + "), " + FACTS_SQL.replace("\nWITH ", "", 1) + """,
+named AS (
+    SELECT DISTINCT v.article_id, date_trunc('month', coalesce(published_time, crawl_time)) AS month, f.author
+    FROM valid v LEFT JOIN facts f USING (article_id)
+)
+SELECT article_id, count(author) AS bylines, count(score) AS rated, avg(score) AS trust, min(score) AS lowest
+FROM (SELECT article_id, n.author, (SELECT arg_max(h.score, h.month) FROM history h
+                                    WHERE h.author = n.author AND h.month < n.month) AS score
+      FROM named n)
+GROUP BY article_id"""
+
+TRUST_SCORE_RULE_FIT_SQL = FACTS_SQL + SCORE_CTES_SQL + """,
+pairs AS (
+    SELECT s.score AS given, t.* FROM (SELECT DISTINCT author, CAST(score AS DOUBLE) AS score FROM author_scores) s
+    JOIN totals t USING (author) WHERE isfinite(s.score)
+),
+rules AS (
+    SELECT * FROM (SELECT unnest([1.0, 2.0]) AS low_band), (SELECT unnest([2.0, 3.0, 4.0]) AS high_band),
+        (SELECT unnest([20.0, 30.0, 40.0, 50.0]) AS low_penalty), (SELECT unnest([0.0, 15.0, 30.0]) AS high_penalty),
+        (SELECT unnest([5, 10, 20]) AS cohort_minimum), (SELECT unnest([0.0, 5.0, 10.0, 20.0]) AS step)
+    WHERE high_band > low_band AND high_penalty <= low_penalty
+),
+means AS (
+    SELECT minimum, avg(articles) AS m FROM (SELECT unnest([5, 10, 20]) AS minimum) JOIN totals ON articles > minimum
+    WHERE articles < (SELECT max(articles) FROM totals) GROUP BY minimum
+),
+errors AS (
+    SELECT r.*, (SELECT sqrt(avg((given - score) ** 2)) FROM (
+        SELECT given, CASE WHEN articles < m THEN greatest(base - step, 0)
+                           WHEN articles > m THEN least(base + step, 100) ELSE base END AS score
+        FROM (SELECT given, articles, 100 - CASE WHEN avg_links < low_band THEN low_penalty
+                                                 WHEN avg_links < high_band THEN high_penalty ELSE 0 END AS base
+              FROM pairs))) AS error
+    FROM (SELECT r.*, m FROM rules r LEFT JOIN means ON minimum = cohort_minimum) r
+)
+SELECT CAST(low_band AS DOUBLE) AS low_band, CAST(high_band AS DOUBLE) AS high_band,
+       CAST(low_penalty AS DOUBLE) AS low_penalty, CAST(high_penalty AS DOUBLE) AS high_penalty,
+       CAST(cohort_minimum AS BIGINT) AS cohort_minimum, CAST(step AS DOUBLE) AS step, error,
+       error <= min(error) OVER () * (1 + 1e-9) AS best
+FROM errors"""
+
+AUTHOR_TOPICS_SQL = FACTS_SQL + """,
+used AS (
+    SELECT author, keyword, count(*) AS articles FROM (
+        SELECT author, unnest(list_distinct(keywords)) AS keyword
+        FROM (SELECT unnest(authors) AS author, keywords FROM news_articles
+              WHERE authors IS NOT NULL AND text IS NOT NULL AND news_site IS NOT NULL AND links IS NOT NULL
+                AND department IS NOT NULL AND sentimens IS NOT NULL AND coalesce(published_time, crawl_time) IS NOT NULL))
+    WHERE author IS NOT NULL AND keyword IS NOT NULL GROUP BY ALL
+),
+weighted AS (
+    SELECT author, keyword, articles, articles * ln((SELECT count(DISTINCT author) FROM facts)
+                                                    / count(*) OVER (PARTITION BY keyword)) AS weight
+    FROM used
+)
+SELECT author, CAST(row_number() OVER (PARTITION BY author ORDER BY round(weight, 9) DESC, encode(keyword)) AS INTEGER) AS rank,
+       keyword, articles, weight
+FROM weighted QUALIFY rank <= 10"""
+
+_COLLECTED_SQL = """
+SELECT long_url, article_id, '{0}' AS source, news_site, title, text, authors AS bylines, {1} AS published_time,
+       {2} AS crawl_time, links, department, {3} AS sentiment
+FROM {0} WHERE authors IS NOT NULL AND text IS NOT NULL AND news_site IS NOT NULL AND links IS NOT NULL
+    AND department IS NOT NULL AND {3} IS NOT NULL"""
+
+ARTICLE_COLLECTION_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _COLLECTED_SQL.format("news_articles", "published_time", "crawl_time", "sentimens"),
+    _COLLECTED_SQL.format("article_feed", "published_time", "crawl_time", "sentimens"),
+    _COLLECTED_SQL.format("archive_articles", "timezone('UTC', published_time)", "timezone('UTC', crawl_time)", "sentiments"),
+]) + """)
+QUALIFY row_number() OVER (PARTITION BY long_url ORDER BY crawl_time DESC, article_id DESC, source) = 1"""
+
+ARTICLE_REVISIONS_SQL = """
+WITH versions AS (
+    SELECT *, lag(article_id) OVER w AS previous_id, lag(title) OVER w AS old_title, lag(authors) OVER w AS old_authors
+    FROM (SELECT article_id, long_url, crawl_time, title, authors FROM news_articles
+          QUALIFY row_number() OVER (PARTITION BY article_id) = 1)
+    WINDOW w AS (PARTITION BY long_url ORDER BY crawl_time, article_id)
+),
+paragraphs AS (
+    SELECT article_id, paragraph, count(*) AS n FROM (
+        SELECT article_id, unnest(regexp_split_to_array(text, '\\n{2,}')) AS paragraph FROM (
+            SELECT article_id, text FROM news_articles QUALIFY row_number() OVER (PARTITION BY article_id) = 1))
+    WHERE paragraph <> '' GROUP BY ALL
+),
+pairs AS (
+    SELECT v.article_id, p.paragraph, p.n FROM versions v JOIN paragraphs p USING (article_id) WHERE previous_id IS NOT NULL
+    UNION ALL
+    SELECT v.article_id, p.paragraph, -p.n FROM versions v JOIN paragraphs p ON p.article_id = v.previous_id
+),
+changes AS (
+    SELECT article_id, sum(greatest(more, 0)) AS added, sum(greatest(-more, 0)) AS removed
+    FROM (SELECT article_id, paragraph, sum(n) AS more FROM pairs GROUP BY ALL) GROUP BY article_id
+)
+SELECT article_id, long_url, previous_id, CAST(coalesce(added, 0) AS BIGINT) AS added,
+       CAST(coalesce(removed, 0) AS BIGINT) AS removed, title IS DISTINCT FROM old_title AS title_changed,
+       authors IS DISTINCT FROM old_authors AS bylines_changed
+FROM versions LEFT JOIN changes USING (article_id) WHERE previous_id IS NOT NULL"""
+
 TRUST_SCORE_RULE_TRIAL_SQL = FACTS_SQL + SCORE_CTES_SQL + """,
 ranked AS (SELECT avg_links, row_number() OVER (ORDER BY avg_links) AS place, count(*) OVER () AS n FROM totals),
 rules AS (

@@ -1,4 +1,4 @@
-"""Reports for desks: what bylines cite, and who writes for a department."""
+"""Reports for desks: what bylines cite and write about, and who writes for a department."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bylines.functions.time import effective_time_sql, week_start_sql
+from bylines.session import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -15,6 +16,8 @@ HOST_SQL = ("nullif(translate(regexp_extract({link}, '^[hH][tT][tT][pP][sS]?://(
 
 #: Bylines listed for each department and week.
 TOP_BYLINES = 5
+#: Keywords listed for each byline.
+TOP_KEYWORDS = 10
 
 
 def source_hosts_per_author(valid: DataFrame) -> DataFrame:
@@ -61,3 +64,23 @@ def department_profiles(valid: DataFrame, top: int = TOP_BYLINES) -> DataFrame:
                  F.expr(f"array_sort(collect_list({listed})) AS bylines"))
             .selectExpr("department", "week_start", "articles", "total / articles AS sentiment",
                         "transform(bylines, b -> struct(b.author AS author, b.n AS articles)) AS top_bylines"))
+
+
+def author_topics(articles: DataFrame, top: int = TOP_KEYWORDS) -> DataFrame:
+    """``author, rank, keyword, articles, weight``: the keywords most characteristic of each byline.
+
+    ``articles`` are valid rows with ``authors`` and ``keywords``.  ``weight`` is
+    the number of the byline's articles with the keyword, times the logarithm
+    of how many times more bylines there are than such with the keyword.
+    Weights that agree to nine decimals are ties, and go by keyword.
+    """
+    keywords = "array_distinct(filter(keywords, k -> k IS NOT NULL)) AS keywords"
+    facts = articles.selectExpr("explode(authors) AS author", keywords).where("author IS NOT NULL")
+    used = materialize(facts.select("author", F.explode_outer("keywords").alias("keyword"))
+                       .groupBy("author", "keyword").agg(F.count("*").alias("articles")))
+    bylines = used.select(F.count_distinct("author")).scalar()
+    used = used.where("keyword IS NOT NULL")
+    spread = used.groupBy("keyword").agg(F.count("*").alias("users"))
+    weighted = used.join(spread, "keyword").withColumn("weight", F.col("articles") * F.ln(bylines / F.col("users")))
+    rank = "CAST(row_number() OVER (PARTITION BY author ORDER BY round(weight, 9) DESC, keyword) AS INT) AS rank"
+    return weighted.selectExpr("author", rank, "keyword", "articles", "weight").where(F.col("rank") <= top)

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bylines.operators.facts import explode_authors
 from bylines.operators.order import order_statistics
-from bylines.operators.scoring import RULES, ScoreRules, author_totals, cohort_mean, trust_score_sql
+from bylines.operators.scoring import (
+    RULES,
+    ScoreRules,
+    author_totals,
+    cohort_mean,
+    distinct_scores,
+    trust_score_sql,
+)
 from bylines.session import materialize
 
 
@@ -109,3 +118,71 @@ def trust_score_rule_trial(facts: DataFrame, rule_sets: Mapping[str, ScoreRules
     listed = scored.select("author", F.array(*scores).alias("scores"))
     return (listed.select("author", F.col("scores")[0]["score"].alias("now"), F.explode("scores").alias("trial"))
             .selectExpr("trial.rule_set", "author", "trial.score", "trial.score - now AS change"))
+
+
+#: Values to try for each rule when the rules are fitted to scores given by hand.
+FIT_CANDIDATES = {"low_band": (1, 2), "high_band": (2, 3, 4), "low_penalty": (20, 30, 40, 50), "high_penalty": (0, 15, 30),
+                  "cohort_minimum": (5, 10, 20), "step": (0, 5, 10, 20)}
+
+
+def trust_score_rule_fit(facts: DataFrame, scores: DataFrame,
+                         candidates: Mapping[str, Sequence[float]] = FIT_CANDIDATES) -> DataFrame:
+    """How far the trust scores under every combination of rule values are from given scores.
+
+    ``scores`` has ``author, score``.  Distinct finite scores of bylines with
+    facts are compared; without any, ``error`` (the root of the mean squared
+    difference) and ``best`` are null.  ``best`` combinations have the lowest
+    error, ties included.  Combinations whose high band isn't above the low
+    one, or whose high penalty exceeds the low one, are left out.
+
+    A score depends only on which bands a mean link count lies between and on
+    which side of each cohort's mean a count lies.  Pairs are first added up by
+    these, so the combinations meet a few sums however many pairs there are.
+    """
+    totals = materialize(author_totals(facts))
+    minimums = sorted(set(candidates["cohort_minimum"]))
+    bands = sorted({float(band) for name in ("low_band", "high_band") for band in candidates[name]})
+    pairs = distinct_scores(scores).where("abs(score) < double('Infinity')").join(totals, "author")
+    for minimum in minimums:
+        pairs = pairs.withColumn(f"mean_{minimum}", cohort_mean(totals, minimum))
+    sides = F.array(*[F.signum(F.col("articles") - F.col(f"mean_{minimum}")) for minimum in minimums])
+    between = " + ".join(f"int(avg_links >= {band!r}D)" for band in bands)
+    sums = (pairs.groupBy(sides.alias("sides"), F.expr(between).alias("between"))
+            .agg(F.min("avg_links").alias("avg_links"), F.count("*").alias("n"), F.sum("score").alias("s"),
+                 F.sum(F.col("score") * F.col("score")).alias("squares")))
+
+    names = [field.name for field in fields(ScoreRules)]
+    tried = [values for values in product(*(candidates[name] for name in names))
+             if values[1] > values[0] and values[3] <= values[2]]
+    rows = [(i, minimums.index(values[4]), *map(float, values[:4]), int(values[4]), float(values[5])) for i, values in enumerate(tried)]
+    combinations = facts.sparkSession.createDataFrame(
+        rows, "i int, side int, low_band double, high_band double, low_penalty double, high_penalty double, "
+              "cohort_minimum long, step double")
+    score = trust_score_sql("avg_links", "sides[side]", "0", ScoreRules(*names[:4], step="step"))
+    errors = (sums.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(len(tried) - 1)))).join(combinations, "i")
+              .selectExpr("i", "n", "s", "squares", f"{score} AS score")
+              .groupBy("i").agg(F.expr("sqrt(greatest(sum(squares - 2 * score * s + n * score * score), 0) / sum(n)) AS error")))
+    return combinations.join(errors, "i", "left").selectExpr(
+        *names, "error", "error <= min(error) OVER () * (1 + 1e-9D) AS best")
+
+
+def article_trust_at_publication(features: DataFrame, rules: ScoreRules = RULES) -> DataFrame:
+    """``article_id, bylines, rated, trust, lowest``: what an article's bylines had earned before its month.
+
+    ``features`` are the narrow rows of valid articles; rows that share an
+    ``article_id`` give one.  ``trust`` is the mean and ``lowest`` the smallest
+    trust score of its distinct bylines at the end of their latest earlier
+    month with articles; ``rated`` counts those that had one.
+
+    Every byline of an article has a row in the score history for the
+    article's own month, and the score it had earned is that of the row before.
+    """
+    earned = trust_score_history(explode_authors(features), rules).selectExpr(
+        "author", "month", "score - change AS earned")
+    named = (features.selectExpr("article_id", "trunc(CAST(ts AS DATE), 'MM') AS month",
+                                 "array_distinct(filter(authors, a -> a IS NOT NULL)) AS authors")
+             .dropDuplicates(["article_id"])
+             .select("article_id", "month", F.explode_outer("authors").alias("author")))
+    return named.join(earned, ["author", "month"], "left").groupBy("article_id").agg(
+        F.count("author").alias("bylines"), F.count("earned").alias("rated"),
+        F.avg("earned").alias("trust"), F.min("earned").alias("lowest"))

@@ -35,6 +35,7 @@ class ScoreRules:
     to below ``high_band`` loses ``high_penalty``.  The cohort is every byline
     with more than ``cohort_minimum`` articles, but fewer than the largest
     count; ``step`` is what the comparison with its mean moves a score by.
+    Values other than the minimum may be names of columns that hold them.
     """
 
     low_band: float = 1.0
@@ -53,8 +54,8 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
     return scores.select("author", "score").distinct()
 
 
-def _double(value: float) -> str:
-    return f"CAST({float(value)!r} AS DOUBLE)"
+def _double(value: float | str) -> str:
+    return f"CAST({value if isinstance(value, str) else repr(float(value))} AS DOUBLE)"
 
 
 def link_penalty_sql(avg_links: str, rules: ScoreRules = RULES) -> str:

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
-TABLES = ("news_articles", "archive_articles", "profile_store", "author_scores")
+TABLES = ("news_articles", "archive_articles", "article_feed", "profile_store", "author_scores")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -42,6 +42,11 @@ CASES = {
                                     jobs.AUTHOR_PROFILES_BY_NAME_KEY_SQL),
     "profile_store_merge_variants": (jobs.profile_store_merge_variants,
                                      jobs.PROFILE_STORE_MERGE_VARIANTS_SQL),
+    "trust_score_rule_fit": (jobs.trust_score_rule_fit, jobs.TRUST_SCORE_RULE_FIT_SQL),
+    "article_trust_at_publication": (jobs.article_trust_at_publication, jobs.ARTICLE_TRUST_AT_PUBLICATION_SQL),
+    "author_topics": (jobs.author_topics, jobs.AUTHOR_TOPICS_SQL),
+    "article_collection": (jobs.article_collection, jobs.ARTICLE_COLLECTION_SQL),
+    "article_revisions": (jobs.article_revisions, jobs.ARTICLE_REVISIONS_SQL),
     "distinct_scores": (jobs.distinct_scores, jobs.DISTINCT_SCORES_SQL),
     "score_link_penalty": (jobs.score_link_penalty, jobs.SCORE_LINK_PENALTY_SQL),
     "score_volume_adjust": (jobs.score_volume_adjust, jobs.SCORE_VOLUME_ADJUST_SQL),
