@@ -75,13 +75,18 @@ def text_statistics(text: str) -> tuple[int, ...]:
 
 
 @F.arrow_udf(STATISTICS)
-def _statistics(texts: pa.Array) -> pa.Array:
+def _count_statistics(texts: pa.Array) -> pa.Array:
     rows: Iterable = (text_statistics(text.as_py() or "") for text in texts)
     columns = np.array(list(rows), np.int64).reshape(-1, len(STATISTICS)).T
     return pa.StructArray.from_arrays([pa.array(column) for column in columns],
                                       names=STATISTICS.names)
 
 
+#: Not repeatable in the optimiser's eyes, so that a filter on the statistics
+#: doesn't work them out once more below.
+_statistics = _count_statistics.asNondeterministic()
+
+
 def measures(stats: Column) -> dict[str, Column]:
     """The shares and means that the adaptive thresholds judge."""
     words = F.greatest(stats["n_words"], F.lit(1))
@@ -145,7 +150,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass every rule, columns unchanged."""
-    return judge(docs).where("kept").select(*docs.columns)
+    rows = docs.select("text", "lang", "source", F.struct("*").alias("row"))
+    return judge(rows).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
