@@ -7,8 +7,12 @@ window holds all of it and resembles it enough for MinHash to meet it.
 Containment is then verified exactly on shingles.
 
 A bitmap of fixed size, filled from all items, tells each task which shingles
-can matter at all.  It lets nothing slip through; a larger benchmark only
-makes it less selective.
+can matter at all.  Windows are hashed by these alone, so that they resemble an
+item however much else they hold.  The bitmap lets nothing slip through; a
+larger benchmark only makes it less selective.
+
+The size of an item counts every shingle, and for one that repeats itself also
+without the repeats, since a document may hold it either way.
 """
 
 from __future__ import annotations
@@ -55,16 +59,17 @@ def window_keys(shingles: np.ndarray, size: int) -> np.ndarray:
 
 
 @F.arrow_udf(T.StructType([T.StructField("shingles", _ARRAY), T.StructField("keys", _ARRAY),
-                           T.StructField("size", T.IntegerType())]))
+                           T.StructField("sizes", T.ArrayType(T.IntegerType()))]))
 def _item_index(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts:
-        shingles = np.unique(shingle_hashes(word_hashes(text.as_py())))
-        size = size_class(len(shingles))
-        keys = window_keys(shingles, size) if len(shingles) else shingles
-        rows.append({"shingles": shingles.view(np.int64), "keys": keys.view(np.int64), "size": size})
+        every = shingle_hashes(word_hashes(text.as_py()))
+        shingles = np.unique(every)
+        sizes = range(size_class(len(shingles)), size_class(len(every)) + 1) if len(every) else ()
+        keys = np.concatenate([window_keys(shingles, size) for size in sizes]) if sizes else shingles
+        rows.append({"shingles": shingles.view(np.int64), "keys": keys.view(np.int64), "sizes": list(sizes)})
     return pa.array(rows, pa.struct([("shingles", pa.list_(pa.int64())),
-                                     ("keys", pa.list_(pa.int64())), ("size", pa.int32())]))
+                                     ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))]))
 
 
 def _bitmap(values: DataFrame) -> np.ndarray:
@@ -89,10 +94,11 @@ def _matching_windows(shingles: np.ndarray, sizes: list[int], known: np.ndarray,
         ends = np.minimum(starts + 2 * step, len(shingles))
         for at in np.flatnonzero(before[ends] - before[np.minimum(starts, len(shingles))] >= least):
             window = slice(starts[at], ends[at])
-            keys = window_keys(shingles[window], size)
+            shared = np.unique(shingles[window][hit[window]])
+            keys = window_keys(shared, size)
             keys = keys[known_keys[_bit(keys)]]
             if len(keys):
-                found.append({"hits": np.unique(shingles[window][hit[window]]).view(np.int64),
+                found.append({"hits": shared.view(np.int64),
                               "keys": keys.view(np.int64)})
     return found
 
@@ -111,7 +117,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: Column | str = "doc_id
                                        _item_index(F.col(text)).alias("index"))
                           .select("item_id", "index.*").where("size(shingles) > 0")
                           .withColumn("_item", F.monotonically_increasing_id()))
-    sizes = sorted(row["size"] for row in indexed.select("size").distinct().collect())
+    sizes = sorted(row["size"] for row in indexed.select(F.explode("sizes").alias("size")).distinct().collect())
     known = _bitmap(indexed.select(F.explode("shingles")))
     known_keys = _bitmap(indexed.select(F.explode("keys")))
 
