@@ -122,17 +122,22 @@ def drop_common_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS, batches: in
 
     dropped = (lines.join(runs.common(), _KEY).groupBy("_id", "_text")
                .agg(F.collect_set("_at").alias("_dropped")))
-    joined = docs.withColumns({"_own_id": F.col(doc_id), "_own_text": F.xxhash64(text)}).join(
-        dropped, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_text") == F.col("_text")), "left")
+    # Helper columns start with more underscores than any column of the documents.
+    mark = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in docs.columns))
+    own_id, own_text, its_id, its_text, gone, lines_of = helpers = [
+        mark + name for name in ("own_id", "own_text", "id", "text", "dropped", "lines")]
+    joined = docs.withColumns({own_id: F.col(doc_id), own_text: F.xxhash64(text)}).join(
+        dropped.toDF(its_id, its_text, gone),
+        F.col(own_id).eqNullSafe(F.col(its_id)) & (F.col(own_text) == F.col(its_text)), "left")
     # The lines are a column of their own, so that a text is split once and not once a line.
-    split = joined.withColumn("_lines", split_lines(F.col(text)))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    kept = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n"))
+    split = joined.withColumn(lines_of, split_lines(F.col(text)))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines_of) - 1), gone)
+    kept = F.when(F.col(gone).isNull(), F.col(text)).otherwise(
+        F.array_join(F.transform(left, lambda at: F.get(lines_of, at)), "\n"))
     return (split.withColumns({
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dropped": F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("long"), text: kept})
-        .drop("_own_id", "_own_text", "_id", "_text", "_dropped", "_lines"))
+        "n_lines": F.size(lines_of).cast("long"),
+        "n_dropped": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"), text: kept})
+        .drop(*helpers))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
