@@ -1,9 +1,9 @@
-"""Near copies: a Jaccard join of word shingles through a MinHash LSH forest.
+"""Near copies: a Jaccard join of word shingles through MinHash bands.
 
-Every text gets a signature per tree.  Two texts meet when a prefix of their
-signatures agrees in some tree; the prefix is shortened from its full length
-until pairs at the similarity sought meet with the target probability.  Texts
-that meet form families, and within a family every pair is verified exactly,
+Every text gets a short signature in each of a fixed number of bands.  Two texts
+meet when they agree in some band; the signatures have the greatest length at
+which pairs of the similarity sought still meet with the target probability,
+worked out in advance.  Texts that meet form families, and within a family every pair is verified exactly,
 block against block, without ever writing out pairs: the blocks yield link
 counts and the groups that the links form.
 
