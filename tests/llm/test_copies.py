@@ -2,15 +2,11 @@
 
 import random
 
-import numpy as np
-
-from bylines.llm import repeated_passages as passages
 from bylines.llm.components import connected_components
 from bylines.llm.decontamination import drop_contaminated, find_items
 from bylines.llm.near_copies import keep_one_of_each_group, near_copy_groups, prefix_length
 from bylines.llm.repeated_passages import repeated_passages
 from bylines.llm.sharding import assign_shards
-from bylines.llm.shingles import hash_functions, text_shingles
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -83,14 +79,45 @@ def test_near_copies_of_repeated_passages_are_linked(spark):
     assert rows == {i: i - i % 4 for i in range(80) if i % 4 < 3 or i // 4 % 2}
 
 
-def test_all_paragraphs_with_equal_keys_are_compared():
-    sets = np.sort(np.random.default_rng(5).integers(0, 10**9, (60, passages._SHINGLES)), 1)
-    sets[40] = sets[59] = sets[3]
-    sets[59, 5] += 1
-    sizes = np.full(60, passages._SHINGLES)
-    group = passages.similar_groups(np.zeros(60, int), sets, sizes, 0.8)
-    assert {i: int(to) for i, to in enumerate(group) if i != to} == {40: 3, 59: 3}
-    assert (passages.similar_groups(np.arange(60), sets, sizes, 0.8) == np.arange(60)).all()
+def test_edited_copies_of_short_passages_are_found(spark):
+    """One word in the middle of each shared passage differs, which leaves it at least 0.8 similar."""
+    lengths = [50, 55, 60, 70, 85, 100] * 10
+    texts = []
+    for i, length in enumerate(lengths):
+        words = prose(1000 + i, length).split()
+        other = [*words[:length // 2], "changed", *words[length // 2 + 1:]]
+        texts += [f"{prose(2000 + 4 * i + k, 70)} before{k} {' '.join(own)} after{k} {prose(2002 + 4 * i + k, 70)}"
+                  for k, own in enumerate((words, other))]
+    rows = [row for row in repeated_passages(documents(spark, texts)).collect() if row["removed"]]
+    found = {row["doc_id"]: row for row in rows}
+    assert len(rows) == len(found) and set(found) == set(range(1, 2 * len(lengths), 2))
+    for i, row in found.items():
+        assert row["kept_in"] == i - 1
+        assert len(texts[i][row["start"]:row["end"]].split()) == lengths[i // 2]
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    """Documents are made of a few parts of 10 to 60 words that others may hold too."""
+    pick = random.Random(8)
+    parts = [prose(3000 + i, 10 + i) for i in range(51)]
+    texts = [" ".join([prose(4000 + i, 20), *pick.sample(parts, 2), prose(5000 + i, 20)]) for i in range(80)]
+    runs = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k in range(len(words) - 24):
+            runs.setdefault(tuple(words[k:k + 25]), set()).add(i)
+    shared = {i for holders in runs.values() if len(holders) > 1 for i in holders}
+    assert {row["doc_id"] for row in repeated_passages(documents(spark, texts)).collect()} == shared
+
+
+def test_passages_of_unusual_tables(spark):
+    text = prose(7, 60)
+    docs = documents(spark, [text, text, text], [(1, text, None, None, None), (None, text, None, None, None)])
+    for name in ("text_key", "home", "part", "own", "node", "band"):
+        docs = docs.withColumn(name, docs["source"])
+    rows = sorted(repeated_passages(docs).collect())
+    assert [tuple(row) for row in rows] == [(i, 0, len(text), 0, i > 0) for i in range(3)]
+    assert repeated_passages(docs.limit(0)).count() == 0
 
 
 def test_items_are_found_inside_long_documents(spark):
@@ -115,20 +142,3 @@ def test_shards_balance_bytes_and_number_documents_without_gaps(spark):
         slots = sorted(row["slot"] for row in rows if row["shard"] == shard)
         assert slots == list(range(len(slots)))
     assert assign_shards(documents(spark, [])).count() == 0
-
-
-def test_similar_paragraphs_differ_in_few_bits():
-    rng = np.random.default_rng(3)
-    words = [f"w{n}" for n in rng.integers(0, 40, 400)]
-    functions = hash_functions(2)
-    texts = [" ".join(words[shift:]) for shift in range(6)] + [" ".join(words[:200] + ["x"] + words[201:]), "short"]
-    found = []
-    for text in texts:
-        start, end, node, low, high, bands = passages.text_paragraphs(text, functions)
-        assert {column.dtype for column in (node, low, high, bands)} == {np.dtype(np.uint64)}
-        found += [(set(text_shingles(text[a:b]).tolist()), int(x) | int(y) << 64)
-                  for a, b, x, y in zip(start, end, low, high, strict=True)]
-    assert len(found) > 100
-    for one, bits in found:
-        for other, others in found:
-            assert (bits ^ others).bit_count() <= len(one ^ other)
