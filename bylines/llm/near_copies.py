@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,14 +174,25 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, doc_id: st
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near copies of a row with a smaller id, columns unchanged.
+    """One row of ``docs`` for each group of near copies, columns unchanged.
 
-    Rows without an id stay.
+    The row with the smallest id stays; of several texts with that id one
+    stays, and of repeated rows one.  Rows without an id stay.
     """
-    key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    copies = (near_copy_groups(docs).where("doc_id != group_id")
-              .select(F.col("doc_id").alias("_copy"), F.col("text_key").alias("_key")))
-    return docs.join(copies, (docs["doc_id"] == F.col("_copy")) & (key == F.col("_key")), "left_anti")
+    rows = (near_copy_groups(docs).where("doc_id IS NOT NULL").groupBy("group_id", "doc_id", "text_key")
+            .agg(F.count("*").alias("n")))
+    first = F.min("text_key").over(Window.partitionBy("group_id", "doc_id"))
+    stays = (F.col("doc_id") == F.col("group_id")) & (F.col("text_key") == first)
+    others = materialize(rows.withColumn("stays", stays).where("NOT stays OR n > 1").select("doc_id", "text_key", "stays"))
+    repeated = others.where("stays")
+
+    def among(found: DataFrame):
+        return ((docs["doc_id"] == found["doc_id"])
+                & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["text_key"]))
+
+    # Rows that occur several times are few: only they are looked at together.
+    return docs.join(others, among(others), "left_anti").union(
+        docs.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,18 @@ def test_one_of_each_group_stays(spark):
     assert near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    text = prose(1, 100)
+    again = [(i, text if i < 4 else prose(i, 90), "en", "s0", 1) for i in (0, 0, 1, 5, 5)]
+    texts = [text, edited(text, 3, 1), prose(2, 100), *(prose(10 + i, 70) for i in range(2)), prose(5, 90)]
+    docs = documents(spark, texts, [*again, (0, edited(text, 4, 1), "en", "s0", 1), (None, text, "en", "s0", 1)])
+    for name in ("text_key", "stays", "group_id", "n"):
+        docs = docs.withColumn(name, docs["source"])
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(-1 if row["doc_id"] is None else row["doc_id"] for row in kept.collect()) == [-1, 0, 2, 3, 4, 5]
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert prefix_length(recall=0.5) > prefix_length(recall=0.999) >= 1
     assert prefix_length(similarity=0.95) > prefix_length(similarity=0.8)
