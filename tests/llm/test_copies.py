@@ -2,9 +2,14 @@
 
 import random
 
+import numpy as np
+import pytest
+
+from bylines.llm import near_copies
 from bylines.llm.components import connected_components
 from bylines.llm.decontamination import drop_contaminated, find_items
-from bylines.llm.near_copies import keep_one_of_each_group, near_copy_groups, prefix_length
+from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, keep_one_of_each_group,
+                                     near_copy_groups, shortest_prefix)
 from bylines.llm.repeated_passages import repeated_passages
 from bylines.llm.sharding import assign_shards
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -22,7 +27,9 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
-def test_links_and_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block_texts", [1_000, 5])
+def test_links_and_groups_equal_brute_force(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block_texts)
     texts = [edited(prose(g, 120), 10 * g + i, i % 4) for g in range(6) for i in range(12)] + [prose(50 + i, 90) for i in range(20)]
     got = {row["doc_id"]: row for row in near_copy_groups(documents(spark, texts)).collect()}
     sets = [shingles(text) for text in texts]
@@ -55,8 +62,27 @@ def test_one_of_repeated_rows_stays(spark):
 
 
 def test_prefixes_shorten_until_the_recall_is_reached():
-    assert prefix_length(recall=0.5) > prefix_length(recall=0.999) >= 1
-    assert prefix_length(similarity=0.95) > prefix_length(similarity=0.8)
+    assert shortest_prefix(recall=0.5) > shortest_prefix(recall=0.999) >= 1
+    assert shortest_prefix(similarity=0.95) > shortest_prefix(similarity=0.8)
+    alike, unlike = np.zeros(101), np.zeros(101)
+    alike[98], unlike[80] = 500, 500
+    assert estimated_recall(alike, 8) > 0.9999 > 0.99 > estimated_recall(unlike, 8)
+    assert estimated_recall(unlike, 6) > estimated_recall(unlike, 7) > estimated_recall(unlike, 8)
+    assert estimated_recall(np.zeros(101), 8) == 0
+
+
+def test_every_pair_that_meets_is_compared_once():
+    pick = np.random.default_rng(1)
+    labels = pick.integers(0, 3, (40, TREES, 8)).astype(np.uint8).view(">u8").astype(np.uint64)[:, :, 0]
+    times = np.zeros((40, 40), int)
+    for length in (8, 7, 6, 5, 4):
+        prefixes = labels >> np.uint64(8 * (8 - length))
+        for tree in range(TREES):
+            meet = prefixes[:, tree][:, None] == prefixes[:, tree][None, :]
+            times += meet & first_meetings(labels, labels, tree, length)
+    met = ((labels >> np.uint64(32))[:, None] == (labels >> np.uint64(32))[None, :]).any(2)
+    np.fill_diagonal(times, 1)
+    assert (times == met).all() and 40 < met.sum() < 1600
 
 
 def test_components_equal_union_find(spark):
