@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bylines.llm.components import connected_components
-from bylines.llm.shingles import SIMILARITY, hash_functions, minhash, mix, text_shingles
+from bylines.llm.shingles import SIMILARITY, hash_functions, mix, text_shingles
 from bylines.llm.tables import written
 from bylines.session import materialize
 
@@ -66,15 +66,24 @@ def estimated_recall(links: np.ndarray, length: int) -> float:
     return float(links.sum() / expected) if expected else 0.0
 
 
-def forest_labels(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The label of a text in each tree, with the first MinHash in the highest byte."""
-    places = (mix(minhash(shingles, functions)) >> np.uint64(56)).astype(np.uint8)
+def forest_labels(shingles: np.ndarray) -> np.ndarray:
+    """The label of a text in each tree, with the first MinHash in the highest byte.
+
+    MinHashes have 32 bits here: only a byte of each is kept, and they are
+    worked out several times faster than those of 64 bits.
+    """
+    least = np.full((TREES * LABEL_LENGTH, 1), np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(shingles), 512):
+        values = _FACTORS * shingles[start:start + 512].astype(np.uint32)
+        values += _OFFSETS
+        np.minimum(least, values.min(1, keepdims=True), out=least)
+    places = (mix(least[:, 0].astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
     return places.view(">u8").astype(np.uint64)
 
 
 _SIGNED = T.StructType([T.StructField("node", T.LongType()), T.StructField("shingles", T.LongType()),
                         T.StructField("labels", T.ArrayType(T.LongType()))])
-_FUNCTIONS = hash_functions(TREES * LABEL_LENGTH)
+_FACTORS, _OFFSETS = (part.astype(np.uint32)[:, None] for part in hash_functions(TREES * LABEL_LENGTH))
 
 
 @F.arrow_udf(_SIGNED)
@@ -82,7 +91,7 @@ def _signed(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts:
         shingles = text_shingles(text.as_py())
-        labels = forest_labels(shingles, _FUNCTIONS) if len(shingles) else shingles
+        labels = forest_labels(shingles) if len(shingles) else shingles
         node = np.uint64(xxhash.xxh64_intdigest(shingles.tobytes())).view(np.int64)
         rows.append({"node": int(node), "shingles": len(shingles), "labels": labels.view(np.int64)})
     return pa.array(rows, pa.struct([("node", pa.int64()), ("shingles", pa.int64()), ("labels", pa.list_(pa.int64()))]))

@@ -8,7 +8,7 @@ import pytest
 from bylines.llm import near_copies
 from bylines.llm.components import connected_components
 from bylines.llm.decontamination import drop_contaminated, find_items
-from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, keep_one_of_each_group,
+from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, forest_labels, keep_one_of_each_group,
                                      near_copy_groups, shortest_prefix)
 from bylines.llm.repeated_passages import repeated_passages
 from bylines.llm.sharding import assign_shards
@@ -71,6 +71,17 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert estimated_recall(np.zeros(101), 8) == 0
 
 
+def test_labels_begin_alike_as_often_as_texts_are_similar():
+    pick = np.random.default_rng(3)
+    for common, own, similarity in ((160, 20, 0.8), (120, 60, 0.5)):
+        alike = []
+        for _ in range(400):
+            hashes = pick.integers(0, 2**63, common + 2 * own, dtype=np.uint64)
+            one, other = (forest_labels(part) >> np.uint64(56) for part in (hashes[:-own], np.delete(hashes, slice(own))))
+            alike.append(one == other)
+        assert abs(np.mean(alike) - similarity) < 0.02
+
+
 def test_every_pair_that_meets_is_compared_once():
     pick = np.random.default_rng(1)
     labels = pick.integers(0, 3, (40, TREES, 8)).astype(np.uint8).view(">u8").astype(np.uint64)[:, :, 0]
