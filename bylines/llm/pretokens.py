@@ -1,11 +1,14 @@
-"""Splitting texts into pre-tokens, and totals over them."""
+"""Splitting texts into pre-tokens, totals over them, and token ids by merge ranks."""
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import regex
+import tiktoken
 
 #: The split pattern of the byte-level vocabularies: contractions, runs of
 #: letters, digits or other signs with one space before them, white space.
@@ -22,6 +25,8 @@ find_pretokens = regex.compile(
 #: Characters of text split at a time, and pre-tokens remembered per worker.
 SLICE_CHARS = 1_000_000
 MEMO_SIZE = 200_000
+#: Texts from this length on are split here: the encoder fails on very long runs of white space.
+LONG_TEXT = 100_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -70,3 +75,23 @@ class PretokenMemo:
                 yield self._combine(map(self._known.__getitem__, pieces))
             if len(self._known) > self._size:
                 self._known.clear()
+
+
+class RankEncoding:
+    """Token ids of texts of any length, by the ranks that the order of ``tokens`` gives."""
+
+    def __init__(self, tokens: Iterable[bytes]):
+        self._ranks = {token: rank for rank, token in enumerate(tokens)}
+        self._encode = self._encoder(PATTERN)
+
+    def _encoder(self, pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}).encode_ordinary
+
+    @functools.cached_property
+    def _encode_pretoken(self) -> Callable[[str], list[int]]:
+        return self._encoder("(?s).+")
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_TEXT:
+            return self._encode(text)
+        return list(chain.from_iterable(map(self._encode_pretoken, find_pretokens(text))))

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,15 +41,18 @@ LEAST_SURROUNDINGS = 5
 #: Characters on either side of a value that are its surroundings.
 SURROUNDING = 300
 LONGEST_WORD = 24
+#: Letters of a value in which words are looked up at a time.
+STRETCH = 200
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                      r"([A-Za-z0-9+/_.=-]+)", re.ASCII | re.IGNORECASE)
 _LEAST_ASSIGNED = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|[a-z]+[_-]?key)"""
+_CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?<![a-z])[a-z]+[_-]?key)"""
                       r"""["']?\s{0,4}(?:[:=]|\bis\b)\s{0,4}["']?([^\s"'<>]{6,})""",
                       re.ASCII | re.IGNORECASE)
+_find_letters = regex.compile(r"\p{L}{3,}").findall
 _CLOSING = ".,;:)]}"
 #: A text without any of these has no assignment and no credential context.
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
@@ -204,11 +208,20 @@ def _plain(value: str) -> str:
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def _possible_words(values: pa.Array) -> pa.Array:
-    """All parts of a value that can be words."""
-    return pa.array([list({plain[start:end] for plain in [_plain(value)] for start in range(len(plain) - 2)
-                           for end in range(start + 3, min(start + LONGEST_WORD, len(plain)) + 1)
-                           if plain[start:end].isalpha()}) for value in values.to_pylist()], pa.list_(pa.string()))
+def _letter_runs(values: pa.Array) -> pa.Array:
+    """The letters of each value in stretches that overlap by a word, so that no word is cut."""
+    return pa.array([[run[start:start + STRETCH + LONGEST_WORD - 1]
+                      for run in _find_letters(_plain(value)) for start in range(0, len(run) - 2, STRETCH)]
+                     for value in values.to_pylist()], pa.list_(pa.string()))
+
+
+def _possible_words(values: DataFrame) -> DataFrame:
+    """``value_key, word`` for all parts of the values that can be words, one row at a time."""
+    runs = values.select("value_key", F.explode(_letter_runs("value")).alias("run"))
+    rests = (runs.select("value_key", "run", F.explode(F.sequence(F.lit(1), F.length("run") - 2)).alias("start"))
+             .select("value_key", F.substring("run", F.col("start"), F.lit(LONGEST_WORD)).alias("rest")))
+    return (rests.select("value_key", "rest", F.explode(F.sequence(F.lit(3), F.length("rest"))).alias("letters"))
+            .select("value_key", F.substring("rest", F.lit(1), F.col("letters")).alias("word")))
 
 
 @F.arrow_udf(T.BooleanType())
@@ -221,11 +234,10 @@ def _secrets(found: DataFrame) -> DataFrame:
     """``_secret_row, _secrets``: the expensive values of each row that has some."""
     guesses = (found.select("_row", F.explode("spans").alias("span")).where("span.kind = 'guess'")
                .select("_row", F.col("span.value").alias("value")).distinct())
-    values = guesses.select("value").distinct()
-    known = (values.select("value", F.explode(_possible_words("value")).alias("word"))
-             .join(common_words(found), "word").groupBy("value")
-             .agg(F.collect_list(F.struct("word", "rank")).alias("words")))
-    secret = values.join(known, "value", "left").where(_expensive("value", "words")).select("value")
+    values = guesses.select("value").distinct().withColumn("value_key", F.xxhash64("value"))
+    known = (_possible_words(values).join(common_words(found), "word").groupBy("value_key")
+             .agg(F.collect_set(F.struct("word", "rank")).alias("words")))
+    secret = values.join(known, "value_key", "left").where(_expensive("value", "words")).select("value")
     return (guesses.join(secret, "value").groupBy(F.col("_row").alias("_secret_row"))
             .agg(F.collect_set("value").alias("_secrets")))
 

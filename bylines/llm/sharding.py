@@ -10,10 +10,16 @@ vectors whatever the size of the corpus; documents never leave the executors.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from bylines.llm.byte_bpe import read_ranks
+from bylines.llm.pretokens import RankEncoding, read_bytes, vocabulary_path
 from bylines.session import materialize
 
 SHARDS = 40
@@ -33,6 +39,23 @@ LANE_ROWS = 100_000
 _SIZES = ("size", "tokens", "rows")
 
 
+@functools.lru_cache(maxsize=4)
+def _encoding(vocabulary: bytes) -> RankEncoding:
+    return RankEncoding(read_ranks(vocabulary))
+
+
+def _tokens(text: Column, vocabulary: str) -> Column:
+    """Number of tokens of each text by the ranks of a vocabulary file."""
+    data = read_bytes(vocabulary)
+
+    @F.arrow_udf(T.LongType())
+    def count(texts: pa.Array) -> pa.Array:
+        encode = _encoding(data).encode
+        return pa.array([len(encode(text.as_py())) for text in texts], pa.int64())
+
+    return count(text)
+
+
 def pack(items: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each row of ``items``, a matrix of non-negative size vectors."""
     sizes = items / np.maximum(items.sum(0) / shards, 1e-9)
@@ -44,19 +67,20 @@ def pack(items: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text",
+                  vocabulary: str | None = None) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
     ``slot`` numbers the documents of a shard from 0 without gaps.  Null texts
-    count as empty ones; repeated rows are placed each.
+    count as empty ones; repeated rows are placed each.  Tokens are those of
+    the rank file ``vocabulary`` (default: a byte-level one of ``TOKENIZER_DIR``).
     """
     spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
     measured = materialize(docs.select(
         F.col(doc_id), (F.octet_length(body) + OVERHEAD_BYTES).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"), F.xxhash64(body).alias("_group"),
-        (F.length(body) - F.length(F.replace(body, F.lit(" "), F.lit(""))) + 1).alias("tokens")))
+        _tokens(body, vocabulary or vocabulary_path("byte_bpe_50k.tiktoken")).alias("tokens")))
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     total = measured.agg(*sums).first()
     if not total["rows"]:

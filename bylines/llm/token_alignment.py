@@ -25,12 +25,11 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bylines.functions.names import WHITE_SPACE_CLASS
-from bylines.llm.pretokens import PATTERN, read_bytes, slices, vocabulary_path
+from bylines.llm.pretokens import RankEncoding, read_bytes, slices, vocabulary_path
 from bylines.llm.tables import written
 from bylines.llm.token_counts import byte_letters
 
@@ -102,8 +101,7 @@ class Aligner:
 
     def __init__(self, vocabulary_a: bytes, vocabulary_b: bytes):
         tokens_a = _token_bytes(vocabulary_a)
-        self._a = tiktoken.Encoding("aligned", pat_str=PATTERN, special_tokens={},
-                                    mergeable_ranks={token: i for i, token in enumerate(tokens_a)})
+        self._a = RankEncoding(tokens_a)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=vocabulary_b + _NO_SPACE_BEFORE)
         pieces = [self._b.id_to_piece(i).replace("▁", " ") for i in range(self._b.get_piece_size())]
         self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.encode()
@@ -121,7 +119,7 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the tokens of new words; words that B doesn't spell byte by byte get the number -1."""
-        a = [self._a.encode_ordinary(word) for word in words]
+        a = [self._a.encode(word) for word in words]
         b = self._b.encode(words, num_threads=1)
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
         self._chars += sum(map(len, words))

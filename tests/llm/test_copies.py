@@ -10,8 +10,9 @@ from bylines.llm.components import connected_components
 from bylines.llm.decontamination import drop_contaminated, find_items
 from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, forest_labels, keep_one_of_each_group,
                                      near_copy_groups, shortest_prefix)
+from bylines.llm.pretokens import read_bytes, vocabulary_path
 from bylines.llm.repeated_passages import repeated_passages
-from bylines.llm.sharding import assign_shards
+from bylines.llm.sharding import _encoding, assign_shards
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -191,3 +192,15 @@ def test_shards_balance_bytes_and_number_documents_without_gaps(spark):
         slots = sorted(row["slot"] for row in rows if row["shard"] == shard)
         assert slots == list(range(len(slots)))
     assert assign_shards(documents(spark, [])).count() == 0
+
+
+def test_shards_balance_tokens_of_texts_without_spaces(spark):
+    """Half of the texts have many tokens for their bytes; no space tells how many."""
+    pick = random.Random(4)
+    texts = ["".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(80 + i % 50)) for i in range(800)]
+    texts += [prose(i, 30 + i % 20) for i in range(800)]
+    encoding = _encoding(read_bytes(vocabulary_path("byte_bpe_50k.tiktoken")))
+    rows = assign_shards(documents(spark, texts), shards=4).collect()
+    tokens = [sum(len(encoding.encode(texts[row["doc_id"]])) for row in rows if row["shard"] == shard)
+              for shard in range(4)]
+    assert max(tokens) < 1.05 * min(tokens)

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from bylines.llm.byte_bpe import decode, encode, read_ranks
-from bylines.llm.pretokens import PATTERN, vocabulary_path
+from bylines.llm.pretokens import LONG_TEXT, PATTERN, RankEncoding, read_bytes, vocabulary_path
 from bylines.llm.token_counts import token_count
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -51,3 +51,13 @@ def test_ranks_with_gaps_are_refused():
 def test_an_empty_table_has_no_counts(spark):
     path = vocabulary_path("byte_bpe_50k.json", os.environ["TOKENIZER_DIR"])
     assert documents(spark, []).select(token_count("text", path)).count() == 0
+
+
+def test_long_texts_have_the_ids_of_short_ones():
+    data = read_bytes(vocabulary_path("byte_bpe_50k.tiktoken"))
+    encoding = RankEncoding(read_ranks(data))
+    for text in (f"a{' ' * 1_000_000}b", "\n" * 1_000_000):
+        assert len(encoding.encode(text)) > 1_000
+    text = "".join(f"{one or ''} \x1c it's 2024\n\n  - 漢字 " for one in ODD_TEXTS)
+    assert len(text) > LONG_TEXT
+    assert encoding.encode(text) == encoding._encode(text)
