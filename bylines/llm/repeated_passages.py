@@ -3,14 +3,19 @@
 A shared passage can start anywhere in a text, so every run of
 :data:`PARAGRAPH_WORDS` words counts as a paragraph.  Its band is the MinHash of
 its runs of :data:`BAND_WORDS` words; neighbouring paragraphs mostly have the same
-one, so a text has about one band for every eight words.  One band is enough for
-full recall: a passage of 50 words or more that keeps a Jaccard similarity of 0.8
-has too few edits to leave no paragraph whole.
-
-Every document is compared with the first one that has the band.  Neighbouring
-matches are joined for as long as the whole passage stays similar.  Connected
-components cluster the passages; each cluster stays in the document with the
-smallest id and is marked for removal in the others.
+one, so a text has about one band for every seven words.  One band is enough to
+meet: a passage that keeps a Jaccard similarity of 0.8 has too few edits to leave
+no paragraph whole.
+
+The first document with a band may hold no more than that of a passage that later
+ones share.  So every run of :data:`LEAST_WORDS` words around a common band is looked
+up as a whole too, and a document is compared with the first one that has the band
+and with the first ones that have its runs.  Passages without such a run in common,
+with one edit and fewer words than that on either side, meet through their bands
+alone; they are missed if all of these stand in earlier documents.  Neighbouring matches are joined for as
+long as the whole passage stays similar.  Connected components cluster the passages;
+each cluster stays in the document with the smallest id and is marked for removal in
+the others.
 """
 
 from __future__ import annotations
@@ -28,8 +33,8 @@ from bylines.llm.shingles import SHINGLE_WORDS, SIMILARITY, fold, shingle_hashes
 from bylines.llm.tables import written
 
 #: Words of a paragraph, and of the runs whose least hash is its band.
-PARAGRAPH_WORDS = 24
-BAND_WORDS = 10
+PARAGRAPH_WORDS = 20
+BAND_WORDS = 8
 #: Shorter passages are not reported.
 LEAST_WORDS = 25
 #: Words on either side of a common band in which its passage can begin and end.
@@ -46,26 +51,49 @@ _SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("en
 _LINK = "text_key long, start int, end int, home_key long, home_start int, home_end int"
 
 
+def _band_places(runs: np.ndarray) -> np.ndarray:
+    """The word at which the band of each paragraph stands, from the runs of a text."""
+    if not len(runs):
+        return np.zeros(0, np.int64)
+    paragraphs = np.lib.stride_tricks.sliding_window_view(runs, min(PARAGRAPH_WORDS - BAND_WORDS + 1, len(runs)))
+    return paragraphs.argmin(1) + np.arange(len(paragraphs))
+
+
 def paragraph_bands(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different bands of a text's paragraphs, and the word at which each stands."""
     runs = shingle_hashes(words, BAND_WORDS)
-    if not len(runs):
-        return runs, np.zeros(0, np.int64)
-    paragraphs = np.lib.stride_tricks.sliding_window_view(runs, min(PARAGRAPH_WORDS - BAND_WORDS + 1, len(runs)))
-    places = np.unique(paragraphs.argmin(1) + np.arange(len(paragraphs)))
+    places = np.unique(_band_places(runs))
     return runs[places], places
 
 
-@F.arrow_udf(T.ArrayType(_BAND))
-def _bands(texts: pa.Array) -> pa.Array:
-    found = [paragraph_bands(word_hashes(text.as_py())) for text in texts]
+def whole_runs(words: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the runs of :data:`LEAST_WORDS` words that begin with a
+    paragraph whose band stands at one of the ``shared`` words."""
+    runs = shingle_hashes(words, LEAST_WORDS)
+    first = np.flatnonzero(np.isin(_band_places(shingle_hashes(words, BAND_WORDS))[:len(runs)], shared))
+    return runs[first], first
+
+
+def _hash_lists(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """A list of :data:`_BAND` for each pair of hashes and words."""
     ends = np.cumsum([0, *(len(places) for _, places in found)])
-    none = paragraph_bands(word_hashes(None))
-    bands, places = (np.concatenate(column) for column in zip(none, *found, strict=True))
-    rows = pa.StructArray.from_arrays([pa.array(bands.view(np.int64)), pa.array(places, pa.int32())], names=_BAND.names)
+    none = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    hashes, places = (np.concatenate(column) for column in zip(none, *found, strict=True))
+    rows = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places, pa.int32())], names=_BAND.names)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
 
+@F.arrow_udf(T.ArrayType(_BAND))
+def _bands(texts: pa.Array) -> pa.Array:
+    return _hash_lists([paragraph_bands(word_hashes(text.as_py())) for text in texts])
+
+
+@F.arrow_udf(T.ArrayType(_BAND))
+def _whole_runs(texts: pa.Array, shared: pa.Array) -> pa.Array:
+    return _hash_lists([whole_runs(word_hashes(text.as_py()), words.values.to_numpy())
+                        for text, words in zip(texts, shared, strict=True)])
+
+
 @F.arrow_udf(T.ArrayType(_PIECE))
 def _pieces(texts: pa.Array, shared: pa.Array) -> pa.Array:
     """The parts of each text around the bands it shares, for each document that has them first."""
@@ -101,7 +129,9 @@ def similar_passages(one: np.ndarray, other: np.ndarray, similarity: float = SIM
     ``one`` and ``other`` are the shingles of the texts in order; ``index`` is
     ``np.unique(other, return_index=True)`` if that is known already.  Equal
     runs are joined with their neighbours while the shingles common to both
-    passages are at least that share of all shingles in them.
+    passages are at least that share of all shingles in them.  Equal runs of
+    :data:`LEAST_WORDS` words are found even if their shingles also stand
+    elsewhere in ``other``.
     """
     values, places = index or np.unique(other, return_index=True)
     if not len(values):
@@ -123,9 +153,30 @@ def similar_passages(one: np.ndarray, other: np.ndarray, similarity: float = SIM
             new = both
             passages.pop()
         passages.append(new)
-    for start, end, other_start, other_end, _ in passages:
-        if end - start + SHINGLE_WORDS - 1 >= LEAST_WORDS:
-            yield start, end + SHINGLE_WORDS - 1, other_start, other_end + SHINGLE_WORDS - 1
+    least = LEAST_WORDS - SHINGLE_WORDS + 1
+    found = [passage[:4] for passage in passages if passage[1] - passage[0] >= least]
+    if len(values) < len(other):
+        found += _other_runs(one, other, least, found)
+    for start, end, other_start, other_end in found:
+        yield start, end + SHINGLE_WORDS - 1, other_start, other_end + SHINGLE_WORDS - 1
+
+
+def _other_runs(one: np.ndarray, other: np.ndarray, least: int,
+                found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Equal runs of ``least`` shingles or more that are not inside the passages ``found``."""
+    runs, places = np.unique(shingle_hashes(other, least), return_index=True)
+    own = shingle_hashes(one, least)
+    if not len(runs) or not len(own):
+        return []
+    at = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
+    new = runs[at] == own
+    for start, end, _, _ in found:
+        new[start:end - least + 1] = False
+    here = np.flatnonzero(new)
+    there = places[at[here]]
+    breaks = np.flatnonzero((np.diff(here) != 1) | (np.diff(there) != 1)) + 1
+    return [(int(a[0]), int(a[-1]) + least, int(b[0]), int(b[-1]) + least)
+            for a, b in zip(np.split(here, breaks), np.split(there, breaks), strict=True) if len(a)]
 
 
 def _compare(similarity: float):
@@ -153,13 +204,29 @@ def _compare(similarity: float):
     return compare
 
 
+def _with_homes(bands: DataFrame) -> DataFrame:
+    """``text_key, home, word, many`` of the hashes that several documents have.
+
+    The first document is the home; ``many`` tells whether more than two places have the hash.
+    """
+    homes = (bands.groupBy("band").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("other"),
+                                       (F.count("*") > 2).alias("many"))
+             .where("home != other").select("band", "home", "many"))
+    return bands.join(homes, "band").select("text_key", "home", "word", "many")
+
+
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
-    """Similar passages of each text and of the first document with the same band."""
+    """Similar passages of each text and of the first documents with the same bands and whole runs."""
     bands = written(texts.select("text_key", "doc_id", F.explode(_bands("text")).alias("one"))
                     .select("text_key", "doc_id", "one.*"), "paragraph-bands")
-    homes = (bands.groupBy("band").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("other"))
-             .where("home != other").select("band", "home"))
-    shared = bands.join(homes, "band").groupBy("text_key").agg(F.collect_list(F.struct("home", "word")).alias("shared"))
+    common = written(_with_homes(bands), "common-bands")
+    # Two documents that have a band alone are compared with each other already.
+    places = common.where("many").groupBy("text_key").agg(F.collect_list("word").alias("words"))
+    runs = written(texts.join(places, "text_key")
+                   .select("text_key", "doc_id", F.explode(_whole_runs("text", "words")).alias("one"))
+                   .select("text_key", "doc_id", "one.*"), "whole-runs")
+    shared = (common.union(_with_homes(runs)).groupBy("text_key")
+              .agg(F.collect_list(F.struct("home", "word")).alias("shared")))
     pieces = written(texts.join(shared, "text_key")
                      .select("text_key", "doc_id", F.explode(_pieces("text", "shared")).alias("one"))
                      .select("text_key", "one.*", (F.col("doc_id") == F.col("one.home")).alias("own")), "shared-pieces")

@@ -11,7 +11,7 @@ from bylines.llm.decontamination import drop_contaminated, find_items
 from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, forest_labels, keep_one_of_each_group,
                                      near_copy_groups, shortest_prefix)
 from bylines.llm.pretokens import read_bytes, vocabulary_path
-from bylines.llm.repeated_passages import repeated_passages
+from bylines.llm.repeated_passages import paragraph_bands, repeated_passages
 from bylines.llm.sharding import _encoding, assign_shards
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -160,6 +160,35 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {row["doc_id"] for row in repeated_passages(documents(spark, texts)).collect()} == shared
 
 
+def test_passages_are_found_whose_parts_stand_in_earlier_documents(spark):
+    """Each earlier document has 24 words of the passage, too few to be reported by themselves."""
+    passage = prose(60, 60)
+    words = passage.split()
+    texts = [f"{prose(6100 + i, 60)} {' '.join(words[i:i + 24])} {prose(6200 + i, 60)}" for i in range(37)]
+    texts += [f"{prose(6300 + i, 50)} {passage} {prose(6400 + i, 50)}" for i in range(3)]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {(row["doc_id"], row["kept_in"]) for row in rows} == {(37, 37), (38, 37), (39, 37)}
+    assert all(texts[row["doc_id"]][row["start"]:row["end"]] == passage for row in rows)
+
+
+def test_passages_with_one_word_more_have_a_common_band():
+    """22 words on either side of the new word keep a passage 0.8 similar."""
+    pick = np.random.default_rng(5)
+    for _ in range(5_000):
+        words = pick.integers(0, 2**63, 244, dtype=np.uint64)
+        one, other = (np.concatenate([words[a:a + 50], words[200:222], new, words[222:], words[a + 50:a + 100]])
+                      for a, new in ((0, words[:0]), (100, words[:1])))
+        assert np.isin(paragraph_bands(one)[0], paragraph_bands(other)[0]).any()
+
+
+def test_passages_whose_phrases_also_stand_before_them_are_found(spark):
+    passage = prose(80, 30)
+    phrase = " ".join(passage.split()[12:18])
+    texts = [f"{prose(81, 40)} {phrase} {prose(82, 5)} {passage} {prose(83, 40)}", f"{prose(84, 40)} {passage} {prose(85, 40)}"]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {texts[row["doc_id"]][row["start"]:row["end"]] for row in rows} == {passage} and len(rows) == 2
+
+
 def test_passages_of_unusual_tables(spark):
     text = prose(7, 60)
     docs = documents(spark, [text, text, text], [(1, text, None, None, None), (None, text, None, None, None)])
