@@ -255,12 +255,12 @@ def _places(spans: DataFrame, similarity: float) -> DataFrame:
 
 
 def _merged(found: DataFrame) -> DataFrame:
-    """Overlapping passages of a document that are kept in the same other one, as one."""
-    own = Window.partitionBy("doc_id", "text_key", "kept_in").orderBy("start", "end")
+    """Overlapping passages of a text that are kept in the same document, as one."""
+    own = Window.partitionBy("text_key", "kept_in").orderBy("start", "end")
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     return (found.withColumn("_new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
             .withColumn("_passage", F.sum("_new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc_id", "text_key", "kept_in", "_passage")
+            .groupBy("text_key", "kept_in", "_passage")
             .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end")))
 
 
@@ -294,9 +294,10 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, doc_id: s
         "text_key", "start", "end", F.coalesce("component", "node").alias("component"))
     kept = (clustered.join(texts.select("text_key", "doc_id"), "text_key").groupBy("component")
             .agg(F.min("doc_id").alias("kept_in")))
-    found = (keyed.select("doc_id", "text_key").distinct()
-             .join(clustered.join(kept, "component").select("text_key", "start", "end", "kept_in").distinct(), "text_key"))
-    return (_merged(found).select("doc_id", "start", "end", "kept_in")
+    # A text has a passage for each text it is compared with; its copies meet only what is left of them.
+    found = _merged(clustered.join(kept, "component").select("text_key", "start", "end", "kept_in").distinct())
+    return (keyed.select("doc_id", "text_key").distinct().join(found, "text_key")
+            .select("doc_id", "start", "end", "kept_in")
             .withColumn("removed", F.col("doc_id") != F.col("kept_in")))
 
 

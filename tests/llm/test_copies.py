@@ -11,7 +11,7 @@ from bylines.llm.decontamination import drop_contaminated, find_items
 from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, forest_labels, keep_one_of_each_group,
                                      near_copy_groups, shortest_prefix)
 from bylines.llm.pretokens import read_bytes, vocabulary_path
-from bylines.llm.repeated_passages import paragraph_bands, repeated_passages
+from bylines.llm.repeated_passages import _merged, paragraph_bands, repeated_passages
 from bylines.llm.sharding import _encoding, assign_shards
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -189,6 +189,13 @@ def test_passages_whose_phrases_also_stand_before_them_are_found(spark):
     assert {texts[row["doc_id"]][row["start"]:row["end"]] for row in rows} == {passage} and len(rows) == 2
 
 
+def test_overlapping_passages_of_a_text_are_merged_without_its_copies(spark):
+    spans = [(1, 0, 50, 7), (1, 10, 60, 7), (1, 61, 90, 7), (1, 10, 60, 8), (2, 40, 70, 7)]
+    merged = _merged(spark.createDataFrame(spans, "text_key long, start int, end int, kept_in long"))
+    assert sorted(tuple(row) for row in merged.select("text_key", "start", "end", "kept_in").collect()) == [
+        (1, 0, 60, 7), (1, 10, 60, 8), (1, 61, 90, 7), (2, 40, 70, 7)]
+
+
 def test_passages_of_unusual_tables(spark):
     text = prose(7, 60)
     docs = documents(spark, [text, text, text], [(1, text, None, None, None), (None, text, None, None, None)])
