@@ -154,7 +154,9 @@ def similar_passages(one: np.ndarray, other: np.ndarray, similarity: float = SIM
             passages.pop()
         passages.append(new)
     least = LEAST_WORDS - SHINGLE_WORDS + 1
-    found = [passage[:4] for passage in passages if passage[1] - passage[0] >= least]
+    # Words that repeat themselves all match the same few shingles, which are no passage.
+    found = [passage[:4] for passage in passages if passage[1] - passage[0] >= least
+             and passage[3] - passage[2] >= similarity * (passage[1] - passage[0])]
     if len(values) < len(other):
         found += _other_runs(one, other, least, found)
     for start, end, other_start, other_end in found:
@@ -174,8 +176,8 @@ def _other_runs(one: np.ndarray, other: np.ndarray, least: int,
         new[start:end - least + 1] = False
     here = np.flatnonzero(new)
     there = places[at[here]]
-    breaks = np.flatnonzero((np.diff(here) != 1) | (np.diff(there) != 1)) + 1
-    return [(int(a[0]), int(a[-1]) + least, int(b[0]), int(b[-1]) + least)
+    breaks = np.flatnonzero((np.diff(here) != 1) | (np.abs(np.diff(there)) > least)) + 1
+    return [(int(a[0]), int(a[-1]) + least, int(b.min()), int(b.max()) + least)
             for a, b in zip(np.split(here, breaks), np.split(there, breaks), strict=True) if len(a)]
 
 

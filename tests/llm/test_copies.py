@@ -11,8 +11,9 @@ from bylines.llm.decontamination import drop_contaminated, find_items
 from bylines.llm.near_copies import (TREES, estimated_recall, first_meetings, forest_labels, keep_one_of_each_group,
                                      near_copy_groups, shortest_prefix)
 from bylines.llm.pretokens import read_bytes, vocabulary_path
-from bylines.llm.repeated_passages import _merged, paragraph_bands, repeated_passages
+from bylines.llm.repeated_passages import _merged, paragraph_bands, repeated_passages, similar_passages
 from bylines.llm.sharding import _encoding, assign_shards
+from bylines.llm.shingles import shingle_hashes, word_hashes
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -189,6 +190,13 @@ def test_passages_whose_phrases_also_stand_before_them_are_found(spark):
     assert {texts[row["doc_id"]][row["start"]:row["end"]] for row in rows} == {passage} and len(rows) == 2
 
 
+def test_repeated_words_match_only_as_many():
+    zeros, few, many = (shingle_hashes(word_hashes(f"{prose(1, 9)} {'0 ' * n} {prose(2, 9)}")) for n in (60, 8, 30))
+    own = zeros[9:-9]
+    assert not list(similar_passages(own, few))
+    assert [(a, b, d - c >= 25) for a, b, c, d in similar_passages(own, many)] == [(0, len(own) + 4, True)]
+
+
 def test_overlapping_passages_of_a_text_are_merged_without_its_copies(spark):
     spans = [(1, 0, 50, 7), (1, 10, 60, 7), (1, 61, 90, 7), (1, 10, 60, 8), (2, 40, 70, 7)]
     merged = _merged(spark.createDataFrame(spans, "text_key long, start int, end int, kept_in long"))
